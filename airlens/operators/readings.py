@@ -100,11 +100,12 @@ def current_air_quality(readings: DataFrame, as_of, lookback: str = "3 hours",
     ``message_id`` (as the ingestion job keeps it) may pass ``False``; then the
     time filter reaches the Parquet scan.
     """
-    rows = readings.select(
-        "message_id", "message_send_time_utc", "arrival_time_utc", "measurement_time_utc",
-        *CITY_KEYS, "latitude", "longitude", "parameter_value")
+    measured = ["measurement_time_utc", *CITY_KEYS, "latitude", "longitude", "parameter_value"]
     if deduplicate:
-        rows = first_per_message(rows)
+        rows = first_per_message(readings.select(
+            "message_id", "message_send_time_utc", "arrival_time_utc", *measured))
+    else:
+        rows = readings.select(*measured)
     recent = recent_readings(rows, as_of, lookback)
     return (recent.groupBy(*CITY_KEYS).agg(*city_measures())
             .withColumn("evaluation_time_utc", timestamp_literal(as_of))
@@ -259,22 +260,53 @@ def station_activity(readings: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- ordering
 
+def _ordering_key(df: DataFrame, order_by: tuple[str, ...]) -> Column:
+    """A struct whose order is the row order; timestamps as epoch microseconds."""
+    types = dict(df.dtypes)
+    parts = []
+    for name in order_by:
+        column = F.col(name)
+        if types[name].startswith("timestamp"):
+            column = F.unix_micros(column)
+        parts.append(column.alias(name))
+    return F.struct(*parts)
+
+
+def range_slice(df: DataFrame, order_by: tuple[str, ...], num_slices: int,
+                sample_per_slice: int = 100, seed: int = 17) -> Column:
+    """A deterministic slice number (0-based) that grows with ``order_by``.
+
+    Slice boundaries come from a bounded random sample (about
+    ``sample_per_slice`` rows per slice) taken once on the driver; after that
+    the slice is a pure function of the row, so a recomputed task lands its
+    rows in the same slices.
+    """
+    key = _ordering_key(df, order_by)
+    total = df.count()
+    if total == 0 or num_slices <= 1:
+        return F.lit(0)
+    fraction = min(1.0, num_slices * sample_per_slice / total)
+    sample = sorted(tuple(r["k"]) for r in df.select(key.alias("k")).sample(False, fraction, seed).collect())
+    if not sample:
+        return F.lit(0)
+    picks = sorted({sample[(i * len(sample)) // num_slices] for i in range(1, num_slices)})
+    bounds = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(b, order_by)]) for b in picks])
+    return F.size(F.filter(bounds, lambda b: b <= key))
+
+
 def assign_row_ids(df: DataFrame, order_by: tuple[str, ...] = ("arrival_time_utc", "message_id"),
                    start: int = 0, num_slices: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start``) without gaps in ``order_by`` order.
 
-    No global window: rows are range-partitioned on the order (Spark samples
-    the boundaries, so a hot value does not make one huge slice) and sorted
-    within each slice; a slice numbers its rows in that order, and each slice
-    is shifted by the sizes of the slices before it.  The per-slice counts are
-    one row per slice, and the data is shuffled once.
+    No global window: rows are cut into ordered slices at sampled boundaries,
+    numbered within their slice, and shifted by the sizes of the slices
+    before them.  The slice counts are one row per slice; every step is a
+    pure function of the data, so lost tasks recompute the same numbers.
     """
     n = num_slices or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    order = [F.col(c) for c in order_by]
-    sliced = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("bigint"), 33) + 1))
-    local = sliced
+    sliced = df.withColumn("_slice", range_slice(df, order_by, n))
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*[F.col(c) for c in order_by])))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_slice",
