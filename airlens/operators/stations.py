@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import label_second_piece
+from airlens.session import checkpoint_root
 
 CLICK_TOLERANCE = "0.0001"
 
@@ -156,6 +157,7 @@ def colocated_groups(stations: DataFrame, tolerance: str = CLICK_TOLERANCE, max_
     label is its smallest station.  Each round's labels are checkpointed into
     the session's checkpoint folder, which cuts the lineage of the loop.
     """
+    checkpoint_root(stations.sparkSession)
     nodes = stations.select(
         "location", "latitude", "longitude",
         F.struct("location", "latitude", "longitude").alias("_id"))

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import coverage, readings as ops
+from airlens.operators import calibration, coverage, readings as ops
+from airlens.schemas import CITY_AGGREGATE, READING_STREAM
+from airlens.session import work_folder
+from airlens.sinks import tables as sinks
 from airlens.sources.tables import read_readings
 
 # Each message once: the copy with the earliest send time, then arrival.
@@ -282,3 +285,48 @@ SELECT source_type, count(*) AS number_of_stations,
        sum(n)::DOUBLE / count(*) AS average_number_of_measurements
 FROM per_station GROUP BY source_type
 """
+
+
+# --------------------------------------------------------------------------- sinks
+
+def refresh_snapshot(readings: DataFrame, as_of, target: str) -> DataFrame:
+    """One periodic refresh: compute the city snapshot at ``as_of`` and replace the stored one.
+
+    Called every five minutes with an explicit ``as_of``.  The new snapshot
+    is published as a new committed version, so readers see the old or the
+    new snapshot and an empty result publishes an empty snapshot.
+    """
+    snapshot = ops.current_air_quality(readings, as_of)
+    sinks.replace_snapshot(snapshot, target)
+    return sinks.read_snapshot(readings.sparkSession, target, CITY_AGGREGATE)
+
+
+def refresh_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Refresh the stored city snapshot at ``as_of`` (default: the latest measurement)."""
+    readings = read_readings(spark, tables_dir)
+    as_of = as_of or default_as_of(readings)
+    target = f"{work_folder(spark, 'city-snapshot', folder)}/city_snapshot"
+    return refresh_snapshot(readings, as_of, target)
+
+
+REFRESH_CITY_SNAPSHOT_SQL = CURRENT_AIR_QUALITY_SQL
+
+
+def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading as a keyed JSON record (key ``parameter|city``)."""
+    return sinks.reading_records(read_readings(spark, tables_dir))
+
+
+def export_readings_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the readings to CSV with a header and read them back with the declared schema."""
+    path = f"{work_folder(spark, 'readings-csv', folder)}/readings_csv"
+    sinks.export_csv(read_readings(spark, tables_dir), path)
+    return sinks.read_csv(spark, path, READING_STREAM)
+
+
+EXPORT_READINGS_CSV_SQL = "SELECT * FROM readings"
+
+
+def community_sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares correction of community particulate readings against nearby reference stations."""
+    return calibration.community_sensor_calibration(read_readings(spark, tables_dir))

@@ -37,14 +37,21 @@ def build_session(master: str | None = None, app_name: str = "airlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, set up if needed.
+
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``; when
+    neither is set it falls back to a folder under the session's warehouse
+    (shared storage on a cluster) and registers it as the checkpoint folder,
+    so ``DataFrame.checkpoint()`` works too.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError(
-            "no work folder given and spark.checkpoint.dir is unset; "
-            "pass a folder on shared storage or set spark.checkpoint.dir")
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airlens-checkpoints"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
