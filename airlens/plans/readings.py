@@ -22,9 +22,19 @@ FIRST_PER_MESSAGE_SQL = """
                                ORDER BY message_send_time_utc, arrival_time_utc) = 1
 """
 
-CITY_MEASURES_SQL = """
-    CAST(round(sum(latitude) / count(latitude), 6) AS DECIMAL(8,6)) AS latitude,
-    CAST(round(sum(longitude) / count(longitude), 6) AS DECIMAL(9,6)) AS longitude,
+
+
+def exact_mean_sql(column: str, target: str) -> str:
+    """Mean of a 6-decimal column rounded half away from zero, in exact integer arithmetic."""
+    micros = f"CAST(sum({column}) * 1000000 AS HUGEINT)"
+    n = f"count({column})"
+    rounded = f"sign({micros}) * ((2 * abs({micros}) + {n}) // (2 * {n}))"
+    return (f"CAST(CAST(CASE WHEN {n} > 0 THEN {rounded} END AS DECIMAL(18,0)) * 0.000001 AS {target})")
+
+
+CITY_MEASURES_SQL = f"""
+    {exact_mean_sql("latitude", "DECIMAL(8,6)")} AS latitude,
+    {exact_mean_sql("longitude", "DECIMAL(9,6)")} AS longitude,
     avg(CASE WHEN isnan(parameter_value) THEN NULL ELSE parameter_value END) AS parameter_value
 """
 

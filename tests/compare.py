@@ -40,11 +40,12 @@ def _norm(value):
 
 
 def _key(row):
+    """Order rows by their exact columns first, then by coarsely rounded floats."""
     def part(v):
-        if isinstance(v, float):
-            v = f"{v:.6g}"
         return (v is None, "" if v is None else str(v))
-    return tuple(part(v) for v in row)
+    exact = tuple(part(v) for v in row if not isinstance(v, float))
+    rough = tuple(part(f"{v:.4g}") for v in row if isinstance(v, float))
+    return exact + rough
 
 
 def _close(a, b) -> bool:
