@@ -24,12 +24,20 @@ def sequence_order(sequence: Column) -> Column:
     return F.struct(F.length(digits).alias("n"), digits.alias("d"))
 
 
-def write_outcomes(records: DataFrame) -> DataFrame:
-    """Succeeded and failed records per incoming batch."""
+def write_outcomes(records: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """Succeeded and failed records per incoming batch.
+
+    With ``batches``, a batch without records is reported with zero counts.
+    """
     ok = succeeded()
-    return records.groupBy("batch_id").agg(
+    counts = records.groupBy("batch_id").agg(
         F.count_if(ok).cast("int").alias("num_succeeded"),
         F.count_if(~ok).cast("int").alias("num_failed"))
+    if batches is None:
+        return counts
+    return batches.select("batch_id").join(counts, "batch_id", "left").select(
+        "batch_id", F.coalesce("num_succeeded", F.lit(0)).alias("num_succeeded"),
+        F.coalesce("num_failed", F.lit(0)).alias("num_failed"))
 
 
 def aggregate_history(records: DataFrame) -> DataFrame:

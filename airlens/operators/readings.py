@@ -75,7 +75,7 @@ def first_per_message(df: DataFrame,
 def new_messages(incoming: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Messages of ``incoming`` whose id is not among ``existing_ids``, one row each."""
     ids = existing_ids.select("message_id")
-    return first_per_message(incoming).join(ids, "message_id", "left_anti")
+    return first_per_message(incoming).join(ids, "message_id", "left_anti").select(*incoming.columns)
 
 
 # --------------------------------------------------------------------------- filters

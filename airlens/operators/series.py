@@ -87,8 +87,8 @@ def catalog_mismatches(listing: DataFrame, details: DataFrame) -> DataFrame:
     """Listed series with no detail document, and documents of unlisted series."""
     listed = listing.select("id")
     documented = details.select("id").distinct()
-    listed_only = listed.join(documented, "id", "left_anti").withColumn("issue", F.lit("listed_only"))
-    detail_only = documented.join(listed, "id", "left_anti").withColumn("issue", F.lit("detail_only"))
+    listed_only = listed.join(documented, "id", "left_anti").select("id", F.lit("listed_only").alias("issue"))
+    detail_only = documented.join(listed, "id", "left_anti").select("id", F.lit("detail_only").alias("issue"))
     return listed_only.unionByName(detail_only)
 
 
@@ -96,7 +96,7 @@ def catalog_mismatches(listing: DataFrame, details: DataFrame) -> DataFrame:
 
 def restrict_to_known_series(samples: DataFrame, metadata: DataFrame) -> DataFrame:
     """Samples of series present in the metadata (semi-join on the distinct ids)."""
-    return samples.join(distinct_series(metadata), "series_id", "left_semi")
+    return samples.join(distinct_series(metadata), "series_id", "left_semi").select(*samples.columns)
 
 
 def samples_in_timespan(samples: DataFrame, span: str = "3 hours") -> DataFrame:
@@ -143,9 +143,9 @@ def classify_bands(enriched: DataFrame) -> DataFrame:
 
 def unmatched_series_means(means: DataFrame, metadata: DataFrame) -> DataFrame:
     """Means of known series that no band of theirs holds."""
-    known = means.join(distinct_series(metadata), "series_id", "left_semi")
+    known = means.join(distinct_series(metadata), "series_id", "left_semi").select(*means.columns)
     matched = classify_bands(enrich_series(known, metadata)).select("response_id", "series_id").distinct()
-    return known.join(matched, ["response_id", "series_id"], "left_anti")
+    return known.join(matched, ["response_id", "series_id"], "left_anti").select(*means.columns)
 
 
 def to_status_rows(classified: DataFrame) -> DataFrame:

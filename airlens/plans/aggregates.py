@@ -30,7 +30,8 @@ def decode_aggregate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Succeeded and failed records per incoming batch."""
-    return ops.write_outcomes(records(spark, tables_dir))
+    batches = read_table(spark, tables_dir, "aggregate_batches")
+    return ops.write_outcomes(read_aggregate_records(batches), batches)
 
 
 def aggregate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def serve_batches(batches: DataFrame, store: str, outcomes: str) -> None:
     spark = batches.sparkSession
     decoded = read_aggregate_records(batches).persist()
     keyed_store.upsert_latest(ops.store_items(decoded), store, CITY_KEYS, "item_order")
-    counts = ops.write_outcomes(decoded)
+    counts = ops.write_outcomes(decoded, batches)
     seen = sinks.read_table_or_empty(spark, outcomes, OUTCOMES).select("batch_id")
     new_counts = counts.join(seen, "batch_id", "left_anti")
     if not new_counts.isEmpty():

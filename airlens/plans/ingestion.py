@@ -78,7 +78,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     rejects = ingest.quarantined(judged)
     old_rejects = sinks.read_table_or_empty(spark, dest.quarantine, QUARANTINE)
     new_rejects = rejects.join(old_rejects.select("batch_id", "record_index"), ["batch_id", "record_index"],
-                               "left_anti")
+                               "left_anti").select(*rejects.columns)
 
     known = _known_message_ids(spark, dest)
     fresh = ingest.first_accepted(ingest.accepted(judged)).join(known, "message_id", "left_anti")

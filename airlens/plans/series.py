@@ -168,6 +168,10 @@ def latest_response(responses: DataFrame) -> DataFrame:
     return responses.orderBy(F.col("fetched_at").desc(), F.col("response_id").desc()).limit(1)
 
 
+def latest_only(responses: DataFrame, latest: DataFrame) -> DataFrame:
+    return responses.join(latest, "response_id", "left_semi").select(*responses.columns)
+
+
 def refresh_series_status_run(response: DataFrame, metadata_table: DataFrame, history: str, current: str) -> DataFrame:
     """One refresh: classify one fetch's stored response, append it to history, replace current.
 
@@ -195,7 +199,7 @@ def refresh_series_status_all(spark: SparkSession, tables_dir: str, folder: str)
     history, current = f"{folder}/series_history", f"{folder}/series_current"
     append_series_history(status, history)
     latest = latest_response(responses).select("response_id")
-    latest_rows = ops.series_status(read_series_samples(responses.join(latest, "response_id", "left_semi")), meta)
+    latest_rows = ops.series_status(read_series_samples(latest_only(responses, latest)), meta)
     sinks.replace_snapshot(latest_rows, current)
     return history, current
 
@@ -214,8 +218,7 @@ def current_status_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the latest refresh writes, computed without storing them."""
     responses = read_table(spark, tables_dir, "series_values")
     latest = latest_response(responses).select("response_id")
-    return ops.series_status(read_series_samples(responses.join(latest, "response_id", "left_semi")),
-                             metadata(spark, tables_dir))
+    return ops.series_status(read_series_samples(latest_only(responses, latest)), metadata(spark, tables_dir))
 
 
 def current_series_status(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -237,3 +240,57 @@ def series_sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_series_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily means of valid samples per series from the sample history."""
     return ops.daily_series_means(series_sample_history(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+# One row per sample of every stored response, with its place in its list.
+SERIES_SAMPLES_SQL = """
+WITH keys AS (
+    SELECT response_id, fetched_at, body, unnest(json_keys(body)) AS k FROM series_values),
+lists AS (
+    SELECT response_id, fetched_at, k,
+           CAST(json_extract(body, '$."' || k || '".values') AS STRUCT("timestamp" BIGINT, "value" DOUBLE)[]) AS vs
+    FROM keys),
+samples AS (
+    SELECT response_id, fetched_at, k, unnest(vs) AS v, generate_subscripts(vs, 1) AS position FROM lists)
+SELECT response_id, fetched_at,
+       CASE WHEN regexp_full_match(k, '[0-9]+') THEN TRY_CAST(k AS BIGINT) END AS series_id,
+       make_timestamp(v."timestamp" * 1000) AS sample_time, v."value" AS value, position
+FROM samples
+"""
+
+READ_SERIES_VALUES_SQL = f"""
+SELECT response_id, fetched_at, series_id, sample_time, value FROM ({SERIES_SAMPLES_SQL})
+"""
+
+SAMPLES_IN_TIMESPAN_SQL = f"""
+SELECT response_id, fetched_at, series_id, sample_time, value FROM ({SERIES_SAMPLES_SQL})
+WHERE sample_time >= fetched_at - INTERVAL 3 HOURS AND sample_time <= fetched_at
+"""
+
+VALID_SAMPLES_SQL = f"""
+SELECT response_id, fetched_at, series_id, sample_time, value FROM ({SERIES_SAMPLES_SQL})
+WHERE value IS NOT NULL AND value <> -99.99
+"""
+
+SERIES_SAMPLE_HISTORY_SQL = f"""
+SELECT series_id, sample_time, response_id, value FROM ({SERIES_SAMPLES_SQL})
+WHERE series_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY series_id, sample_time
+                           ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1
+"""
+
+DAILY_SERIES_MEANS_SQL = f"""
+SELECT series_id, CAST(sample_time AS DATE) AS sample_date, avg(value) AS parameter_value,
+       CAST(count(value) AS INTEGER) AS num_measurements
+FROM ({SERIES_SAMPLE_HISTORY_SQL})
+WHERE value IS NOT NULL AND value <> -99.99
+GROUP BY series_id, CAST(sample_time AS DATE)
+"""
+
+CATALOG_MISMATCHES_SQL = """
+SELECT id, 'listed_only' AS issue FROM series_listing WHERE id NOT IN (SELECT id FROM series_details)
+UNION ALL
+SELECT DISTINCT id, 'detail_only' AS issue FROM series_details WHERE id NOT IN (SELECT id FROM series_listing)
+"""
