@@ -20,7 +20,7 @@ from airlens.operators import ingest, readings as reading_ops
 from airlens.schemas import CITY_AGGREGATE, STORED_READING
 from airlens.session import work_folder
 from airlens.sinks import files, tables as sinks
-from airlens.sources.notifications import read_notifications
+from airlens.sources.notifications import read_notifications, spread_for_parsing
 from airlens.sources.tables import read_table
 
 QUARANTINE = T.StructType([
@@ -109,9 +109,13 @@ def read_quarantine(spark: SparkSession, dest: Destinations) -> DataFrame:
 
 # --------------------------------------------------------------------------- registered jobs
 
+def read_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, tables_dir, "notifications"))
+
+
 def read_notifications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue batches unnested to one parsed row per notification."""
-    return read_notifications(read_table(spark, tables_dir, "notifications"))
+    return read_notifications(read_batches(spark, tables_dir))
 
 
 def normalize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +141,7 @@ def quarantined_notifications(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_notifications(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest every stored queue batch into a fresh reading table and return the table."""
     dest = destinations_under(work_folder(spark, "ingest", folder))
-    ingest_batches(read_table(spark, tables_dir, "notifications"), dest)
+    ingest_batches(read_batches(spark, tables_dir), dest)
     return read_ingested(spark, dest)
 
 
@@ -146,7 +150,7 @@ def notification_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None,
     """Ingest the stored notifications, then refresh the three-hour city snapshot from them."""
     root = work_folder(spark, "notification-snapshot", folder)
     dest = destinations_under(root)
-    ingest_batches(read_table(spark, tables_dir, "notifications"), dest)
+    ingest_batches(read_batches(spark, tables_dir), dest)
     table = read_ingested(spark, dest)
     as_of = as_of or reading_ops.latest_time_text(table, "measurement_time_utc")
     if as_of is None:

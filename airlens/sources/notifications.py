@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlens.schemas import NOTIFICATION_BATCH
+from airlens.sources.tables import spread_small_scan
 
 _ATTRIBUTE = T.StructType([T.StructField("Type", T.StringType()), T.StructField("Value", T.StringType())])
 _ATTRIBUTES = T.MapType(T.StringType(), _ATTRIBUTE)
@@ -28,6 +29,15 @@ def read_notification_batches(spark: SparkSession, path: str, fmt: str = "parque
     return reader.format(fmt).load(path)
 
 
+def spread_for_parsing(batches: DataFrame) -> DataFrame:
+    """Spread queue batches over the cluster when the scan yields fewer tasks than cores.
+
+    Parsing bodies is CPU work per record; a few large input files would
+    otherwise parse on a few cores.  With enough input splits nothing moves.
+    """
+    return spread_small_scan(batches)
+
+
 def read_notifications(batches: DataFrame) -> DataFrame:
     """One row per record with its 0-based position and its parsed body.
 

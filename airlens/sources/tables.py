@@ -23,6 +23,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than there are cores.
+
+    A table stored in a few large files scans in a few tasks, and so would
+    every map-side step that follows.  With enough input splits nothing moves.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded reading stream: 13 reading columns plus the arrival time."""
-    return read_table(spark, tables_dir, "readings")
+    return spread_small_scan(read_table(spark, tables_dir, "readings"))
