@@ -20,7 +20,7 @@ from airlens.operators import ingest, readings as reading_ops
 from airlens.schemas import CITY_AGGREGATE, STORED_READING
 from airlens.session import work_folder
 from airlens.sinks import files, tables as sinks
-from airlens.sources.notifications import read_notifications, spread_for_parsing
+from airlens.sources.notifications import read_notification_batches, read_notifications, spread_for_parsing
 from airlens.sources.tables import read_table
 
 QUARANTINE = T.StructType([
@@ -99,6 +99,11 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     return new_rows
 
 
+def ingest_path(spark: SparkSession, path: str, dest: Destinations, fmt: str = "parquet") -> DataFrame:
+    """Ingest one stored queue batch file or a folder of them (declared schema)."""
+    return ingest_batches(spread_for_parsing(read_notification_batches(spark, path, fmt)), dest)
+
+
 def read_ingested(spark: SparkSession, dest: Destinations) -> DataFrame:
     return sinks.read_table_or_empty(spark, dest.reading_table, STORED_READING)
 

@@ -96,3 +96,13 @@ def test_quarantine_and_accepted_cover_all_records(spark, small_dir):
     judged = ingest.judge_notifications(read_notifications(read_table(spark, small_dir, "notifications")))
     total = judged.count()
     assert ingest.quarantined(judged).count() + ingest.accepted(judged).count() == total
+
+
+def test_ingest_from_a_batch_file(spark, small_dir, scratch_dir):
+    import os
+    from airlens.plans.ingestion import ingest_path
+    dest = destinations_under(scratch_dir)
+    ingest_path(spark, os.path.join(small_dir, "notifications.parquet"), dest)
+    first = read_ingested(spark, dest).count()
+    ingest_path(spark, os.path.join(small_dir, "notifications.parquet"), dest)
+    assert read_ingested(spark, dest).count() == first > 0
