@@ -22,8 +22,6 @@ from airlens.functions.measures import (
 from airlens.schemas import CITY_AGGREGATE_COLUMNS, CITY_KEYS
 
 SENTINEL = -99.99
-FIVE_MINUTES_US = 5 * 60 * 1_000_000
-HOUR_US = 60 * 60 * 1_000_000
 
 
 # --------------------------------------------------------------------------- time helpers
@@ -81,8 +79,16 @@ def new_messages(incoming: DataFrame, existing_ids: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- filters
 
 def recent_readings(df: DataFrame, as_of, lookback: str = "3 hours") -> DataFrame:
-    """Readings measured strictly after ``as_of - lookback``; no upper bound."""
-    return df.where(F.col("measurement_time_utc") > timestamp_literal(as_of) - interval(lookback))
+    """Readings measured strictly after ``as_of - lookback``; no upper bound.
+
+    On a table partitioned by ``measurement_date`` the same bound is also put
+    on the partition column, so only the days it can touch are read.
+    """
+    since = timestamp_literal(as_of) - interval(lookback)
+    recent = df.where(F.col("measurement_time_utc") > since)
+    if "measurement_date" in df.columns:
+        recent = recent.where(F.col("measurement_date") >= F.to_date(since))
+    return recent
 
 
 def drop_stale(df: DataFrame, max_age: str = "3 hours") -> DataFrame:
@@ -101,6 +107,8 @@ def current_air_quality(readings: DataFrame, as_of, lookback: str = "3 hours",
     time filter reaches the Parquet scan.
     """
     measured = ["measurement_time_utc", *CITY_KEYS, "latitude", "longitude", "parameter_value"]
+    if "measurement_date" in readings.columns and not deduplicate:
+        measured.append("measurement_date")
     if deduplicate:
         rows = first_per_message(readings.select(
             "message_id", "message_send_time_utc", "arrival_time_utc", *measured))
@@ -330,7 +338,3 @@ def first_per_location(readings: DataFrame,
         F.min_by(F.struct(*columns), F.struct(*order_by)).alias("_first"))
     return picked.select([F.col(f"_first.{c}").alias(c) for c in columns])
 
-
-def value_without_nan(df: DataFrame) -> DataFrame:
-    """Replace NaN values with null."""
-    return df.withColumn("parameter_value", nan_to_null(F.col("parameter_value")))

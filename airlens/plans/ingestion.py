@@ -32,6 +32,10 @@ QUARANTINE = T.StructType([
 ])
 RECORD = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
+# The reading table is partitioned by measurement day.
+PARTITION_COLUMN = "measurement_date"
+STORED_READING_TABLE = T.StructType(STORED_READING.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
+
 
 @dataclass(frozen=True)
 class Destinations:
@@ -51,7 +55,7 @@ def destinations_under(folder: str, write_table: bool = True, publish: bool = Tr
 
 def _known_message_ids(spark: SparkSession, dest: Destinations) -> DataFrame:
     if dest.write_table:
-        return sinks.read_table_or_empty(spark, dest.reading_table, STORED_READING).select("message_id")
+        return read_reading_table(spark, dest.reading_table).select("message_id")
     return _read_records(spark, dest).select(F.get_json_object("value", "$.message_id").alias("message_id"))
 
 
@@ -84,7 +88,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     fresh = ingest.first_accepted(ingest.accepted(judged)).join(known, "message_id", "left_anti")
     start = 0
     if dest.write_table:
-        last = sinks.read_table_or_empty(spark, dest.reading_table, STORED_READING).agg(F.max("row")).first()[0]
+        last = read_reading_table(spark, dest.reading_table).agg(F.max("row")).first()[0]
         start = int(last or 0)
     new_rows = ingest.number_readings(fresh, start).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -92,7 +96,8 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
         sinks.append_rows(new_rejects, dest.quarantine)
     if not new_rows.isEmpty():
         if dest.write_table:
-            sinks.append_rows(new_rows, dest.reading_table)
+            dated = new_rows.withColumn(PARTITION_COLUMN, F.to_date("measurement_time_utc"))
+            sinks.append_rows(dated, dest.reading_table, partition_by=[PARTITION_COLUMN])
         if dest.publish:
             sinks.publish_records(sinks.reading_records(new_rows), dest.records)
     judged.unpersist()
@@ -104,8 +109,18 @@ def ingest_path(spark: SparkSession, path: str, dest: Destinations, fmt: str = "
     return ingest_batches(spread_for_parsing(read_notification_batches(spark, path, fmt)), dest)
 
 
+def read_reading_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored reading table with its ``measurement_date`` partition column.
+
+    Filters on ``measurement_date`` prune whole partitions; the city snapshot
+    adds one derived from its time window.
+    """
+    return sinks.read_table_or_empty(spark, path, STORED_READING_TABLE)
+
+
 def read_ingested(spark: SparkSession, dest: Destinations) -> DataFrame:
-    return sinks.read_table_or_empty(spark, dest.reading_table, STORED_READING)
+    """The stored reading table in its row layout (row number and 13 reading columns)."""
+    return read_reading_table(spark, dest.reading_table).select(*STORED_READING.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, dest: Destinations) -> DataFrame:
@@ -156,7 +171,7 @@ def notification_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None,
     root = work_folder(spark, "notification-snapshot", folder)
     dest = destinations_under(root)
     ingest_batches(read_batches(spark, tables_dir), dest)
-    table = read_ingested(spark, dest)
+    table = read_reading_table(spark, dest.reading_table)
     as_of = as_of or reading_ops.latest_time_text(table, "measurement_time_utc")
     if as_of is None:
         snapshot = spark.createDataFrame([], CITY_AGGREGATE)

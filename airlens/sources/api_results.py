@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def read_api_results(responses: DataFrame) -> DataFrame:
         F.col("r.averagingPeriod.value").alias("averagingPeriod_value"),
         F.col("r.averagingPeriod.unit").alias("averagingPeriod_unit"),
     )
+
+
+def union_results(*frames: DataFrame) -> DataFrame:
+    """Concatenate result sets by column name, keeping repeats; absent columns become null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

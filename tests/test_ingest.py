@@ -106,3 +106,23 @@ def test_ingest_from_a_batch_file(spark, small_dir, scratch_dir):
     first = read_ingested(spark, dest).count()
     ingest_path(spark, os.path.join(small_dir, "notifications.parquet"), dest)
     assert read_ingested(spark, dest).count() == first > 0
+
+
+def test_snapshot_over_ingested_table_prunes_days(spark, small_dir, scratch_dir):
+    from airlens.operators import readings as reading_ops
+    from airlens.plans.ingestion import read_reading_table
+    dest = destinations_under(scratch_dir)
+    ingest_batches(read_table_batches(spark, small_dir), dest)
+    table = read_reading_table(spark, dest.reading_table)
+    snapshot = reading_ops.current_air_quality(table, "2025-03-20 12:00:00", deduplicate=False)
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(measurement_date" in plan
+    direct = reading_ops.current_air_quality(read_ingested(spark, dest), "2025-03-20 12:00:00", deduplicate=False)
+    def rounded(rows):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    assert rounded(snapshot.collect()) == rounded(direct.collect())
+
+
+def read_table_batches(spark, tables_dir):
+    from airlens.sources.tables import read_table
+    return read_table(spark, tables_dir, "notifications")

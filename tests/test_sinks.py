@@ -81,3 +81,18 @@ def test_reading_records_are_keyed_and_parse_back(spark):
     assert '"parameter_value":null' in row.value and '"latitude":50.100000' in row.value
     assert '"message_send_time_utc":"2024-01-01 10:00:00"' in row.value and "arrival" not in row.value
     assert Decimal("50.1") == Decimal("50.100000")
+
+
+def test_union_results_by_name(spark):
+    from airlens.sources.api_results import union_results
+    a = spark.createDataFrame([(1, "x")], "id long, city string")
+    b = spark.createDataFrame([("y", 2, 3.5)], "city string, id long, extra double")
+    rows = sorted(union_results(a, b, a).collect(), key=lambda r: (r.id, r.city))
+    assert [(r.id, r.city, r.extra) for r in rows] == [(1, "x", None), (1, "x", None), (2, "y", 3.5)]
+
+
+def test_arrival_time_from_a_recorded_column(spark):
+    from airlens.streaming.readings import with_arrival_time
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10),)], "sent timestamp")
+    assert with_arrival_time(df, "sent").first().arrival_time_utc == dt.datetime(2024, 1, 1, 10)
+    assert with_arrival_time(df).first().arrival_time_utc is not None
