@@ -84,8 +84,12 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     new_rejects = rejects.join(old_rejects.select("batch_id", "record_index"), ["batch_id", "record_index"],
                                "left_anti").select(*rejects.columns)
 
-    known = _known_message_ids(spark, dest)
-    fresh = ingest.first_accepted(ingest.accepted(judged)).join(known, "message_id", "left_anti")
+    candidates = ingest.first_accepted(ingest.accepted(judged))
+    # Ids of this call that are already stored: the stored ids are filtered by
+    # the (small) incoming ids, which Spark may broadcast, so the table's ids
+    # are scanned but never shuffled; only the few hits meet the candidates.
+    already = _known_message_ids(spark, dest).join(candidates.select("message_id"), "message_id", "left_semi")
+    fresh = candidates.join(already, "message_id", "left_anti").select(*candidates.columns)
     start = 0
     if dest.write_table:
         last = read_reading_table(spark, dest.reading_table).agg(F.max("row")).first()[0]
