@@ -55,3 +55,50 @@ def coverage_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of the flattened API results."""
     return coverage.table_shape(api_results(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+READ_API_RESULTS_SQL = """
+WITH lists AS (
+    SELECT response_id, CAST(json_extract(body, '$.results') AS JSON[]) AS rs FROM api_results),
+results AS (
+    SELECT response_id, unnest(rs) AS j, generate_subscripts(rs, 1) - 1 AS result_index FROM lists)
+SELECT response_id, CAST(result_index AS INTEGER) AS result_index,
+       TRY_CAST(j->>'$.locationId' AS BIGINT) AS locationId, j->>'$.location' AS location,
+       j->>'$.parameter' AS parameter, TRY_CAST(j->>'$.value' AS DOUBLE) AS value,
+       TRY_CAST(j->>'$.date.utc' AS TIMESTAMPTZ) AS date_utc, j->>'$.date.local' AS date_local,
+       j->>'$.unit' AS unit,
+       TRY_CAST(j->>'$.coordinates.latitude' AS DOUBLE) AS coordinates_latitude,
+       TRY_CAST(j->>'$.coordinates.longitude' AS DOUBLE) AS coordinates_longitude,
+       j->>'$.country' AS country, j->>'$.city' AS city,
+       TRY_CAST(j->>'$.isMobile' AS BOOLEAN) AS isMobile, TRY_CAST(j->>'$.isAnalysis' AS BOOLEAN) AS isAnalysis,
+       j->>'$.entity' AS entity, j->>'$.sensorType' AS sensorType,
+       TRY_CAST(j->>'$.averagingPeriod.value' AS DOUBLE) AS averagingPeriod_value,
+       j->>'$.averagingPeriod.unit' AS averagingPeriod_unit
+FROM results
+"""
+
+TABLE_SHAPE_SQL = f"""
+SELECT count(*) AS num_rows, CAST(19 AS INTEGER) AS num_columns FROM ({READ_API_RESULTS_SQL})
+"""
+
+COVERAGE_BY_SENSOR_SQL = f"""
+WITH per_station AS (
+    SELECT location, parameter, sensorType, count(*) AS n FROM ({READ_API_RESULTS_SQL})
+    GROUP BY location, parameter, sensorType)
+SELECT sensorType, parameter, count(*) AS number_of_stations,
+       sum(n)::DOUBLE / count(*) AS average_number_of_measurements
+FROM per_station GROUP BY sensorType, parameter
+"""
+
+QUERY_MEASUREMENTS_SQL = f"""
+WITH results AS ({READ_API_RESULTS_SQL}),
+     be AS (SELECT * FROM results WHERE country = 'BE'),
+     day AS (SELECT date_trunc('day', max(date_utc)) AS d FROM be)
+SELECT CAST(row_number() OVER (ORDER BY date_utc DESC, response_id, result_index) AS BIGINT) AS rank, be.*
+FROM be, day
+WHERE date_utc >= day.d AND date_utc < day.d + INTERVAL 1 DAY
+ORDER BY date_utc DESC, response_id, result_index
+LIMIT 100000
+"""
