@@ -294,3 +294,134 @@ SELECT id, 'listed_only' AS issue FROM series_listing WHERE id NOT IN (SELECT id
 UNION ALL
 SELECT DISTINCT id, 'detail_only' AS issue FROM series_details WHERE id NOT IN (SELECT id FROM series_listing)
 """
+
+# The newest stored document of every listed series.
+READ_SERIES_CATALOG_SQL = """
+SELECT id, fetched_at, body FROM series_details WHERE id IN (SELECT id FROM series_listing)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+# Series-level fields of each catalog document and its band list (the grey default band when absent).
+SERIES_DOCUMENTS_SQL = f"""
+SELECT TRY_CAST(id AS BIGINT) AS series_id,
+       TRY_CAST(json_extract_string(body, '$.station.properties.id') AS BIGINT) AS location_id,
+       json_extract_string(body, '$.station.properties.label') AS location_name,
+       TRY_CAST(TRY_CAST(json_extract_string(body, '$.station.geometry.coordinates[1]') AS DECIMAL(38,18))
+                AS DECIMAL(8,6)) AS latitude,
+       TRY_CAST(TRY_CAST(json_extract_string(body, '$.station.geometry.coordinates[0]') AS DECIMAL(38,18))
+                AS DECIMAL(9,6)) AS longitude,
+       json_extract_string(body, '$.parameters.phenomenon.label') AS parameter_name,
+       CASE WHEN json_type(body, '$.statusIntervals') IS NULL OR json_type(body, '$.statusIntervals') = 'NULL'
+            THEN ['{{"color": "#888888"}}'::JSON]
+            ELSE CAST(json_extract(body, '$.statusIntervals') AS JSON[]) END AS bands
+FROM ({READ_SERIES_CATALOG_SQL})
+"""
+
+FLATTEN_SERIES_METADATA_SQL = f"""
+SELECT series_id, location_id, location_name, latitude, longitude, parameter_name,
+       CAST(len(bands) AS INTEGER) AS num_bands
+FROM ({SERIES_DOCUMENTS_SQL})
+"""
+
+_BANDS_SQL = f"""
+SELECT * EXCLUDE (bands), unnest(bands) AS b, generate_subscripts(bands, 1) - 1 AS band_index
+FROM ({SERIES_DOCUMENTS_SQL})
+"""
+
+
+def _bound_sql(field: str) -> str:
+    value = f"TRY_CAST(b->>'$.{field}' AS DOUBLE)"
+    return f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END"
+
+
+EXPLODE_REFERENCE_BANDS_SQL = f"""
+SELECT series_id, CAST(band_index AS INTEGER) AS band_index,
+       {_bound_sql("lower")} AS reference_value_lower, {_bound_sql("upper")} AS reference_value_upper,
+       b->>'$.color' AS reference_color
+FROM ({_BANDS_SQL})
+"""
+
+BUILD_SERIES_METADATA_SQL = f"""
+SELECT series_id, location_id, location_name, latitude, longitude, parameter_name,
+       {_bound_sql("lower")} AS reference_value_lower, {_bound_sql("upper")} AS reference_value_upper,
+       b->>'$.color' AS reference_color
+FROM ({_BANDS_SQL})
+"""
+
+EXPORT_SERIES_METADATA_CSV_SQL = BUILD_SERIES_METADATA_SQL
+
+DISTINCT_SERIES_SQL = f"SELECT DISTINCT series_id FROM ({BUILD_SERIES_METADATA_SQL})"
+
+RESTRICT_TO_KNOWN_SERIES_SQL = f"""
+SELECT response_id, fetched_at, series_id, sample_time, value FROM ({SERIES_SAMPLES_SQL})
+WHERE series_id IN ({DISTINCT_SERIES_SQL})
+"""
+
+_KEPT_SAMPLES_SQL = f"""
+SELECT * FROM ({SERIES_SAMPLES_SQL})
+WHERE sample_time >= fetched_at - INTERVAL 3 HOURS AND sample_time <= fetched_at
+  AND value IS NOT NULL AND value <> -99.99
+"""
+
+
+def _means_sql(known_only: bool) -> str:
+    known = f"AND series_id IN ({DISTINCT_SERIES_SQL})" if known_only else ""
+    return f"""
+SELECT response_id, fetched_at, series_id, avg(value) AS parameter_value,
+       CAST(count(value) AS INTEGER) AS num_measurements
+FROM ({_KEPT_SAMPLES_SQL}) WHERE TRUE {known}
+GROUP BY response_id, fetched_at, series_id
+"""
+
+
+SERIES_MEANS_SQL = _means_sql(True)
+
+
+def _enriched_sql(means: str) -> str:
+    return f"""
+SELECT m.response_id, m.fetched_at, m.series_id, m.parameter_value, m.num_measurements,
+       md.location_id, md.location_name, md.latitude, md.longitude, md.parameter_name,
+       md.reference_value_lower, md.reference_value_upper, md.reference_color
+FROM ({means}) m LEFT JOIN ({BUILD_SERIES_METADATA_SQL}) md ON m.series_id = md.series_id
+"""
+
+
+_HOLDS_SQL = ("(reference_value_lower IS NULL OR (reference_value_lower <= parameter_value "
+              "AND parameter_value < reference_value_upper))")
+
+ENRICH_SERIES_SQL = _enriched_sql(_means_sql(False))
+
+CLASSIFY_BANDS_SQL = f"SELECT * FROM ({ENRICH_SERIES_SQL}) WHERE coalesce({_HOLDS_SQL}, FALSE)"
+
+UNMATCHED_SERIES_MEANS_SQL = f"""
+SELECT * FROM ({SERIES_MEANS_SQL}) m
+WHERE NOT EXISTS (
+    SELECT 1 FROM ({_enriched_sql(SERIES_MEANS_SQL)}) e
+    WHERE e.response_id = m.response_id AND e.series_id = m.series_id AND coalesce({_HOLDS_SQL}, FALSE))
+"""
+
+_STATUS_COLUMNS_SQL = """
+    fetched_at AS measurement_fetch_time_utc, series_id, location_id, location_name, latitude, longitude,
+    parameter_name, parameter_value, num_measurements, reference_value_lower, reference_value_upper,
+    reference_color
+"""
+
+REFRESH_SERIES_STATUS_SQL = f"""
+SELECT {_STATUS_COLUMNS_SQL} FROM ({_enriched_sql(SERIES_MEANS_SQL)}) WHERE coalesce({_HOLDS_SQL}, FALSE)
+"""
+
+_LATEST_RESPONSE_SQL = """
+SELECT response_id FROM series_values ORDER BY fetched_at DESC, response_id DESC LIMIT 1
+"""
+
+CURRENT_SERIES_STATUS_SQL = f"""
+SELECT {_STATUS_COLUMNS_SQL} FROM ({_enriched_sql(SERIES_MEANS_SQL)})
+WHERE coalesce({_HOLDS_SQL}, FALSE) AND response_id IN ({_LATEST_RESPONSE_SQL})
+"""
+
+BAND_SUMMARY_PER_RUN_SQL = f"""
+SELECT measurement_fetch_time_utc, parameter_name, reference_color, count(DISTINCT series_id) AS num_series,
+       count(*) AS num_rows
+FROM ({REFRESH_SERIES_STATUS_SQL})
+GROUP BY measurement_fetch_time_utc, parameter_name, reference_color
+"""

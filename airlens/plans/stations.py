@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.operators import stations as ops
-from airlens.plans.series import current_status_frame
+from airlens.plans.series import CURRENT_SERIES_STATUS_SQL, current_status_frame
 from airlens.sources.tables import read_readings, read_table
 
 
@@ -61,3 +61,57 @@ def colocated_station_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                        & F.col("longitude").isNotNull())
                 .distinct())
     return ops.colocated_groups(stations)
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+SELECT_PHENOMENON_SQL = f"""
+SELECT * FROM ({CURRENT_SERIES_STATUS_SQL}) WHERE parameter_name = 'Particulate Matter < 10 µm'
+"""
+
+LOCATION_DETAIL_SQL = f"""
+WITH status AS ({CURRENT_SERIES_STATUS_SQL}),
+     chosen AS (SELECT location_name FROM status WHERE series_id IS NOT NULL ORDER BY series_id LIMIT 1)
+SELECT parameter_name, parameter_value, num_measurements, reference_color AS reference
+FROM status WHERE location_name = (SELECT location_name FROM chosen)
+"""
+
+_PROBE_POINTS_SQL = """
+SELECT probe_id, phenomenon_label,
+       TRY_CAST(CASE WHEN json_exists(click, '$.lat') THEN json_extract_string(click, '$.lat')
+                     ELSE json_extract_string(click, '$.latitude') END AS DECIMAL(38,18)) AS point_latitude,
+       TRY_CAST(CASE WHEN json_exists(click, '$.lat') THEN json_extract_string(click, '$.lng')
+                     ELSE json_extract_string(click, '$.longitude') END AS DECIMAL(38,18)) AS point_longitude
+FROM probes WHERE click IS NOT NULL AND json_valid(click)
+"""
+
+_LABELS_SQL = "VALUES " + ", ".join(
+    "('{}', '{}')".format(label, name) for label, name in ops.PHENOMENON_LABELS.items())
+
+_INSIDE_SQL = "abs(p.point_latitude - s.latitude) <= 0.0001 AND abs(p.point_longitude - s.longitude) <= 0.0001"
+
+MATCH_POINTS_SQL = f"""
+WITH stations AS (SELECT DISTINCT location_name, latitude, longitude FROM ({CURRENT_SERIES_STATUS_SQL})
+                  WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT p.probe_id, s.location_name, s.latitude, s.longitude
+FROM ({_PROBE_POINTS_SQL}) p JOIN stations s ON {_INSIDE_SQL}
+"""
+
+RESOLVE_LOCATIONS_SQL = f"""
+WITH labels(label, stored) AS ({_LABELS_SQL}),
+     hits AS (
+        SELECT p.probe_id, s.location_name, s.series_id, s.reference_color
+        FROM ({_PROBE_POINTS_SQL}) p JOIN labels l ON p.phenomenon_label = l.label
+        JOIN ({CURRENT_SERIES_STATUS_SQL}) s ON s.parameter_name = l.stored AND {_INSIDE_SQL}),
+     first AS (
+        SELECT probe_id, location_name FROM hits
+        QUALIFY row_number() OVER (PARTITION BY probe_id
+                                   ORDER BY series_id NULLS FIRST, reference_color NULLS FIRST) = 1)
+SELECT pr.probe_id, f.location_name FROM probes pr LEFT JOIN first f ON pr.probe_id = f.probe_id
+"""
+
+RESOLVE_CLICKS_SQL = f"""
+SELECT r.probe_id, r.location_name, s.parameter_name, s.parameter_value, s.num_measurements,
+       s.reference_color AS reference
+FROM ({RESOLVE_LOCATIONS_SQL}) r JOIN ({CURRENT_SERIES_STATUS_SQL}) s ON r.location_name = s.location_name
+"""
