@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlens.operators import ingest, readings as reading_ops
-from airlens.schemas import CITY_AGGREGATE, STORED_READING
+from airlens.plans.readings import CITY_MEASURES_SQL
+from airlens.schemas import CITY_AGGREGATE, READING_COLUMNS, STORED_READING
 from airlens.session import work_folder
 from airlens.sinks import files, tables as sinks
 from airlens.sources.notifications import read_notification_batches, read_notifications, spread_for_parsing
@@ -184,3 +185,89 @@ def notification_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None,
     target = f"{root}/city_snapshot"
     sinks.replace_snapshot(snapshot, target)
     return sinks.read_snapshot(spark, target, CITY_AGGREGATE)
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+def _attr_sql(name: str) -> str:
+    return f"json_extract_string(jbody, '$.MessageAttributes.{name}.Value')"
+
+
+def _time_sql(text: str) -> str:
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}Z"
+    return (f"CASE WHEN regexp_full_match({text}, '{pattern}') "
+            f"THEN date_trunc('second', try_strptime({text}, '%Y-%m-%dT%H:%M:%S.%fZ')) END")
+
+
+# Every record with its reading columns and the first failing validation rule.
+JUDGED_NOTIFICATIONS_SQL = f"""
+WITH records AS (
+    SELECT batch_id, received_at, unnest(records).body AS body, generate_subscripts(records, 1) - 1 AS record_index
+    FROM notifications),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END AS parse_ok FROM records),
+flat AS (
+    SELECT batch_id, CAST(record_index AS INTEGER) AS record_index, received_at, body, parse_ok,
+           json_extract_string(jbody, '$.MessageId') AS message_id,
+           json_extract_string(jbody, '$.Timestamp') AS sent_text,
+           {_time_sql("json_extract_string(jbody, '$.Timestamp')")} AS message_send_time_utc,
+           {_time_sql(_attr_sql("date_utc"))} AS measurement_time_utc,
+           {_attr_sql("country")} AS country_code, {_attr_sql("location")} AS location,
+           {_attr_sql("city")} AS city,
+           TRY_CAST(TRY_CAST({_attr_sql("latitude")} AS DECIMAL(38,18)) AS DECIMAL(8,6)) AS latitude,
+           TRY_CAST(TRY_CAST({_attr_sql("longitude")} AS DECIMAL(38,18)) AS DECIMAL(9,6)) AS longitude,
+           {_attr_sql("sourceType")} AS source_type, {_attr_sql("sourceName")} AS source_name,
+           {_attr_sql("parameter")} AS parameter_name, {_attr_sql("unit")} AS parameter_unit,
+           TRY_CAST({_attr_sql("value")} AS DOUBLE) AS parameter_value,
+           ({" OR ".join(f"{_attr_sql(a)} IS NULL" for a in ingest.REQUIRED_ATTRIBUTES)}) AS attribute_missing
+    FROM (SELECT *, CASE WHEN parse_ok THEN body END AS jbody FROM parsed))
+SELECT *,
+       CASE WHEN NOT parse_ok THEN 'malformed_json'
+            WHEN message_id IS NULL OR sent_text IS NULL OR attribute_missing THEN 'missing_attribute'
+            WHEN message_send_time_utc IS NULL OR measurement_time_utc IS NULL THEN 'bad_time'
+            WHEN parameter_value IS NULL OR isnan(parameter_value) OR isinf(parameter_value) THEN 'bad_value'
+            WHEN latitude IS NULL OR longitude IS NULL THEN 'bad_coordinates'
+            WHEN length(country_code) > 2 OR length(message_id) > 255 OR length(location) > 255
+                 OR length(city) > 255 OR length(source_type) > 255 OR length(source_name) > 255
+                 OR length(parameter_name) > 255 OR length(parameter_unit) > 255 THEN 'bad_length'
+       END AS reject_reason
+FROM flat
+"""
+
+_READING_COLUMNS_SQL = ", ".join(READING_COLUMNS)
+
+NORMALIZE_READINGS_SQL = f"""
+SELECT batch_id, record_index, {_READING_COLUMNS_SQL} FROM ({JUDGED_NOTIFICATIONS_SQL}) WHERE parse_ok
+"""
+
+VALIDATE_READINGS_SQL = f"""
+SELECT batch_id, record_index, message_id, reject_reason FROM ({JUDGED_NOTIFICATIONS_SQL})
+"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT reject_reason, count(*) AS num_records FROM ({JUDGED_NOTIFICATIONS_SQL}) GROUP BY reject_reason
+"""
+
+QUARANTINED_NOTIFICATIONS_SQL = f"""
+SELECT batch_id, record_index, received_at, body, reject_reason FROM ({JUDGED_NOTIFICATIONS_SQL})
+WHERE reject_reason IS NOT NULL
+"""
+
+INGEST_NOTIFICATIONS_SQL = f"""
+WITH kept AS (
+    SELECT * FROM ({JUDGED_NOTIFICATIONS_SQL}) WHERE reject_reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, batch_id, record_index) = 1)
+SELECT CAST(row_number() OVER (ORDER BY received_at, batch_id, record_index) AS BIGINT) AS row,
+       {_READING_COLUMNS_SQL}
+FROM kept
+"""
+
+NOTIFICATION_CITY_SNAPSHOT_SQL = f"""
+WITH kept AS ({INGEST_NOTIFICATIONS_SQL}),
+     t AS (SELECT max(measurement_time_utc) AS as_of FROM kept)
+SELECT parameter_name, city, {CITY_MEASURES_SQL}, parameter_unit,
+       CAST(count(*) AS INTEGER) AS num_measurements, any_value(t.as_of) AS evaluation_time_utc
+FROM kept, t
+WHERE measurement_time_utc > t.as_of - INTERVAL 3 HOURS
+GROUP BY parameter_name, city, parameter_unit
+"""

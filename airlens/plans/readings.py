@@ -340,3 +340,10 @@ EXPORT_READINGS_CSV_SQL = "SELECT * FROM readings"
 def community_sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares correction of community particulate readings against nearby reference stations."""
     return calibration.community_sensor_calibration(read_readings(spark, tables_dir))
+
+# The newest sliding window of every (parameter, city, unit).
+LATEST_SLIDING_AIR_QUALITY_SQL = f"""
+SELECT * FROM ({SLIDING_AIR_QUALITY_SQL})
+QUALIFY row_number() OVER (PARTITION BY parameter_name, city, parameter_unit
+                           ORDER BY evaluation_time_utc DESC) = 1
+"""
