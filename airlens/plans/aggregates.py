@@ -92,3 +92,66 @@ def served_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
     if files.exists(spark, outcomes):
         return spark.read.schema(OUTCOMES).parquet(outcomes)
     return spark.createDataFrame([], OUTCOMES)
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+DECODE_AGGREGATE_RECORDS_SQL = """
+WITH records AS (
+    SELECT batch_id, unnest(records) AS r, generate_subscripts(records, 1) - 1 AS record_index
+    FROM aggregate_batches),
+texts AS (
+    SELECT batch_id, CAST(record_index AS INTEGER) AS record_index,
+           r.kinesis.sequenceNumber AS sequence_number, r.kinesis.partitionKey AS partition_key,
+           try(decode(from_base64(r.kinesis.data))) AS text
+    FROM records),
+checked AS (
+    SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) THEN json_type(text) = 'OBJECT' ELSE FALSE END
+                  AS decoded
+    FROM texts),
+payloads AS (SELECT *, CASE WHEN decoded THEN text END AS j FROM checked)
+SELECT batch_id, record_index, sequence_number, partition_key, decoded,
+       json_extract_string(j, '$.parameter_name') AS parameter_name,
+       json_extract_string(j, '$.city') AS city,
+       TRY_CAST(TRY_CAST(json_extract_string(j, '$.latitude') AS DECIMAL(38,18)) AS DECIMAL(8,6)) AS latitude,
+       TRY_CAST(TRY_CAST(json_extract_string(j, '$.longitude') AS DECIMAL(38,18)) AS DECIMAL(9,6)) AS longitude,
+       TRY_CAST(json_extract_string(j, '$.parameter_value') AS DOUBLE) AS parameter_value,
+       json_extract_string(j, '$.parameter_unit') AS parameter_unit,
+       TRY_CAST(json_extract_string(j, '$.num_measurements') AS INTEGER) AS num_measurements,
+       try_strptime(json_extract_string(j, '$.evaluation_time_utc'), '%Y-%m-%d %H:%M:%S') AS evaluation_time_utc
+FROM payloads
+"""
+
+_SUCCEEDED_SQL = ("decoded AND parameter_name IS NOT NULL AND city IS NOT NULL AND parameter_unit IS NOT NULL "
+                  "AND evaluation_time_utc IS NOT NULL")
+
+# Sequence numbers compare as numbers of any length: digit count, then digits.
+_SEQUENCE_DIGITS_SQL = "CASE WHEN ltrim(sequence_number, '0') = '' THEN '0' ELSE ltrim(sequence_number, '0') END"
+
+_AGGREGATE_COLUMNS_SQL = ("parameter_name, city, latitude, longitude, parameter_value, parameter_unit, "
+                          "num_measurements, evaluation_time_utc")
+
+WRITE_OUTCOMES_SQL = f"""
+SELECT b.batch_id,
+       CAST(count(*) FILTER (WHERE d.record_index IS NOT NULL AND coalesce({_SUCCEEDED_SQL}, FALSE)) AS INTEGER)
+           AS num_succeeded,
+       CAST(count(*) FILTER (WHERE d.record_index IS NOT NULL AND NOT coalesce({_SUCCEEDED_SQL}, FALSE))
+            AS INTEGER) AS num_failed
+FROM aggregate_batches b LEFT JOIN ({DECODE_AGGREGATE_RECORDS_SQL}) d ON b.batch_id = d.batch_id
+GROUP BY b.batch_id
+"""
+
+AGGREGATE_HISTORY_SQL = f"""
+SELECT {_AGGREGATE_COLUMNS_SQL} FROM ({DECODE_AGGREGATE_RECORDS_SQL})
+WHERE {_SUCCEEDED_SQL}
+QUALIFY row_number() OVER (PARTITION BY parameter_name, city, parameter_unit, evaluation_time_utc
+                           ORDER BY length({_SEQUENCE_DIGITS_SQL}) DESC, {_SEQUENCE_DIGITS_SQL} DESC) = 1
+"""
+
+SERVE_LATEST_AGGREGATES_SQL = f"""
+SELECT {_AGGREGATE_COLUMNS_SQL} FROM ({DECODE_AGGREGATE_RECORDS_SQL})
+WHERE {_SUCCEEDED_SQL}
+QUALIFY row_number() OVER (PARTITION BY parameter_name, city, parameter_unit
+                           ORDER BY evaluation_time_utc DESC, length({_SEQUENCE_DIGITS_SQL}) DESC,
+                                    {_SEQUENCE_DIGITS_SQL} DESC) = 1
+"""
