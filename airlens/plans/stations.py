@@ -115,3 +115,25 @@ SELECT r.probe_id, r.location_name, s.parameter_name, s.parameter_value, s.num_m
        s.reference_color AS reference
 FROM ({RESOLVE_LOCATIONS_SQL}) r JOIN ({CURRENT_SERIES_STATUS_SQL}) s ON r.location_name = s.location_name
 """
+
+# Stations linked within the box, closed transitively; each group is named by its smallest station.
+COLOCATED_STATION_GROUPS_SQL = """
+WITH RECURSIVE stations AS (
+    SELECT DISTINCT location, latitude, longitude FROM readings
+    WHERE location IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+links AS (
+    SELECT a.location AS al, a.latitude AS alat, a.longitude AS alon,
+           b.location AS bl, b.latitude AS blat, b.longitude AS blon
+    FROM stations a JOIN stations b
+      ON abs(a.latitude - b.latitude) <= 0.0001 AND abs(a.longitude - b.longitude) <= 0.0001),
+reach(al, alat, alon, bl, blat, blon) AS (
+    SELECT * FROM links
+    UNION
+    SELECT r.al, r.alat, r.alon, l.bl, l.blat, l.blon
+    FROM reach r JOIN links l ON r.bl = l.al AND r.blat = l.alat AND r.blon = l.alon),
+named AS (
+    SELECT al, alat, alon, arg_min(bl, (bl, blat, blon)) AS group_id FROM reach GROUP BY al, alat, alon)
+SELECT al AS location, alat AS latitude, alon AS longitude, group_id,
+       count(*) OVER (PARTITION BY group_id) AS group_size
+FROM named
+"""

@@ -45,3 +45,23 @@ def ingest_notification_stream(spark: SparkSession, tables_dir: str, folder: str
         notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, dest)
+
+
+# --------------------------------------------------------------------------- SQL statements of results
+
+# A copy is emitted when no emitted copy of its message arrived at most three
+# hours before it: the first arrival, then the first arrival more than three
+# hours after the last emitted one, and so on.
+DEDUPE_READING_STREAM_SQL = """
+WITH RECURSIVE emitted(message_id, t) AS (
+    SELECT message_id, min(arrival_time_utc) FROM readings GROUP BY message_id
+    UNION ALL
+    SELECT e.message_id,
+           (SELECT min(r.arrival_time_utc) FROM readings r
+            WHERE r.message_id = e.message_id AND r.arrival_time_utc > e.t + INTERVAL 3 HOURS)
+    FROM emitted e
+    WHERE EXISTS (SELECT 1 FROM readings r
+                  WHERE r.message_id = e.message_id AND r.arrival_time_utc > e.t + INTERVAL 3 HOURS))
+SELECT r.* FROM readings r JOIN emitted e ON r.message_id = e.message_id AND r.arrival_time_utc = e.t
+QUALIFY row_number() OVER (PARTITION BY r.message_id, r.arrival_time_utc) = 1
+"""
