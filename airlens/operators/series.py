@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import nan_to_null, to_coordinate
+from airlens.functions.joins import broadcast_if_small
 from airlens.schemas import SERIES_DOCUMENT, SERIES_METADATA_COLUMNS, SERIES_STATUS_COLUMNS
 
 SENTINELS = (-99.99,)
@@ -96,7 +97,8 @@ def catalog_mismatches(listing: DataFrame, details: DataFrame) -> DataFrame:
 
 def restrict_to_known_series(samples: DataFrame, metadata: DataFrame) -> DataFrame:
     """Samples of series present in the metadata (semi-join on the distinct ids)."""
-    return samples.join(distinct_series(metadata), "series_id", "left_semi").select(*samples.columns)
+    ids = broadcast_if_small(distinct_series(metadata))
+    return samples.join(ids, "series_id", "left_semi").select(*samples.columns)
 
 
 def samples_in_timespan(samples: DataFrame, span: str = "3 hours") -> DataFrame:
@@ -124,7 +126,7 @@ def status_samples(samples: DataFrame, metadata: DataFrame, span: str = "3 hours
 
 def enrich_series(means: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each mean joined to every band of its series; unknown series keep null metadata."""
-    meta = metadata.select(*SERIES_METADATA_COLUMNS)
+    meta = broadcast_if_small(metadata.select(*SERIES_METADATA_COLUMNS))
     return means.join(meta, "series_id", "left").select(
         "response_id", "fetched_at", "series_id", "parameter_value", "num_measurements",
         *[c for c in SERIES_METADATA_COLUMNS if c != "series_id"])

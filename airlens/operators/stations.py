@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import label_second_piece
+from airlens.functions.joins import broadcast_if_small
 from airlens.session import checkpoint_root
 
 CLICK_TOLERANCE = "0.0001"
@@ -103,16 +104,19 @@ def box_join(points: DataFrame, stations: DataFrame, tolerance: str = CLICK_TOLE
     ``points`` carries ``point_latitude``/``point_longitude``; ``stations``
     carries ``latitude``/``longitude``; ``keys`` are further columns both
     sides must share.  The station side is copied into the nine cells around
-    it; each point row meets only the stations of its own cell.
+    it; each point row meets only the stations of its own cell.  A station
+    side of catalog size is broadcast, so the point side (which grows with
+    use, and may crowd around one station) is never shuffled for the join.
     """
     tol = F.lit(tolerance).cast(POINT_DECIMAL)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    station_cells = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-                     .withColumn("_dlat", F.explode(offsets))
-                     .withColumn("_dlon", F.explode(offsets))
-                     .withColumn("_cell_lat", _cell(F.col("latitude"), tolerance) + F.col("_dlat"))
-                     .withColumn("_cell_lon", _cell(F.col("longitude"), tolerance) + F.col("_dlon"))
-                     .drop("_dlat", "_dlon"))
+    station_cells = broadcast_if_small(
+        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .withColumn("_dlat", F.explode(offsets))
+        .withColumn("_dlon", F.explode(offsets))
+        .withColumn("_cell_lat", _cell(F.col("latitude"), tolerance) + F.col("_dlat"))
+        .withColumn("_cell_lon", _cell(F.col("longitude"), tolerance) + F.col("_dlon"))
+        .drop("_dlat", "_dlon"))
     point_cells = (points.where(F.col("point_latitude").isNotNull() & F.col("point_longitude").isNotNull())
                    .withColumn("_cell_lat", _cell(F.col("point_latitude"), tolerance))
                    .withColumn("_cell_lon", _cell(F.col("point_longitude"), tolerance)))
