@@ -96,3 +96,19 @@ def test_arrival_time_from_a_recorded_column(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10),)], "sent timestamp")
     assert with_arrival_time(df, "sent").first().arrival_time_utc == dt.datetime(2024, 1, 1, 10)
     assert with_arrival_time(df).first().arrival_time_utc is not None
+
+
+def test_published_records_parse_back_to_the_readings(spark, small_dir):
+    from airlens.plans.readings import publish_readings
+    from airlens.schemas import READING_COLUMNS, READING_STREAM
+    from airlens.sources.tables import read_readings
+    fields = T.StructType([f for f in READING_STREAM.fields if f.name in READING_COLUMNS])
+    records = publish_readings(spark, small_dir)
+    parsed = records.select(F.from_json("value", fields, {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("r"),
+                            "key").select("r.*", "key")
+    original = read_readings(spark, small_dir).withColumn(
+        "parameter_value", F.when(~F.isnan("parameter_value"), F.col("parameter_value")))
+    want = original.select(*READING_COLUMNS).exceptAll(parsed.select(*READING_COLUMNS))
+    assert want.count() == 0 and records.count() == original.count()
+    keys = parsed.where(F.col("parameter_name").isNotNull() & F.col("city").isNotNull())
+    assert keys.where(F.col("key") != F.concat("parameter_name", F.lit("|"), "city")).count() == 0
