@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.readings import SENTINEL, first_per_message
+from airlens.functions.joins import broadcast_if_small
+from airlens.functions.measures import city_measures
+from airlens.operators.readings import SENTINEL, first_per_message, recent_readings, timestamp_literal
+from airlens.schemas import CITY_AGGREGATE_COLUMNS, CITY_KEYS
 
 PARTICULATES = ("pm25", "pm10")
 CELL_DEGREES = "0.05"
@@ -91,10 +94,33 @@ def community_sensor_calibration(readings: DataFrame, parameters=PARTICULATES,
 
 
 def apply_calibration(readings: DataFrame, fits: DataFrame) -> DataFrame:
-    """Readings with ``calibrated_value``: the fitted line applied to community readings."""
-    line = fits.select("source_name", "parameter_name", "parameter_unit", "slope", "intercept")
-    joined = readings.join(F.broadcast(line), ["source_name", "parameter_name", "parameter_unit"], "left")
+    """Readings with ``calibrated_value``: the fitted line applied to community readings.
+
+    Readings without a fitted line (reference stations, other pollutants,
+    networks without pairs) keep their value.
+    """
+    line = broadcast_if_small(fits.select("source_name", "parameter_name", "parameter_unit", "slope", "intercept"))
+    joined = readings.join(line, ["source_name", "parameter_name", "parameter_unit"], "left")
     calibrated = F.when((F.col("source_type") == "Community") & F.col("slope").isNotNull(),
                         F.col("intercept") + F.col("slope") * F.col("parameter_value")).otherwise(
         F.col("parameter_value"))
     return joined.withColumn("calibrated_value", calibrated).drop("slope", "intercept")
+
+
+def calibrated_city_means(readings: DataFrame, as_of, lookback: str = "3 hours",
+                          fits: DataFrame | None = None) -> DataFrame:
+    """The three-hour city snapshot with community particulate readings corrected first.
+
+    Each message counts once; community readings of a network and pollutant
+    with a fitted line are replaced by ``intercept + slope * value`` before
+    the means are taken.  ``fits`` defaults to lines fitted on ``readings``.
+    """
+    fits = fits if fits is not None else community_sensor_calibration(readings)
+    rows = first_per_message(readings.select(
+        "message_id", "message_send_time_utc", "arrival_time_utc", "measurement_time_utc", "source_type",
+        "source_name", *CITY_KEYS, "latitude", "longitude", "parameter_value"))
+    corrected = apply_calibration(rows, fits).withColumn("parameter_value", F.col("calibrated_value"))
+    recent = recent_readings(corrected, as_of, lookback)
+    return (recent.groupBy(*CITY_KEYS).agg(*city_measures())
+            .withColumn("evaluation_time_utc", timestamp_literal(as_of))
+            .select(CITY_AGGREGATE_COLUMNS))

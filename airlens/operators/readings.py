@@ -338,3 +338,25 @@ def first_per_location(readings: DataFrame,
         F.min_by(F.struct(*columns), F.struct(*order_by)).alias("_first"))
     return picked.select([F.col(f"_first.{c}").alias(c) for c in columns])
 
+
+
+def station_uptime(readings: DataFrame, slot: str = "5 minutes") -> DataFrame:
+    """Per station and measurement day: valid readings, active slots and the uptime share.
+
+    A slot (``slot`` long, aligned to UTC) is active when the station has at
+    least one valid reading measured in it: a value that is present, not NaN
+    and not the -99.99 placeholder.  Each message counts once.
+    """
+    slot_us = interval_micros(slot)
+    rows = first_per_message(readings.select(
+        "message_id", "message_send_time_utc", "arrival_time_utc", "location", "measurement_time_utc",
+        "parameter_value"))
+    value = F.col("parameter_value")
+    valid = rows.where(value.isNotNull() & ~F.isnan(value) & (value != F.lit(SENTINEL))
+                       & F.col("measurement_time_utc").isNotNull())
+    slots_per_day = (24 * 3600 * 1_000_000) // slot_us
+    return (valid.groupBy("location", F.to_date("measurement_time_utc").alias("measurement_date"))
+            .agg(F.count(F.lit(1)).alias("num_readings"),
+                 F.count_distinct(F.floor(F.unix_micros("measurement_time_utc") / F.lit(slot_us)))
+                 .alias("active_slots"))
+            .withColumn("uptime_share", F.col("active_slots") / F.lit(float(slots_per_day))))

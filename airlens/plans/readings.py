@@ -347,3 +347,27 @@ SELECT * FROM ({SLIDING_AIR_QUALITY_SQL})
 QUALIFY row_number() OVER (PARTITION BY parameter_name, city, parameter_unit
                            ORDER BY evaluation_time_utc DESC) = 1
 """
+
+
+def calibrated_city_means(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Three-hour city snapshot with community particulate readings corrected by the fitted lines."""
+    readings = read_readings(spark, tables_dir)
+    as_of = as_of or default_as_of(readings)
+    return calibration.calibrated_city_means(readings, as_of)
+
+
+def station_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of five-minute slots with a valid reading, per station and day."""
+    return ops.station_uptime(read_readings(spark, tables_dir))
+
+
+STATION_UPTIME_SQL = f"""
+WITH kept AS ({FIRST_PER_MESSAGE_SQL})
+SELECT location, CAST(measurement_time_utc AS DATE) AS measurement_date, count(*) AS num_readings,
+       count(DISTINCT floor(epoch_us(measurement_time_utc) / 300000000)) AS active_slots,
+       count(DISTINCT floor(epoch_us(measurement_time_utc) / 300000000)) / 288.0 AS uptime_share
+FROM kept
+WHERE parameter_value IS NOT NULL AND NOT isnan(parameter_value) AND parameter_value <> -99.99
+  AND measurement_time_utc IS NOT NULL
+GROUP BY location, CAST(measurement_time_utc AS DATE)
+"""

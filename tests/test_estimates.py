@@ -59,3 +59,26 @@ def test_calibration_recovers_a_known_line(spark):
     assert line.num_pairs == 10
     assert line.slope == pytest.approx(2.0) and line.intercept == pytest.approx(1.0)
     assert line.r_squared == pytest.approx(1.0)
+
+
+def test_calibrated_snapshot_uses_the_fitted_line(spark):
+    from airlens.operators.calibration import calibrated_city_means
+    # Made-up co-located stations: the reference reads 2 * community + 1 every hour.
+    rows = []
+    for hour in range(10):
+        t = f"2024-01-01 {hour:02d}:30:00"
+        community = 3.0 + hour
+        rows.append(reading(f"c{hour}", t, t, "Aa", "ug", "50.000000", community,
+                            source_type="Community", source_name="lowcost", location="C"))
+        rows.append(reading(f"g{hour}", t, t, "Aa", "ug", "50.010000", 2 * community + 1,
+                            source_type="Government", source_name="ref", location="G"))
+    out = calibrated_city_means(readings_frame(spark, rows), "2024-01-01 10:00:00").collect()
+    assert len(out) == 1
+    # Window holds hours 7, 8, 9: community 10, 11, 12 -> 21, 23, 25; reference 21, 23, 25.
+    assert out[0].parameter_value == pytest.approx(23.0) and out[0].num_measurements == 6
+
+
+def test_station_uptime_matches_sql(spark, small_dir):
+    from airlens.plans import readings as jobs
+    from tests.compare import assert_same_rows
+    assert_same_rows(jobs.station_uptime(spark, small_dir), small_dir, jobs.STATION_UPTIME_SQL)
