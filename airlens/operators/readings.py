@@ -138,22 +138,44 @@ def sliding_air_quality(readings: DataFrame, size: str = "3 hours", slide: str =
     """Sliding-window city means on arrival time, each window's end as its evaluation time.
 
     Fresh readings (``drop_stale``) fall in every window whose half-open span
-    holds their arrival.  Rather than copying each reading into all
-    ``size / slide`` windows, readings are first summed per key and slide-long
-    pane, and only the pane partials are spread over the windows.  The sums
-    and counts merge exactly, so the result equals the direct computation.
+    holds their arrival.  Nothing is copied 36 times:
+
+    1. readings are summed per key and slide-long pane (mergeable partials);
+    2. a window's content only changes at ends where a pane enters (pane + 1)
+       or leaves (pane + size/slide + 1); for those ends the window's sums are
+       taken over the panes in its span with a bounded range frame (summed
+       afresh each time, never by subtraction);
+    3. each such end's result holds until the next change point, so it is
+       written out for every end in between.
+
+    Per key the window step sees at most a few rows per slot of the covered
+    time span, however many readings the key has.
     """
     size_us, slide_us = interval_micros(size), interval_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole number of slides")
     spread = size_us // slide_us
     fresh = drop_stale(readings, max_age)
-    panes = (fresh.withColumn("_pane", F.floor(F.unix_micros("arrival_time_utc") / F.lit(slide_us)))
-             .groupBy(*CITY_KEYS, "_pane").agg(*city_partials()))
-    spread_out = panes.withColumn("_end", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + spread)))
-    return (spread_out.groupBy(*CITY_KEYS, "_end").agg(*merge_city_partials())
-            .select(*CITY_KEYS, *finish_city_partials(),
-                    F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("evaluation_time_utc"))
+    panes = (fresh.withColumn("_slot", F.floor(F.unix_micros("arrival_time_utc") / F.lit(slide_us)))
+             .groupBy(*CITY_KEYS, "_slot").agg(*city_partials()))
+    partial_names = [c for c in panes.columns if c not in (*CITY_KEYS, "_slot")]
+    changes = (panes.select(*CITY_KEYS, F.explode(F.array(F.col("_slot") + 1, F.col("_slot") + spread + 1))
+                            .alias("_slot"))
+               .distinct()
+               .select(*CITY_KEYS, "_slot", *[F.lit(None).cast(panes.schema[c].dataType).alias(c)
+                                               for c in partial_names], F.lit(True).alias("_end")))
+    events = panes.withColumn("_end", F.lit(False)).unionByName(changes)
+    span = Window.partitionBy(*CITY_KEYS).orderBy("_slot").rangeBetween(-spread, -1)
+    summed = events.select(
+        *CITY_KEYS, "_slot", "_end",
+        *[F.sum(c).over(span).alias(c) for c in partial_names])
+    ends = summed.where(F.col("_end"))
+    following = Window.partitionBy(*CITY_KEYS).orderBy("_slot")
+    stretches = ends.withColumn("_next", F.lead("_slot").over(following)).where(F.col("rows_n") > 0)
+    windows = stretches.withColumn(
+        "_end_slot", F.explode(F.sequence(F.col("_slot"), F.coalesce(F.col("_next") - 1, F.col("_slot")))))
+    return (windows.select(*CITY_KEYS, *finish_city_partials(),
+                           F.timestamp_micros(F.col("_end_slot") * F.lit(slide_us)).alias("evaluation_time_utc"))
             .select(CITY_AGGREGATE_COLUMNS))
 
 
