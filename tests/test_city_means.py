@@ -88,3 +88,14 @@ def test_backfill_equals_refreshes_one_by_one(spark, small_dir):
         one = {tuple(r) for r in ops.current_air_quality(seen, at).collect()}
         part = {tuple(r) for r in backfill.where(backfill.evaluation_time_utc == ops.timestamp_literal(at)).collect()}
         assert {r[:4] + r[5:] for r in one} == {r[:4] + r[5:] for r in part}
+
+
+def test_coordinate_means_round_half_away_from_zero(spark):
+    rows = [reading("a", "2024-01-01 11:00:00", "2024-01-01 11:00:00", "Aa", "ug", "50.000001", 1.0,
+                    longitude="-0.000001"),
+            reading("b", "2024-01-01 11:00:01", "2024-01-01 11:00:01", "Aa", "ug", "50.000002", 1.0,
+                    longitude="-0.000002"),
+            reading("c", "2024-01-01 11:00:02", "2024-01-01 11:00:02", "Aa", "ug", None, 1.0, longitude=None)]
+    out = ops.current_air_quality(readings_frame(spark, rows), "2024-01-01 12:00:00").collect()[0]
+    assert out.latitude == Decimal("50.000002") and out.longitude == Decimal("-0.000002")
+    assert out.num_measurements == 3
