@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -290,51 +291,61 @@ def station_activity(readings: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- ordering
 
-def _ordering_key(df: DataFrame, order_by: tuple[str, ...]) -> Column:
-    """A struct whose order is the row order; timestamps as epoch microseconds."""
-    types = dict(df.dtypes)
-    parts = []
-    for name in order_by:
-        column = F.col(name)
-        if types[name].startswith("timestamp"):
-            column = F.unix_micros(column)
-        parts.append(column.alias(name))
-    return F.struct(*parts)
-
-
-def range_slice(df: DataFrame, order_by: tuple[str, ...], num_slices: int,
-                sample_per_slice: int = 100, seed: int = 17) -> Column:
-    """A deterministic slice number (0-based) that grows with ``order_by``.
-
-    Slice boundaries come from a bounded random sample (about
-    ``sample_per_slice`` rows per slice) taken once on the driver; after that
-    the slice is a pure function of the row, so a recomputed task lands its
-    rows in the same slices.
+ROWS_PER_SLICE = 1_000_000
+
+
+def _leading_value(df: DataFrame, column: str) -> Column:
+    """The leading order column as an order-preserving double (timestamps as epoch microseconds)."""
+    if dict(df.dtypes)[column].startswith("timestamp"):
+        value = F.unix_micros(F.col(column))
+    else:
+        value = F.col(column)
+    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
+
+
+def slice_count(total: int, limit: int | None = None) -> int:
+    """About ``ROWS_PER_SLICE`` rows per slice, at least one slice."""
+    wanted = max(1, -(-total // ROWS_PER_SLICE))
+    return min(wanted, limit) if limit else wanted
+
+
+def range_slices(df: DataFrame, order_by: tuple[str, ...], num_slices: int,
+                 sample_size: int = 200_000, seed: int = 17) -> DataFrame:
+    """``df`` with ``_slice``: a deterministic slice number that grows with ``order_by``.
+
+    Cut points of the leading order column come from a bounded random sample
+    (at most about ``sample_size`` values) taken once on the driver; each row
+    then finds its slice by binary search (``Bucketizer``).  Rows sharing a
+    leading value share a slice, so ordering on the full key within a slice
+    gives the global order.  Nulls sort first and land in the first slice.
     """
-    key = _ordering_key(df, order_by)
+    keyed = df.withColumn("_lead", _leading_value(df, order_by[0]))
+    if num_slices <= 1:
+        return keyed.withColumn("_slice", F.lit(0)).drop("_lead")
     total = df.count()
-    if total == 0 or num_slices <= 1:
-        return F.lit(0)
-    fraction = min(1.0, num_slices * sample_per_slice / total)
-    sample = sorted(tuple(r["k"]) for r in df.select(key.alias("k")).sample(False, fraction, seed).collect())
-    if not sample:
-        return F.lit(0)
-    picks = sorted({sample[(i * len(sample)) // num_slices] for i in range(1, num_slices)})
-    bounds = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(b, order_by)]) for b in picks])
-    return F.size(F.filter(bounds, lambda b: b <= key))
+    fraction = min(1.0, sample_size / max(total, 1))
+    values = sorted(r[0] for r in keyed.select("_lead").sample(False, fraction, seed).collect())
+    cuts = sorted({values[(i * len(values)) // num_slices] for i in range(1, num_slices)} if values else set())
+    cuts = [c for c in cuts if c != float("-inf")]
+    if not cuts:
+        return keyed.withColumn("_slice", F.lit(0)).drop("_lead")
+    splits = [float("-inf"), *cuts, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(keyed)
+    return bucketed.withColumn("_slice", F.col("_bucket").cast("int")).drop("_lead", "_bucket")
 
 
 def assign_row_ids(df: DataFrame, order_by: tuple[str, ...] = ("arrival_time_utc", "message_id"),
                    start: int = 0, num_slices: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start``) without gaps in ``order_by`` order.
 
-    No global window: rows are cut into ordered slices at sampled boundaries,
-    numbered within their slice, and shifted by the sizes of the slices
-    before them.  The slice counts are one row per slice; every step is a
-    pure function of the data, so lost tasks recompute the same numbers.
+    No global window: rows are cut into ordered slices at sampled cut points
+    (about a million rows each), numbered within their slice, and shifted by
+    the sizes of the slices before them.  The slice counts are one row per
+    slice; every step is a pure function of the data, so lost tasks
+    recompute the same numbers.
     """
-    n = num_slices or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sliced = df.withColumn("_slice", range_slice(df, order_by, n))
+    n = num_slices or slice_count(df.count())
+    sliced = range_slices(df, order_by, n)
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*[F.col(c) for c in order_by])))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))

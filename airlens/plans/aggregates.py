@@ -78,12 +78,14 @@ def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str |
     """
     from airlens.streaming.aggregates import read_aggregate_stream, start_serving
     from airlens.streaming.replay import stage_in_order
+    from airlens.streaming.state import cluster_parallelism
 
     root = work_folder(spark, "serving", folder)
     landing = f"{root}/landing"
     stage_in_order(read_table(spark, tables_dir, "aggregate_batches"), landing, ("batch_id",), num_slices)
     query = start_serving(read_aggregate_stream(spark, f"{landing}/slice-*"),
-                          f"{root}/store", f"{root}/outcomes", f"{root}/checkpoint")
+                          f"{root}/store", f"{root}/outcomes", f"{root}/checkpoint",
+                          state_partition_count=cluster_parallelism(spark))
     query.awaitTermination()
     return read_served(spark, f"{root}/store")
 

@@ -17,6 +17,7 @@ from airlens.sources.tables import read_table
 from airlens.streaming import notifications as notification_stream
 from airlens.streaming import readings as reading_stream
 from airlens.streaming.replay import stage_in_order
+from airlens.streaming.state import cluster_parallelism
 
 READING_ORDER = ("arrival_time_utc", "message_id")
 BATCH_ORDER = ("batch_id",)
@@ -29,7 +30,8 @@ def dedupe_reading_stream(spark: SparkSession, tables_dir: str, folder: str | No
     landing, output = f"{root}/landing", f"{root}/emitted"
     stage_in_order(read_table(spark, tables_dir, "readings"), landing, READING_ORDER, num_slices)
     query = reading_stream.write_deduplicated(
-        reading_stream.read_reading_stream(spark, f"{landing}/slice-*"), output, f"{root}/checkpoint")
+        reading_stream.read_reading_stream(spark, f"{landing}/slice-*"), output, f"{root}/checkpoint",
+        state_partition_count=cluster_parallelism(spark))
     query.awaitTermination()
     return reading_stream.read_published(spark, output, READING_STREAM, "parquet")
 
@@ -42,7 +44,8 @@ def ingest_notification_stream(spark: SparkSession, tables_dir: str, folder: str
     stage_in_order(read_table(spark, tables_dir, "notifications"), landing, BATCH_ORDER, num_slices)
     dest = destinations_under(root)
     query = notification_stream.start_ingestion(
-        notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint")
+        notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint",
+        state_partition_count=cluster_parallelism(spark))
     query.awaitTermination()
     return read_ingested(spark, dest)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.plans.aggregates import serve_batches
 from airlens.schemas import AGGREGATE_BATCH
+from airlens.streaming.state import state_partitions
 
 
 def read_aggregate_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -15,11 +16,13 @@ def read_aggregate_stream(spark: SparkSession, path: str, max_files_per_trigger:
             .parquet(path))
 
 
-def start_serving(stream: DataFrame, store: str, outcomes: str, checkpoint: str, available_now: bool = True):
+def start_serving(stream: DataFrame, store: str, outcomes: str, checkpoint: str, available_now: bool = True,
+                  state_partition_count: int | None = None):
     """Upsert every micro-batch into the keyed store and record per-batch outcomes."""
     writer = (stream.writeStream
               .foreachBatch(lambda batch, _epoch: serve_batches(batch, store, outcomes))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, state_partition_count):
+        return writer.start()

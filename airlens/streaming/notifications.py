@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.plans.ingestion import Destinations, ingest_batches
 from airlens.schemas import NOTIFICATION_BATCH
+from airlens.streaming.state import state_partitions
 
 
 def read_notification_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -22,11 +23,13 @@ def read_notification_stream(spark: SparkSession, path: str, max_files_per_trigg
             .parquet(path))
 
 
-def start_ingestion(stream: DataFrame, dest: Destinations, checkpoint: str, available_now: bool = True):
+def start_ingestion(stream: DataFrame, dest: Destinations, checkpoint: str, available_now: bool = True,
+                    state_partition_count: int | None = None):
     """Start continuous ingestion of queue batches into ``dest``."""
     writer = (stream.writeStream
               .foreachBatch(lambda batch, _epoch: ingest_batches(batch, dest))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, state_partition_count):
+        return writer.start()

@@ -30,3 +30,13 @@ SQL_CASES = [
 def test_matches_sql(spark, small_dir, name, sql):
     result = getattr(jobs, name)(spark, small_dir)
     assert_same_rows(result, small_dir, sql)
+
+
+@pytest.mark.parametrize("slices", [1, 5, 40])
+def test_row_ids_do_not_depend_on_slicing(spark, mid_dir, slices):
+    from airlens.operators import readings as ops
+    from airlens.sources.tables import read_readings
+    kept = ops.first_per_message(read_readings(spark, mid_dir).select(
+        "message_id", "message_send_time_utc", "arrival_time_utc")).select("message_id", "arrival_time_utc")
+    numbered = ops.assign_row_ids(kept, num_slices=slices)
+    assert_same_rows(numbered, mid_dir, jobs.ASSIGN_ROW_IDS_SQL)
