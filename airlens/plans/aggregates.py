@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from airlens.operators import aggregates as ops
-from airlens.schemas import AGGREGATE_BATCH, CITY_AGGREGATE, CITY_AGGREGATE_COLUMNS, CITY_KEYS
 from airlens.session import work_folder
-from airlens.sinks import files, keyed_store, tables as sinks
 from airlens.sources.aggregates import read_aggregate_records
 from airlens.sources.tables import read_table
-
-OUTCOMES = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("num_succeeded", T.IntegerType()),
-    T.StructField("num_failed", T.IntegerType()),
-])
+from airlens.streaming.aggregates import read_aggregate_stream, read_served, start_serving
+from airlens.streaming.replay import stage_in_order
+from airlens.streaming.state import cluster_parallelism
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,34 +33,6 @@ def aggregate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.aggregate_history(records(spark, tables_dir))
 
 
-def serve_batches(batches: DataFrame, store: str, outcomes: str) -> None:
-    """Upsert one or more stream batches into the store and record their outcomes.
-
-    Failed records are skipped and counted.  Outcomes of a batch already
-    recorded are not recorded again, so a replay leaves both sinks unchanged.
-    """
-    spark = batches.sparkSession
-    decoded = read_aggregate_records(batches).persist()
-    keyed_store.upsert_latest(ops.store_items(decoded), store, CITY_KEYS, "item_order")
-    counts = ops.write_outcomes(decoded, batches)
-    seen = sinks.read_table_or_empty(spark, outcomes, OUTCOMES).select("batch_id")
-    new_counts = counts.join(seen, "batch_id", "left_anti")
-    if not new_counts.isEmpty():
-        sinks.append_rows(new_counts, outcomes)
-    decoded.unpersist()
-
-
-# Store items: the aggregate columns plus their order (window end, then sequence number).
-STORE_ITEM = T.StructType(CITY_AGGREGATE.fields + [T.StructField("item_order", T.StructType([
-    T.StructField("t", T.TimestampType()),
-    T.StructField("s", T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.StringType())])),
-]))])
-
-
-def read_served(spark: SparkSession, store: str) -> DataFrame:
-    return keyed_store.read_store(spark, store, STORE_ITEM).select(*CITY_AGGREGATE_COLUMNS)
-
-
 def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str | None = None,
                             num_slices: int = 4) -> DataFrame:
     """Maintain the serving store from the stored stream batches, in batch order, as a stream.
@@ -76,10 +42,6 @@ def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str |
     store and its outcomes recorded, and the checkpoint lets a restarted job
     continue where it stopped.
     """
-    from airlens.streaming.aggregates import read_aggregate_stream, start_serving
-    from airlens.streaming.replay import stage_in_order
-    from airlens.streaming.state import cluster_parallelism
-
     root = work_folder(spark, "serving", folder)
     landing = f"{root}/landing"
     stage_in_order(read_table(spark, tables_dir, "aggregate_batches"), landing, ("batch_id",), num_slices)
@@ -90,12 +52,6 @@ def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str |
     return read_served(spark, f"{root}/store")
 
 
-def served_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
-    if files.exists(spark, outcomes):
-        return spark.read.schema(OUTCOMES).parquet(outcomes)
-    return spark.createDataFrame([], OUTCOMES)
-
-
 # --------------------------------------------------------------------------- SQL statements of results
 
 DECODE_AGGREGATE_RECORDS_SQL = """

@@ -112,3 +112,15 @@ def test_published_records_parse_back_to_the_readings(spark, small_dir):
     assert want.count() == 0 and records.count() == original.count()
     keys = parsed.where(F.col("parameter_name").isNotNull() & F.col("city").isNotNull())
     assert keys.where(F.col("key") != F.concat("parameter_name", F.lit("|"), "city")).count() == 0
+
+
+def test_refresh_replaces_the_stored_snapshot(spark, small_dir, scratch_dir):
+    from airlens.plans.readings import refresh_snapshot
+    from airlens.sources.tables import read_readings
+    readings = read_readings(spark, small_dir)
+    target = f"{scratch_dir}/city"
+    first = refresh_snapshot(readings, "2025-03-20 12:00:00", target).count()
+    assert first > 0
+    # A refresh whose window holds no readings publishes an empty snapshot.
+    assert refresh_snapshot(readings, "2030-01-01 00:00:00", target).count() == 0
+    assert refresh_snapshot(readings, "2025-03-20 12:05:00", target).count() > 0
