@@ -138,9 +138,25 @@ def band_holds_mean() -> Column:
     return lower.isNull() | ((lower <= mean) & (mean < upper))
 
 
-def classify_bands(enriched: DataFrame) -> DataFrame:
-    """Keep the rows whose band holds the mean."""
-    return enriched.where(F.coalesce(band_holds_mean(), F.lit(False)))
+def classify_bands(enriched: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """Keep the rows whose band holds the mean.
+
+    By default a mean outside every band of its series vanishes (which can
+    hide the worst readings).  With ``keep_unmatched`` such a mean is kept
+    once, with its series metadata and null band columns.
+    """
+    holds = F.coalesce(band_holds_mean(), F.lit(False))
+    matched = enriched.where(holds)
+    if not keep_unmatched:
+        return matched
+    keys = ["response_id", "series_id"]
+    unmatched = (enriched.join(matched.select(*keys).distinct(), keys, "left_anti")
+                 .dropDuplicates(keys)
+                 .withColumn("reference_value_lower", F.lit(None).cast("double"))
+                 .withColumn("reference_value_upper", F.lit(None).cast("double"))
+                 .withColumn("reference_color", F.lit(None).cast("string"))
+                 .select(*enriched.columns))
+    return matched.unionByName(unmatched)
 
 
 def unmatched_series_means(means: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -122,3 +122,11 @@ def test_sample_history_takes_latest_fetch(spark):
         SERIES_VALUES)
     hist = ops.series_sample_history(read_series_samples(responses, with_position=True)).collect()
     assert len(hist) == 1 and hist[0].value == 3.0 and hist[0].response_id == 2
+
+
+def test_unmatched_means_can_be_kept(spark):
+    meta = _meta(spark, [(1, 0.0, 10.0, "green"), (1, 10.0, 20.0, "yellow"), (2, 0.0, 10.0, "green")])
+    means = spark.createDataFrame([(1, FETCHED, 1, 25.0, 2), (1, FETCHED, 2, 5.0, 1)], MEANS)
+    rows = ops.classify_bands(ops.enrich_series(means, meta), keep_unmatched=True).collect()
+    got = sorted((r.series_id, r.reference_color, r.location_name) for r in rows)
+    assert got == [(1, None, "S - T"), (2, "green", "S - T")]
