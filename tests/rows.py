@@ -12,12 +12,12 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-def reading(spark_row_id: str, arrival: str, measured: str, city, unit: str, latitude, value,
+def reading(message_id: str, arrival: str, measured: str, city, unit: str, latitude, value,
             sent: str | None = None, parameter: str = "pm25", location: str | None = "X - Y 1",
             source_type: str = "Government", source_name: str = "net", longitude="4.000000") -> tuple:
     """One reading row in stream-table column order (made-up values)."""
     return (
-        spark_row_id, ts(sent or arrival), ts(measured), "BE", location, city,
+        message_id, ts(sent or arrival), ts(measured), "BE", location, city,
         None if latitude is None else Decimal(latitude), None if longitude is None else Decimal(longitude),
         source_type, source_name, parameter, unit, value, ts(arrival),
     )

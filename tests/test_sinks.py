@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,7 +79,6 @@ def test_reading_records_are_keyed_and_parse_back(spark):
     assert row.key == "pm25|Aa"
     assert '"parameter_value":null' in row.value and '"latitude":50.100000' in row.value
     assert '"message_send_time_utc":"2024-01-01 10:00:00"' in row.value and "arrival" not in row.value
-    assert Decimal("50.1") == Decimal("50.100000")
 
 
 def test_union_results_by_name(spark):
