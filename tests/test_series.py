@@ -130,3 +130,17 @@ def test_unmatched_means_can_be_kept(spark):
     rows = ops.classify_bands(ops.enrich_series(means, meta), keep_unmatched=True).collect()
     got = sorted((r.series_id, r.reference_color, r.location_name) for r in rows)
     assert got == [(1, None, "S - T"), (2, "green", "S - T")]
+
+
+def test_metadata_csv_uses_the_catalog_header(spark, small_dir, scratch_dir):
+    import glob
+    from airlens.plans.series import export_metadata_csv, metadata, read_metadata_csv
+    path = f"{scratch_dir}/meta_csv"
+    meta = metadata(spark, small_dir)
+    export_metadata_csv(meta, path)
+    for part in glob.glob(f"{path}/part-*.csv"):
+        with open(part, encoding="utf-8") as handle:
+            assert handle.readline().strip() == (
+                "series-id,location-id,location-name,longitude,latitude,phenomenon,"
+                "reference-value-lower,reference-value-upper,reference-value-color")
+    assert sorted(map(tuple, read_metadata_csv(spark, path).collect())) == sorted(map(tuple, meta.collect()))
