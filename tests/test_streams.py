@@ -83,3 +83,43 @@ def test_serving_store_holds_newest_per_key(spark, small_dir):
     records = read_aggregate_records(read_table(spark, small_dir, "aggregate_batches"))
     expected = agg_ops.latest_per_key(agg_ops.store_items(records), F.col("item_order"))
     assert sorted(map(tuple, served.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def _stage_then_split(df, scratch_dir, order_by, slices, early):
+    """Stage ``df`` as ordered slices and split the slice folders into an early and a late group."""
+    staged = f"{scratch_dir}/staged"
+    paths = stage_in_order(df, staged, order_by, slices)
+    return paths[:early], paths[early:]
+
+
+def test_dedupe_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch_dir):
+    readings = read_readings(spark, small_dir)
+    first, rest = _stage_then_split(readings, scratch_dir, ("arrival_time_utc", "message_id"), 4, 2)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    landing = f"{scratch_dir}/landing"
+    for batch in (first, rest):
+        for path in batch:
+            spark.read.parquet(path).coalesce(1).write.parquet(f"{landing}/{path.rsplit('/', 1)[1]}")
+        reading_stream.write_deduplicated(reading_stream.read_reading_stream(spark, f"{landing}/slice-*"),
+                                          out, ckpt).awaitTermination()
+    resumed = spark.read.parquet(out)
+    fresh = streams.dedupe_reading_stream(spark, small_dir, folder=f"{scratch_dir}/oneshot")
+    assert resumed.count() == fresh.count()
+    assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
+
+
+def test_ingestion_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch_dir):
+    from airlens.plans.ingestion import destinations_under, read_ingested
+    from airlens.streaming import notifications as notification_stream
+    batches = read_table(spark, small_dir, "notifications")
+    first, rest = _stage_then_split(batches, scratch_dir, ("batch_id",), 4, 1)
+    dest = destinations_under(f"{scratch_dir}/sinks")
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    for batch in (first, rest):
+        for path in batch:
+            spark.read.parquet(path).coalesce(1).write.parquet(f"{landing}/{path.rsplit('/', 1)[1]}")
+        notification_stream.start_ingestion(
+            notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, ckpt).awaitTermination()
+    resumed = read_ingested(spark, dest)
+    oneshot = ingestion.ingest_notifications(spark, small_dir, folder=f"{scratch_dir}/oneshot")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, oneshot.collect()))
