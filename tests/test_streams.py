@@ -61,7 +61,8 @@ def test_dedupe_stream_matches_brute_force(spark, scratch_dir):
     stage_in_order(df, landing, ("arrival_time_utc", "message_id"), 3)
     reading_stream.write_deduplicated(reading_stream.read_reading_stream(spark, f"{landing}/slice-*"),
                                       out, f"{scratch_dir}/ckpt").awaitTermination()
-    got = sorted((r.message_id, r.arrival_time_utc) for r in spark.read.parquet(out).collect())
+    got = sorted((r.message_id, r.arrival_time_utc)
+                 for r in reading_stream.read_published(spark, out, READING_STREAM, "parquet").collect())
     want = sorted([("m", dt.datetime(2024, 1, 1, 10)), ("m", dt.datetime(2024, 1, 1, 13, 30)),
                    ("m", dt.datetime(2024, 1, 1, 16, 31)), ("n", dt.datetime(2024, 1, 1, 11))])
     assert got == want
@@ -102,7 +103,7 @@ def test_dedupe_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch
             spark.read.parquet(path).coalesce(1).write.parquet(f"{landing}/{path.rsplit('/', 1)[1]}")
         reading_stream.write_deduplicated(reading_stream.read_reading_stream(spark, f"{landing}/slice-*"),
                                           out, ckpt).awaitTermination()
-    resumed = spark.read.parquet(out)
+    resumed = reading_stream.read_published(spark, out, READING_STREAM, "parquet")
     fresh = streams.dedupe_reading_stream(spark, small_dir, folder=f"{scratch_dir}/oneshot")
     assert resumed.count() == fresh.count()
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
