@@ -36,6 +36,12 @@ def build_session(master: str | None = None, app_name: str = "airlens",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session in UTC: days, hours and time literals of every job are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if needed.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlens.schemas import NOTIFICATION_BATCH
+from airlens.session import ensure_utc
 from airlens.sources.tables import spread_small_scan
 
 _ATTRIBUTE = T.StructType([T.StructField("Type", T.StringType()), T.StructField("Value", T.StringType())])
@@ -25,6 +26,7 @@ _NUMBER_VALUE = r'"([^"\\]+)"\s*:\s*\{[^{}]*?"Value"\s*:\s*(-?[0-9][0-9.eE+\-]*)
 
 def read_notification_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read stored queue batches (a file or a folder of them) with the declared schema."""
+    ensure_utc(spark)
     reader = spark.read.schema(NOTIFICATION_BATCH)
     return reader.format(fmt).load(path)
 

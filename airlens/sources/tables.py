@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.schemas import TABLES
+from airlens.session import ensure_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,8 +17,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one stored table, keeping the declared columns in declared order.
 
     Columns are selected by name, so filters and projections placed on the
-    result still reach the Parquet scan.
+    result still reach the Parquet scan.  The session is set to UTC, the
+    time zone all results are defined in.
     """
+    ensure_utc(spark)
     schema = TABLES[name]
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -16,6 +16,7 @@ from airlens.schemas import AGGREGATE_BATCH, CITY_AGGREGATE, CITY_AGGREGATE_COLU
 from airlens.sinks import files, keyed_store, tables as sinks
 from airlens.sources.aggregates import read_aggregate_records
 from airlens.streaming.state import state_partitions
+from airlens.session import ensure_utc
 
 OUTCOMES = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -61,6 +62,7 @@ def served_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
 
 def read_aggregate_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A file stream of aggregate batches with the declared schema, oldest files first."""
+    ensure_utc(spark)
     return (spark.readStream.schema(AGGREGATE_BATCH)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(path))

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.plans.ingestion import Destinations, ingest_batches
 from airlens.schemas import NOTIFICATION_BATCH
 from airlens.streaming.state import state_partitions
+from airlens.session import ensure_utc
 
 
 def read_notification_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A file stream of queue batches with the declared schema, oldest files first."""
+    ensure_utc(spark)
     return (spark.readStream.schema(NOTIFICATION_BATCH)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(path))
