@@ -122,3 +122,21 @@ def test_refresh_replaces_the_stored_snapshot(spark, small_dir, scratch_dir):
     # A refresh whose window holds no readings publishes an empty snapshot.
     assert refresh_snapshot(readings, "2030-01-01 00:00:00", target).count() == 0
     assert refresh_snapshot(readings, "2025-03-20 12:05:00", target).count() > 0
+
+
+def test_per_fetch_refresh_appends_history_and_replaces_current(spark, small_dir, scratch_dir):
+    from airlens.plans import series
+    from airlens.schemas import SERIES_STATUS
+    from airlens.sources.tables import read_table
+    meta = series.metadata(spark, small_dir)
+    responses = read_table(spark, small_dir, "series_values")
+    ids = [r.response_id for r in responses.orderBy("fetched_at").select("response_id").collect()]
+    hist, cur = f"{scratch_dir}/history", f"{scratch_dir}/current"
+    counts = []
+    for response_id in ids:
+        rows = series.refresh_series_status_run(responses.where(F.col("response_id") == response_id), meta, hist, cur)
+        counts.append(rows.count())
+    assert series.read_history(spark, hist).count() == sum(counts)
+    assert sinks.read_snapshot(spark, cur, SERIES_STATUS).count() == counts[-1]
+    everything = series.refresh_series_status(spark, small_dir, folder=f"{scratch_dir}/all")
+    assert everything.count() == sum(counts)
