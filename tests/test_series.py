@@ -15,7 +15,7 @@ from airlens.sources.series import read_series_catalog, read_series_samples
 FETCHED = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 
-def doc(series_id, bands=..., label="S1 - Town", coords=(4.1234565, 50.5, "NaN")):
+def doc(series_id, bands=..., label="42X001 - Town", coords=(4.1234565, 50.5, "NaN")):
     """A made-up catalog detail document."""
     body = {"id": series_id, "label": f"Ozone - {label}", "uom": "ug",
             "station": {"properties": {"id": 7, "label": label},
