@@ -39,3 +39,26 @@ def test_sliding_windows_spread_panes_not_rows(spark, small_dir):
     from airlens.plans import readings
     plan = _plan(readings.sliding_air_quality(spark, small_dir))
     assert "Expand" not in plan and "Generate" in plan
+
+
+def test_readers_run_the_session_in_utc(spark, small_dir):
+    from airlens.sources.tables import read_readings
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Brussels")
+    try:
+        read_readings(spark, small_dir)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from airlens.functions.joins import broadcast_if_small
+    big = spark.range(10).withColumnRenamed("id", "k")
+    small = spark.range(3).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(facts.join(broadcast_if_small(small, max_rows=5), "k"))
+        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_if_small(big, max_rows=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
