@@ -72,7 +72,9 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     Records are parsed and validated in one pass.  Of accepted records
     sharing a message id, the first by (received_at, batch_id, position) is
     kept; ids already ingested are skipped; the new readings are numbered
-    after the table's last row.
+    after the table's last row.  The returned frame is cached (recomputing
+    it after the append would find its ids already stored); call
+    ``unpersist()`` on it when done.
     """
     if not (dest.write_table or dest.publish):
         raise ValueError("ingestion needs at least one destination: the table or the record stream")
@@ -110,7 +112,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
 
 
 def ingest_path(spark: SparkSession, path: str, dest: Destinations, fmt: str = "parquet") -> DataFrame:
-    """Ingest one stored queue batch file or a folder of them (declared schema)."""
+    """Ingest one stored queue batch file or a folder of them (declared schema); see ``ingest_batches``."""
     return ingest_batches(spread_for_parsing(read_notification_batches(spark, path, fmt)), dest)
 
 
@@ -166,7 +168,7 @@ def quarantined_notifications(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_notifications(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest every stored queue batch into a fresh reading table and return the table."""
     dest = destinations_under(work_folder(spark, "ingest", folder))
-    ingest_batches(read_batches(spark, tables_dir), dest)
+    ingest_batches(read_batches(spark, tables_dir), dest).unpersist()
     return read_ingested(spark, dest)
 
 
@@ -175,7 +177,7 @@ def notification_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None,
     """Ingest the stored notifications, then refresh the three-hour city snapshot from them."""
     root = work_folder(spark, "notification-snapshot", folder)
     dest = destinations_under(root)
-    ingest_batches(read_batches(spark, tables_dir), dest)
+    ingest_batches(read_batches(spark, tables_dir), dest).unpersist()
     table = read_reading_table(spark, dest.reading_table)
     as_of = as_of or reading_ops.latest_time_text(table, "measurement_time_utc")
     if as_of is None:

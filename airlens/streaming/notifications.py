@@ -29,7 +29,7 @@ def start_ingestion(stream: DataFrame, dest: Destinations, checkpoint: str, avai
                     state_partition_count: int | None = None):
     """Start continuous ingestion of queue batches into ``dest``."""
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, _epoch: ingest_batches(batch, dest))
+              .foreachBatch(lambda batch, _epoch: ingest_batches(batch, dest).unpersist())
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
