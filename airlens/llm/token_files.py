@@ -10,9 +10,12 @@ of an id's next chunk is one lookup and one popcount away.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,11 @@ from pyspark.sql import functions as F
 MAGIC = b"DAC1"
 SEGMENT_TOKENS = 1_000_000
 # Pieces of text whose ids a task remembers.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 500_000
+TEXTS_AT_ONCE = 128
 _STRIDE = 512
+_SPACES = re.compile(r"\s\s")
+_MARKS = re.compile(r"(?:^|[\W_])[.,]\s")
 
 SEGMENT = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 
@@ -103,13 +109,23 @@ class Segment:
         return ranks[block].astype(np.int64) + full + np.bitwise_count(last)
 
 
-class PieceEncoder:
-    """Token ids of whole texts, with the ids of frequent pieces remembered.
+def pieces_of(text: str) -> list[str]:
+    """Cut a text only where the tokenizer always starts a new token.
 
-    The tokenizer never joins a space-led piece with the text before it, so a
-    text with single spaces is encoded piece by piece; any other is encoded
-    whole.
+    It never joins a space-led word with what stands before it, a line break
+    with what stands around it, or a lone stop or comma with the word it
+    follows.  A text with white space in a row is left whole.
     """
+    if _SPACES.search(text) or "\0" in text:
+        return [text]
+    cut = text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+    if not _MARKS.search(text):
+        cut = cut.replace(",\0", "\0,\0").replace(".\0", "\0.\0")
+    return cut.split("\0")
+
+
+class PieceEncoder:
+    """Token ids of whole texts, with the ids of frequent pieces remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -119,27 +135,26 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit little-endian numbers."""
+        cut = list(map(pieces_of, texts))
+        if len(self.known) > CACHE_PIECES:
+            self.known.clear()
+        new = list(set().union(*cut).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if any(not x or x[0].isspace() for x in rest):
-            return self._encode([text])[0]
-        known = self.known
-        new = list({x for x in rest if x not in known})
-        if new:
-            if len(known) + len(new) > CACHE_PIECES:
-                known.clear()
-                new = list(set(rest))
-            known.update(zip(new, self._encode([" " + x for x in new])))
-        return self._encode([first])[0] + b"".join(map(known.__getitem__, rest))
+@cache
+def _encoder(path: str) -> PieceEncoder:
+    """One encoder for each Python worker, so that its memory serves later tasks."""
+    return PieceEncoder(path)
 
 
 def _segments(tokenizer_path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seq = PieceEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, seq = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         ids, docs, lengths, held = [], [], [], 0
 
@@ -151,11 +166,12 @@ def _segments(tokenizer_path: str, end_id: int):
                 pa.array([pack(packed)], pa.binary())], ["part", "seq", "n_tokens", "doc_ids", "lengths", "payload"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(encoder.encode(text.as_py() or "") + end)
-                docs.append(doc)
-                lengths.append(len(ids[-1]) // 4)
-                held += lengths[-1]
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                docs += some.column(0).to_pylist()
+                ids += [x + end for x in encoder.encode([t or "" for t in some.column(1).to_pylist()])]
+                lengths += [len(x) // 4 for x in ids[len(lengths):]]
+                held += sum(lengths[-some.num_rows:])
                 if held >= SEGMENT_TOKENS:
                     yield segment()
                     ids, docs, lengths, held, seq = [], [], [], 0, seq + 1
