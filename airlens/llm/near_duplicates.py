@@ -31,6 +31,7 @@ ORDER_SHINGLES = 100_000
 # Members of a group compared in one task.
 CELL_ROWS = 4_096
 FAN_OUT = 8
+CELL = ["shingle", "size_class", "i", "j"]
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -162,15 +163,43 @@ class SignatureTree:
             todo.append((level - 1, x[inside], y[inside]))
 
 
-def _candidates(cell: pd.DataFrame) -> pd.DataFrame:
-    cell = cell.sort_values(["lead", "rep"])
-    width = min(map(len, cell["bits"])) // 8
-    bits = np.stack([_fold(np.frombuffer(b, np.uint64), width) for b in cell["bits"]])
-    rep = cell["rep"].to_numpy()
-    found = [(rep[a], rep[b]) for a, b in
-             SignatureTree(bits, cell["n"].to_numpy(), cell["component"].to_numpy()).pairs()]
-    a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1)) if found else (rep[:0], rep[:0])
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def _cell_pairs(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one cell's members that may be linked and are due in this group.
+
+    A pair that shares several prefix shingles is due in the group of the
+    least one.  Where the members' least few shingles overlap, that one is known.
+    """
+    held = [np.frombuffer(b, np.uint64) for b in cell["bits"].to_pylist()]
+    width = min(map(len, held))
+    bits = np.stack([b if len(b) == width else _fold(b, width) for b in held])
+    rep, shingle = cell["rep"].to_numpy(), cell["shingle"][0].as_py()
+    pairs = list(SignatureTree(bits, cell["n"].to_numpy(), cell["component"].to_numpy()).pairs())
+    a, b = (np.concatenate([p[k] for p in pairs]) if pairs else np.empty(0, int) for k in (0, 1))
+    if len(a):
+        least = [set(x) for x in cell["least"].to_pylist()]
+        due = [min(least[i] & least[j], default=shingle) == shingle for i, j in zip(a.tolist(), b.tolist())]
+        a, b = a[due], b[due]
+    return np.minimum(rep[a], rep[b]), np.maximum(rep[a], rep[b])
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk over rows sorted by cell; a cell may run on into the next batch."""
+    rest = None
+
+    def compare(rows: pa.Table, starts: list[int]) -> Iterator[pa.RecordBatch]:
+        found = [_cell_pairs(rows.slice(i, j - i)) for i, j in zip(starts, starts[1:]) if j - i > 1]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["a", "b"])
+
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]).combine_chunks() if rest is not None else rows
+        keys = np.stack([rows[k].to_numpy() for k in CELL])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        yield from compare(rows, starts)
+        rest = rows.slice(starts[-1])
+    if rest is not None:
+        yield from compare(rest, [0, rest.num_rows])
 
 
 @F.pandas_udf(BooleanType())
@@ -241,7 +270,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     # A link needs sizes in the same or neighbouring classes, so each member visits its own and the next.
     rows = placed.join(mixed.select("shingle"), "shingle").join(
-        sketches.select("rep", "n", "bits", F.col("prefix")[0].alias("lead")), "rep")
+        sketches.select("rep", "n", "bits", F.slice(F.sort_array("prefix"), 1, 8).alias("least")), "rep")
     step = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / SIMILARITY)) + 1e-9)
     rows = stored(rows.withColumn("size_class", F.explode(F.array(step, step + 1))), "tree-members")
     splits = rows.groupBy("shingle", "size_class").agg(F.count("*").alias("k")).where("k > 1").select(
@@ -250,7 +279,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     cells = (rows.join(splits, ["shingle", "size_class"]).withColumn("mine", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)))
              .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}))
-    pairs = cells.groupBy("shingle", "size_class", "i", "j").applyInPandas(_candidates, "a long, b long")
+    cells = cells.select(*CELL, "rep", "n", "component", "bits", "least")
+    pairs = cells.repartition(*CELL).sortWithinPartitions(*CELL, "least").mapInArrow(_candidates, "a long, b long")
     links = links.union(_linked(pairs, sketches, documents))
     found = connected_components(links)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 MAGIC = b"DAC1"
 SEGMENT_TOKENS = 1_000_000
 # Pieces of text whose ids a task remembers.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 1_200_000
 TEXTS_AT_ONCE = 128
 _STRIDE = 512
 _SPACES = re.compile(r"\s\s")
