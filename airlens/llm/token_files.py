@@ -104,7 +104,7 @@ class Segment:
         near = bits.reshape(-1, _STRIDE // 8)[block]
         within = places % _STRIDE
         byte = np.arange(_STRIDE // 8)
-        full = (np.bitwise_count(near) * (byte < (within >> 3)[:, None])).sum(axis=1)
+        full = (np.bitwise_count(near) * (byte < (within >> 3)[:, None])).sum(axis=1, dtype=np.int64)
         last = near[np.arange(len(places)), within >> 3] & ((1 << (within & 7)) - 1).astype(np.uint8)
         return ranks[block].astype(np.int64) + full + np.bitwise_count(last)
 
