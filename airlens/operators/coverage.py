@@ -12,7 +12,8 @@ def count_locations(readings: DataFrame) -> DataFrame:
     """Exact number of distinct ``location`` values; a null location counts as one."""
     return readings.agg(
         (F.count_distinct("location")
-         + F.max(F.when(F.col("location").isNull(), 1).otherwise(0))).cast("bigint").alias("num_locations"))
+         + F.coalesce(F.max(F.when(F.col("location").isNull(), 1).otherwise(0)), F.lit(0))
+         ).cast("bigint").alias("num_locations"))
 
 
 def approx_count_locations(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -45,7 +45,7 @@ def flatten_series_metadata(catalog: DataFrame) -> DataFrame:
     docs = parse_documents(catalog)
     return docs.select(
         "series_id", "location_id", "location_name", "latitude", "longitude", "parameter_name",
-        F.coalesce(F.size("_bands"), F.lit(1)).cast("int").alias("num_bands"))
+        F.when(F.col("_bands").isNull(), 1).otherwise(F.size("_bands")).cast("int").alias("num_bands"))
 
 
 def _bands_or_default() -> Column:

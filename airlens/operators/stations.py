@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import label_second_piece
+from airlens.functions.graph import connected_components
 from airlens.functions.joins import broadcast_if_small
-from airlens.session import checkpoint_root
 
 CLICK_TOLERANCE = "0.0001"
 
@@ -152,32 +152,24 @@ def resolve_locations(points: DataFrame, status: DataFrame, tolerance: str = CLI
     return points.select("probe_id").join(first, "probe_id", "left")
 
 
-def colocated_groups(stations: DataFrame, tolerance: str = CLICK_TOLERANCE, max_rounds: int = 1000) -> DataFrame:
+def colocated_groups(stations: DataFrame, tolerance: str = CLICK_TOLERANCE) -> DataFrame:
     """Connected components of stations linked when within the box of each other.
 
-    Stations start labelled by themselves; each round a station takes the
-    smallest label among itself and its linked neighbours, until no label
-    changes.  Labels order by (location, latitude, longitude), so a group's
-    label is its smallest station.  Each round's labels are checkpointed into
-    the session's checkpoint folder, which cuts the lineage of the loop.
+    Stations order by (location, latitude, longitude), and a group is named by
+    its smallest.  Stations at one point are represented by the smallest of
+    them, so a crowded point gives one link per neighbouring point.
     """
-    checkpoint_root(stations.sparkSession)
     nodes = stations.select(
-        "location", "latitude", "longitude",
-        F.struct("location", "latitude", "longitude").alias("_id"))
-    points = nodes.select(F.col("_id").alias("_a"), F.col("latitude").cast(POINT_DECIMAL).alias("point_latitude"),
-                          F.col("longitude").cast(POINT_DECIMAL).alias("point_longitude"))
-    edges = box_join(points, nodes.select(F.col("_id").alias("_b"), "latitude", "longitude"), tolerance)
-    edges = edges.select("_a", "_b").where(F.col("_a") != F.col("_b")).checkpoint()
-    labels = nodes.select("_id", F.col("_id").alias("_label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("_id", "_b"), "_b").select(F.col("_a").alias("_id"), "_label")
-        updated = labels.unionByName(offered).groupBy("_id").agg(F.min("_label").alias("_label")).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_id")
-                   .where(F.col("_label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+        "location", "latitude", "longitude", F.struct("location", "latitude", "longitude").alias("_id"))
+    points = nodes.where("latitude is not null and longitude is not null").groupBy("latitude", "longitude").agg(
+        F.min("_id").alias("_first"))
+    clicked = points.select(F.col("_first").alias("a"), F.col("latitude").cast(POINT_DECIMAL).alias("point_latitude"),
+                            F.col("longitude").cast(POINT_DECIMAL).alias("point_longitude"))
+    near = box_join(clicked, points.withColumnRenamed("_first", "b"), tolerance)
+    found = connected_components(near.select("a", "b"))
+    labels = (nodes.join(points, ["latitude", "longitude"], "left")
+              .join(found, F.col("_first") == F.col("node"), "left")
+              .select("_id", F.coalesce("component", "_first", "_id").alias("_label")))
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "_label").select(
         F.col("_id.location").alias("location"), F.col("_id.latitude").alias("latitude"),

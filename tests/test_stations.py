@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from airlens.operators import coverage
 from airlens.operators import stations as ops
 
 STATUS = T.StructType([
@@ -73,3 +74,14 @@ def test_markers_and_labels(spark):
     row = ops.station_markers(ops.select_phenomenon(status, "O3")).collect()[0]
     assert row.station_name == "Town" and "Town" in row.label and "12.5" in row.label and "3" in row.label
     assert ops.select_phenomenon(status, "unknown").count() == 0
+
+
+def test_a_long_chain_and_a_crowded_point_are_one_group(spark):
+    chain = [(f"s{i:02d}", Decimal("50.000000") + Decimal("0.00008") * i, Decimal("4.000000")) for i in range(20)]
+    crowd = [(f"t{i:02d}", Decimal("50.000000"), Decimal("4.000000")) for i in range(30)]
+    stations = spark.createDataFrame(chain + crowd, "location string, latitude decimal(8,6), longitude decimal(9,6)")
+    assert {(r.group_id, r.group_size) for r in ops.colocated_groups(stations).collect()} == {("s00", 50)}
+
+
+def test_no_readings_mean_no_locations(spark):
+    assert coverage.count_locations(spark.createDataFrame([], "location string")).first()[0] == 0
