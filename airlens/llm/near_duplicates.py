@@ -269,17 +269,22 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         "shingle", "rep", F.coalesce("component", "rep").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     # A link needs sizes in the same or neighbouring classes, so each member visits its own and the next.
-    rows = placed.join(mixed.select("shingle"), "shingle").join(
-        sketches.select("rep", "n", "bits", F.slice(F.sort_array("prefix"), 1, 8).alias("least")), "rep")
     step = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / SIMILARITY)) + 1e-9)
-    rows = stored(rows.withColumn("size_class", F.explode(F.array(step, step + 1))), "tree-members")
-    splits = rows.groupBy("shingle", "size_class").agg(F.count("*").alias("k")).where("k > 1").select(
-        "shingle", "size_class", F.ceil(F.col("k") / CELL_ROWS).alias("splits"))
+    rows = placed.join(mixed.select("shingle"), "shingle").join(sketches.select("rep", "n"), "rep")
+    rows = stored(rows.select("shingle", "rep", "component", step.alias("own"),
+                              F.explode(F.array(step, step + 1)).alias("size_class")), "tree-members")
+    # Only cells with a member of their own class and with several components can hold a new link.
+    splits = (rows.groupBy("shingle", "size_class").agg(
+        F.count("*").alias("k"), F.max("own").alias("own"), F.min("component").alias("x"), F.max("component").alias("y"))
+        .where("own = size_class AND x < y").select("shingle", "size_class", F.ceil(F.col("k") / CELL_ROWS).alias("splits")))
     mine = F.pmod(F.xxhash64("rep"), F.col("splits"))
-    cells = (rows.join(splits, ["shingle", "size_class"]).withColumn("mine", mine)
+    cells = (rows.drop("own").join(splits, ["shingle", "size_class"]).withColumn("mine", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)))
              .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}))
-    cells = cells.select(*CELL, "rep", "n", "component", "bits", "least")
+    # Bitmaps are wide: they join last and move once.
+    signatures = sketches.select("rep", "n", "bits", F.slice(F.sort_array("prefix"), 1, 8).alias("least"))
+    cells = cells.select(*CELL, "rep", "component").join(signatures, "rep").select(
+        *CELL, "rep", "n", "component", "bits", "least")
     pairs = cells.repartition(*CELL).sortWithinPartitions(*CELL, "least").mapInArrow(_candidates, "a long, b long")
     links = links.union(_linked(pairs, sketches, documents))
     found = connected_components(links)
