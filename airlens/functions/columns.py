@@ -47,3 +47,13 @@ def label_second_piece(label: Column) -> Column:
     """The second ``' - '``-separated piece of a label, or the whole label."""
     pieces = F.split(label, " - ")
     return F.when(F.size(pieces) > 1, F.get(pieces, 1)).otherwise(label)
+
+
+def json_object(text: Column) -> Column:
+    """The fields of a JSON object as a map of texts; null for any other text.
+
+    Read as the only element of a list, so text after the object, a second
+    object or single quotes are not taken for one.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(read) == 1, F.get(read, 0))

@@ -5,8 +5,8 @@ Community particulate readings are paired, hour by hour, with government
 neighbourhood: the grid cell of the community station or one of its eight
 neighbours, cells being ``cell_degrees`` wide.  Per community network and
 pollutant an ordinary least-squares line ``reference = intercept + slope *
-community`` is fitted from sums of the pairs, so the fit is one distributed
-aggregation with no per-group data held in memory.
+community`` is fitted by one distributed aggregation over the pairs.  Readings
+without a location can't be told apart by station and are left out.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _usable(readings: DataFrame, parameters) -> DataFrame:
     return readings.where(
         F.col("parameter_name").isin(*parameters) & value.isNotNull() & ~F.isnan(value)
         & (value != F.lit(SENTINEL)) & (value >= 0)
-        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & F.col("location").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & F.col("measurement_time_utc").isNotNull())
 
 
@@ -61,30 +61,22 @@ def calibration_pairs(readings: DataFrame, parameters=PARTICULATES, cell_degrees
                       (F.col("_cell_lat") + F.col("_dlat")).alias("_cell_lat"),
                       (F.col("_cell_lon") + F.col("_dlon")).alias("_cell_lon"), "_ref_sum", "_ref_n"))
     joined = community.join(spread, ["parameter_name", "parameter_unit", "_hour", "_cell_lat", "_cell_lon"])
-    return (joined.groupBy("source_name", "location", "parameter_name", "parameter_unit", "_hour")
-            .agg(F.first("community_value").alias("community_value"),
-                 (F.sum("_ref_sum") / F.sum("_ref_n")).alias("reference_value"))
-            .withColumnRenamed("_hour", "hour"))
+    station_hour = ["source_name", "location", "parameter_name", "parameter_unit", "_hour"]
+    return (joined.groupBy(*station_hour, "_cell_lat", "_cell_lon", "community_value")
+            .agg((F.sum("_ref_sum") / F.sum("_ref_n")).alias("reference_value"))
+            .select(*station_hour, "community_value", "reference_value").withColumnRenamed("_hour", "hour"))
 
 
 def fit_calibration(pairs: DataFrame) -> DataFrame:
-    """Least-squares line per (network, pollutant, unit) from pair sums."""
+    """Least-squares line per (network, pollutant, unit) over the pairs."""
     x, y = F.col("community_value"), F.col("reference_value")
-    sums = pairs.groupBy("source_name", "parameter_name", "parameter_unit").agg(
-        F.count(F.lit(1)).alias("num_pairs"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
-    n = F.col("num_pairs")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = F.when(var_x > 0, cov / var_x)
-    return sums.select(
-        "source_name", "parameter_name", "parameter_unit", "num_pairs",
-        slope.alias("slope"),
-        (F.col("sy") / n - slope * F.col("sx") / n).alias("intercept"),
-        F.when((var_x > 0) & (var_y > 0), cov * cov / (var_x * var_y)).alias("r_squared"),
-        (F.col("sx") / n).alias("mean_community"),
-        (F.col("sy") / n).alias("mean_reference"))
+    return pairs.groupBy("source_name", "parameter_name", "parameter_unit").agg(
+        F.count(F.lit(1)).alias("num_pairs"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.when(F.var_pop(y) > 0, F.regr_r2(y, x)).alias("r_squared"),
+        F.avg(x).alias("mean_community"),
+        F.avg(y).alias("mean_reference"))
 
 
 def community_sensor_calibration(readings: DataFrame, parameters=PARTICULATES,

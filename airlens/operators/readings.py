@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import nan_to_null
+from airlens.functions.joins import broadcast_if_small
 from airlens.functions.measures import (
     city_measures,
     city_partials,
@@ -28,7 +29,9 @@ SENTINEL = -99.99
 # --------------------------------------------------------------------------- time helpers
 
 def timestamp_literal(value) -> Column:
-    """A timestamp literal from text or a datetime (naive values are UTC)."""
+    """A timestamp literal from text or a datetime (naive values are UTC); null for ``None``, as of an empty table."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
     if isinstance(value, _dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
@@ -103,7 +106,9 @@ def current_air_quality(readings: DataFrame, as_of, lookback: str = "3 hours",
                         deduplicate: bool = True) -> DataFrame:
     """Mean of each pollutant per (parameter, city, unit) over ``lookback`` before ``as_of``.
 
-    With ``deduplicate`` each message counts once.  A table already unique on
+    With ``deduplicate`` each message counts once: the ids measured in the time
+    span are found first, and only copies of those are compared, so older
+    history is scanned but not shuffled.  A table already unique on
     ``message_id`` (as the ingestion job keeps it) may pass ``False``; then the
     time filter reaches the Parquet scan.
     """
@@ -111,7 +116,10 @@ def current_air_quality(readings: DataFrame, as_of, lookback: str = "3 hours",
     if "measurement_date" in readings.columns and not deduplicate:
         measured.append("measurement_date")
     if deduplicate:
-        rows = first_per_message(readings.select(
+        wanted = broadcast_if_small(
+            recent_readings(readings, as_of, lookback).select(F.col("message_id").alias("_id")).distinct())
+        copies = readings.join(wanted, F.col("message_id").eqNullSafe(F.col("_id")), "left_semi")
+        rows = first_per_message(copies.select(
             "message_id", "message_send_time_utc", "arrival_time_utc", *measured))
     else:
         rows = readings.select(*measured)

@@ -166,15 +166,16 @@ def unmatched_series_means(means: DataFrame, metadata: DataFrame) -> DataFrame:
     return known.join(matched, ["response_id", "series_id"], "left_anti").select(*means.columns)
 
 
-def to_status_rows(classified: DataFrame) -> DataFrame:
-    """Classified means in the status-table layout, stamped with their fetch time."""
-    return classified.withColumnRenamed("fetched_at", "measurement_fetch_time_utc").select(*SERIES_STATUS_COLUMNS)
+def to_status_rows(classified: DataFrame, *more: str) -> DataFrame:
+    """Classified means in the status-table layout, stamped with their fetch time; ``more`` columns follow."""
+    stamped = classified.withColumnRenamed("fetched_at", "measurement_fetch_time_utc")
+    return stamped.select(*SERIES_STATUS_COLUMNS, *more)
 
 
-def series_status(samples: DataFrame, metadata: DataFrame, span: str = "3 hours") -> DataFrame:
-    """Classified series means of every stored response, in the status layout."""
+def series_status(samples: DataFrame, metadata: DataFrame, span: str = "3 hours", more: tuple[str, ...] = ()) -> DataFrame:
+    """Classified series means of every stored response, in the status layout; ``more`` columns follow."""
     means = series_means(status_samples(samples, metadata, span))
-    return to_status_rows(classify_bands(enrich_series(means, metadata)))
+    return to_status_rows(classify_bands(enrich_series(means, metadata)), *more)
 
 
 # --------------------------------------------------------------------------- history

@@ -83,18 +83,20 @@ def click_points(probes: DataFrame) -> DataFrame:
     """
     click = F.from_json("click", "map<string,string>")
     has_lat = F.coalesce(F.map_contains_key(click, F.lit("lat")), F.lit(False))
-    lat_text = F.when(has_lat, F.try_element_at(click, F.lit("lat"))).otherwise(
-        F.try_element_at(click, F.lit("latitude")))
-    lng_text = F.when(has_lat, F.try_element_at(click, F.lit("lng"))).otherwise(
-        F.try_element_at(click, F.lit("longitude")))
+
+    def written(name: str) -> Column:
+        # Numbers are read as decimals, since a map of texts shortens their digits; text is cast.
+        number = F.from_json("click", f"{name} {POINT_DECIMAL}")[name]
+        return F.coalesce(number, F.try_element_at(click, F.lit(name)).try_cast(POINT_DECIMAL))
     return probes.select(
         "*",
-        lat_text.try_cast(POINT_DECIMAL).alias("point_latitude"),
-        lng_text.try_cast(POINT_DECIMAL).alias("point_longitude"))
+        F.when(has_lat, written("lat")).otherwise(written("latitude")).alias("point_latitude"),
+        F.when(has_lat, written("lng")).otherwise(written("longitude")).alias("point_longitude"))
 
 
 def _cell(coordinate: Column, tolerance: str) -> Column:
-    return F.floor(coordinate / F.lit(tolerance).cast(POINT_DECIMAL)).cast("bigint")
+    # Null, and so no match, for coordinates too large for a cell number.
+    return F.floor(coordinate / F.lit(tolerance).cast(POINT_DECIMAL)).try_cast("bigint")
 
 
 def box_join(points: DataFrame, stations: DataFrame, tolerance: str = CLICK_TOLERANCE,

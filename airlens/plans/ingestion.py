@@ -48,6 +48,11 @@ class Destinations:
     write_table: bool = True
     publish: bool = True
 
+    @property
+    def journal(self) -> str:
+        """Rows of the call under way; empty once they are written everywhere."""
+        return f"{self.quarantine.rstrip('/')}_journal"
+
 
 def destinations_under(folder: str, write_table: bool = True, publish: bool = True) -> Destinations:
     return Destinations(f"{folder}/readings", f"{folder}/records", f"{folder}/quarantine",
@@ -66,6 +71,22 @@ def _read_records(spark: SparkSession, dest: Destinations) -> DataFrame:
     return spark.createDataFrame([], RECORD)
 
 
+def _deliver(rows: DataFrame, dest: Destinations, resumed: bool = False) -> None:
+    """Write new readings to the table and the record stream; a resumed delivery skips what is there already."""
+    spark = rows.sparkSession
+    to_store = to_publish = rows
+    if resumed:
+        stored = read_reading_table(spark, dest.reading_table).select("message_id")
+        published = _read_records(spark, dest).select(F.get_json_object("value", "$.message_id").alias("message_id"))
+        to_store, to_publish = (rows.join(x, "message_id", "left_anti").select(*rows.columns) for x in (stored, published))
+    if dest.write_table:
+        dated = to_store.withColumn(PARTITION_COLUMN, F.to_date("measurement_time_utc"))
+        sinks.append_rows(dated, dest.reading_table, partition_by=[PARTITION_COLUMN])
+    if dest.publish:
+        sinks.publish_records(sinks.reading_records(to_publish), dest.records)
+    sinks.replace_snapshot(spark.createDataFrame([], STORED_READING), dest.journal)
+
+
 def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     """Ingest queue batches; returns the readings appended by this call.
 
@@ -75,10 +96,17 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     after the table's last row.  The returned frame is cached (recomputing
     it after the append would find its ids already stored); call
     ``unpersist()`` on it when done.
+
+    New readings are noted in a journal before they are written anywhere.  A
+    call that finds readings there first completes the one that broke off, so
+    table and records end up with the same rows, each once.
     """
     if not (dest.write_table or dest.publish):
         raise ValueError("ingestion needs at least one destination: the table or the record stream")
     spark = batches.sparkSession
+    pending = sinks.read_snapshot(spark, dest.journal, STORED_READING)
+    if not pending.isEmpty():
+        _deliver(pending, dest, resumed=True)
     judged = ingest.judge_notifications(read_notifications(batches))
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -102,11 +130,8 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     if not new_rejects.isEmpty():
         sinks.append_rows(new_rejects, dest.quarantine)
     if not new_rows.isEmpty():
-        if dest.write_table:
-            dated = new_rows.withColumn(PARTITION_COLUMN, F.to_date("measurement_time_utc"))
-            sinks.append_rows(dated, dest.reading_table, partition_by=[PARTITION_COLUMN])
-        if dest.publish:
-            sinks.publish_records(sinks.reading_records(new_rows), dest.records)
+        sinks.replace_snapshot(new_rows, dest.journal)
+        _deliver(new_rows, dest)
     judged.unpersist()
     return new_rows
 

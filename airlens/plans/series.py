@@ -152,15 +152,15 @@ def unmatched_series_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- status tables
 
 def append_series_history(status_rows: DataFrame, history: str) -> None:
-    """Append status rows to the history table.
+    """Append status rows, which also carry their ``response_id``, to the history table.
 
-    History is partitioned by fetch time and written with dynamic partition
-    overwrite, so storing a fetch again replaces that fetch's rows instead of
-    adding copies.
+    History is partitioned by fetch day and response and written with dynamic
+    partition overwrite, so storing a response again replaces its rows instead
+    of adding copies, and responses fetched in the same second stay apart.
     """
-    spark = status_rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    status_rows.write.mode("overwrite").partitionBy("measurement_fetch_time_utc").parquet(history)
+    dated = status_rows.withColumn("fetch_date", F.to_date("measurement_fetch_time_utc"))
+    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("fetch_date", "response_id").parquet(history))
 
 
 def latest_response(responses: DataFrame) -> DataFrame:
@@ -178,12 +178,12 @@ def refresh_series_status_run(response: DataFrame, metadata_table: DataFrame, hi
     ``current`` is a versioned snapshot, so readers see the previous or the
     new status; a fetch that keeps no row publishes an empty table.
     """
-    rows = ops.series_status(read_series_samples(response), metadata_table)
-    rows = rows.persist()
+    rows = ops.series_status(read_series_samples(response), metadata_table, more=("response_id",)).persist()
     append_series_history(rows, history)
-    sinks.replace_snapshot(rows, current)
+    status = rows.drop("response_id")
+    sinks.replace_snapshot(status, current)
     rows.unpersist()
-    return rows
+    return status
 
 
 def refresh_series_status_all(spark: SparkSession, tables_dir: str, folder: str) -> tuple[str, str]:
@@ -195,7 +195,7 @@ def refresh_series_status_all(spark: SparkSession, tables_dir: str, folder: str)
     meta_table, _ = write_metadata_table(spark, tables_dir, folder)
     meta = spark.read.schema(SERIES_METADATA).parquet(meta_table)
     responses = read_table(spark, tables_dir, "series_values")
-    status = ops.series_status(read_series_samples(responses), meta)
+    status = ops.series_status(read_series_samples(responses), meta, more=("response_id",))
     history, current = f"{folder}/series_history", f"{folder}/series_current"
     append_series_history(status, history)
     latest = latest_response(responses).select("response_id")

@@ -42,13 +42,19 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def is_shared(master: str, folder: str) -> bool:
+    """Whether all tasks see the same ``folder``: always on one machine, else unless it is on local disk."""
+    return master.split("[")[0] == "local" or not folder.startswith(("file:", "/"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if needed.
 
     Uses the context's checkpoint folder, else ``spark.checkpoint.dir``; when
     neither is set it falls back to a folder under the session's warehouse
-    (shared storage on a cluster) and registers it as the checkpoint folder,
-    so ``DataFrame.checkpoint()`` works too.
+    and registers it as the checkpoint folder, so ``DataFrame.checkpoint()``
+    works too.  On a cluster a warehouse on local disk is refused, since
+    executors would each write to their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -56,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airlens-checkpoints"
+            if not is_shared(sc.master, root):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")

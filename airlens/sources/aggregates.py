@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import to_coordinate
+from airlens.functions.columns import json_object, to_coordinate
 from airlens.schemas import AGGREGATE_PAYLOAD, CITY_AGGREGATE_COLUMNS
 
 AGGREGATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -21,8 +21,7 @@ def decode_payload(data: Column) -> tuple[Column, Column]:
     """(decoded flag, payload struct) of base64 text holding a JSON object."""
     raw = F.try_to_binary(data, F.lit("base64"))
     text = F.try_validate_utf8(raw.cast("string"))
-    is_object = F.from_json(text, "map<string,string>").isNotNull()
-    return is_object, F.from_json(text, AGGREGATE_PAYLOAD)
+    return json_object(text).isNotNull(), F.from_json(text, AGGREGATE_PAYLOAD)
 
 
 def read_aggregate_records(batches: DataFrame) -> DataFrame:

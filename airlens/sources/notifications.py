@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlens.functions.columns import json_object
 from airlens.schemas import NOTIFICATION_BATCH
 from airlens.session import ensure_utc
 from airlens.sources.tables import spread_small_scan
 
 _ATTRIBUTE = T.StructType([T.StructField("Type", T.StringType()), T.StructField("Value", T.StringType())])
 _ATTRIBUTES = T.MapType(T.StringType(), _ATTRIBUTE)
-_TOP_LEVEL = T.MapType(T.StringType(), T.StringType())
 
 # Attribute objects whose Value is a JSON number: group 1 is the attribute
 # name, group 2 the number exactly as written.
@@ -56,7 +56,7 @@ def read_notifications(batches: DataFrame) -> DataFrame:
     records = batches.select("batch_id", "received_at",
                              F.posexplode("records").alias("record_index", "record"))
     body = F.col("record.body")
-    top = F.from_json(body, _TOP_LEVEL)
+    top = json_object(body)
     staged = records.select(
         "batch_id", F.col("record_index").cast("int").alias("record_index"), "received_at",
         body.alias("body"), top.alias("_top"),

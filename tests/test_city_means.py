@@ -99,3 +99,16 @@ def test_coordinate_means_round_half_away_from_zero(spark):
     out = ops.current_air_quality(readings_frame(spark, rows), "2024-01-01 12:00:00").collect()[0]
     assert out.latitude == Decimal("50.000002") and out.longitude == Decimal("-0.000002")
     assert out.num_measurements == 3
+
+
+def test_empty_table_gives_an_empty_snapshot(spark):
+    assert ops.current_air_quality(readings_frame(spark, []), None).collect() == []
+
+
+def test_snapshot_compares_all_copies_of_recent_messages(spark):
+    # The first copy was measured before the time span, so its late copy must not count.
+    rows = [reading("a", "2024-01-01 06:00:00", "2024-01-01 05:00:00", "Aa", "u", "50.0", 1.0),
+            reading("a", "2024-01-01 12:00:00", "2024-01-01 11:00:00", "Aa", "u", "50.0", 9.0),
+            reading("b", "2024-01-01 12:00:00", "2024-01-01 11:00:00", "Aa", "u", "50.0", 3.0)]
+    (found,) = ops.current_air_quality(readings_frame(spark, rows), "2024-01-01 12:00:00").collect()
+    assert (found.parameter_value, found.num_measurements) == (3.0, 1)

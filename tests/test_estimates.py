@@ -82,3 +82,11 @@ def test_station_uptime_matches_sql(spark, small_dir):
     from airlens.plans import readings as jobs
     from tests.compare import assert_same_rows
     assert_same_rows(jobs.station_uptime(spark, small_dir), small_dir, jobs.STATION_UPTIME_SQL)
+
+
+def test_calibration_leaves_out_sensors_without_a_location(spark):
+    rows = [reading(f"{kind}{i}", "2024-01-01 10:00:00", "2024-01-01 09:30:00", "Aa", "u", latitude, value,
+                    location=location, source_type=kind)
+            for i, (latitude, community, reference) in enumerate((("50.01", 1.0, 2.0), ("51.01", 100.0, 200.0)))
+            for kind, value, location in (("Community", community, None), ("Government", reference, "G"))]
+    assert calibration.calibration_pairs(readings_frame(spark, rows)).collect() == []

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from airlens.operators import ingest
 from airlens.plans.ingestion import destinations_under, ingest_batches, read_ingested, read_quarantine
 from airlens.schemas import NOTIFICATION_BATCH
+from airlens.sinks import tables as sinks
 from airlens.sources.notifications import read_notifications
 
 ATTRS = {"date_utc": "2024-01-01T09:59:00.5Z", "country": "BE", "location": "Aa - Street 1", "city": "Aa",
@@ -126,3 +129,27 @@ def test_snapshot_over_ingested_table_prunes_days(spark, small_dir, scratch_dir)
 def read_table_batches(spark, tables_dir):
     from airlens.sources.tables import read_table
     return read_table(spark, tables_dir, "notifications")
+
+
+@pytest.mark.parametrize("broken", ["append_rows", "publish_records"])
+def test_call_that_broke_off_is_completed_once(spark, scratch_dir, monkeypatch, broken):
+    dest = destinations_under(scratch_dir)
+    df = batches(spark, [body("a"), body("b")])
+
+    def fail(*args, **kwargs):
+        raise OSError("made-up failure")
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, broken, fail)
+        with pytest.raises(OSError):
+            ingest_batches(df, dest)
+    for _ in range(2):
+        ingest_batches(df, dest).unpersist()
+    assert sorted((r.row, r.message_id) for r in read_ingested(spark, dest).collect()) == [(1, "a"), (2, "b")]
+    assert spark.read.json(dest.records).count() == 2
+
+
+def test_only_single_json_objects_are_parsed(spark):
+    good = body("a")
+    texts = [good, good + " trailing", good + "," + good, good.replace('"', "'"), "[]", "5", "", None]
+    rows = read_notifications(batches(spark, texts)).orderBy("record_index").collect()
+    assert [r.parse_ok for r in rows] == [True] + [False] * 7

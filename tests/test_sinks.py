@@ -44,12 +44,15 @@ def test_series_history_and_current(spark, scratch_dir):
     def rows(t, ids):
         return spark.createDataFrame(
             [(t, i, 1, "S - T", None, None, "Ozone", 1.0, 1, None, None, "#888888") for i in ids], SERIES_STATUS)
-    for t, ids in ((t1, [1, 2]), (t2, [2])):
+    for response, t, ids in ((1, t1, [1, 2]), (2, t2, [2])):
         batch = rows(t, ids)
-        append_series_history(batch, hist)
+        append_series_history(batch.withColumn("response_id", F.lit(response)), hist)
         sinks.replace_snapshot(batch, cur)
-    append_series_history(rows(t2, [2]), hist)
+    append_series_history(rows(t2, [2]).withColumn("response_id", F.lit(2)), hist)
     assert read_history(spark, hist).count() == 3
+    # Another response fetched in the same second is kept beside the first.
+    append_series_history(rows(t2, [2]).withColumn("response_id", F.lit(3)), hist)
+    assert read_history(spark, hist).count() == 4
     assert sinks.read_snapshot(spark, cur, SERIES_STATUS).count() == 1
 
 

@@ -85,3 +85,13 @@ def test_a_long_chain_and_a_crowded_point_are_one_group(spark):
 
 def test_no_readings_mean_no_locations(spark):
     assert coverage.count_locations(spark.createDataFrame([], "location string")).first()[0] == 0
+
+
+def test_clicks_keep_written_digits_and_may_be_far_out(spark):
+    # Made-up clicks: just outside the box, on its edge as text, and beyond any cell number.
+    probes = spark.createDataFrame([
+        (1, "O3", '{"lat": 50.000150000000003, "lng": 4.00005}'),
+        (2, "O3", '{"latitude": "50.00015", "longitude": "4.00005"}'),
+        (3, "O3", '{"lat": 1e16, "lng": 4.0}')], PROBES)
+    found = ops.match_points(ops.click_points(probes), _status(spark).where("series_id = 2")).collect()
+    assert [r.probe_id for r in found] == [2]
