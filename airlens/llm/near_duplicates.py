@@ -33,32 +33,41 @@ CELL_ROWS = 4_096
 FAN_OUT = 8
 CELL = ["shingle", "size_class", "i", "j"]
 
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# A random odd number for each byte; A-Z count as a-z, and white space is 0.
+_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_CODES[65:91] = _CODES[97:123]
+_CODES[[9, 10, 11, 12, 13, 32]] = 0
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, in text order.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+    Bytes are weighted by powers of one number and summed up once; a word's
+    hash is the difference of two sums, moved back to power 0.
+    """
+    codes = _CODES[np.frombuffer(text.encode(), np.uint8)]
+    edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * np.cumprod(np.full(len(codes), _MIX)), out=sums[1:])
+    return (sums[ends] - sums[starts]) * np.cumprod(np.full(len(codes), _BACK))[starts]
 
 
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's word shingles."""
-    words = (text or "").encode().translate(_LOWER).split()
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WIDTH, len(words))
-    out = np.full(len(words) - width + 1, width, np.uint64)
+    codes = word_hashes(text or "")
+    if not len(codes):
+        return codes
+    codes ^= codes >> np.uint64(32)
+    width = min(WIDTH, len(codes))
+    out = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
         out = (out ^ codes[i:len(codes) - width + i + 1]) * _MIX
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def _bitmap(found: np.ndarray) -> bytes:
@@ -71,11 +80,11 @@ def _bitmap(found: np.ndarray) -> bytes:
 
 def _sketches(late):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last = WordHashes(), late.value
+        last = late.value
         for batch in batches:
             sizes, sets, bitmaps, prefixes = [], [], [], []
             for text in batch.column(1):
-                found = shingles(text.as_py(), hashes)
+                found = shingles(text.as_py())
                 n = len(found)
                 sizes.append(n)
                 sets.append(xxhash.xxh3_128_digest(found.tobytes()))
@@ -92,9 +101,8 @@ def _sketches(late):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = [shingles(t.as_py(), hashes).view(np.int64) for t in batch.column(1)]
+        sets = [shingles(t.as_py()).view(np.int64) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 

@@ -75,6 +75,15 @@ def test_near_duplicates(rows, documents, nothing):
     assert near_duplicates.near_duplicate_components(nothing).count() == 0
 
 
+def test_word_hashes_follow_words_only():
+    same = [near_duplicates.word_hashes(t).tolist() for t in ("the Cat sat É", "  THE\tcat\n\x0bsat   É ")]
+    assert same[0] == same[1] and len(set(same[0])) == 4
+    assert near_duplicates.word_hashes("ab ba a b aa é É").tolist() != near_duplicates.word_hashes("ba ab a b aa é É").tolist()
+    assert len(set(near_duplicates.word_hashes("ab ba a b aa é É").tolist())) == 7
+    assert len(near_duplicates.shingles("a b c d e f " * 3)) == 6
+    assert [len(near_duplicates.shingles(t)) for t in (None, "", " \t", "one", "one two")] == [0, 0, 0, 1, 1]
+
+
 def test_licences(rows, documents):
     found = {r["doc_id"]: r["licences"] for r in licenses.scan_licences(documents).collect()}
     for doc, text, *_ in rows:
