@@ -198,7 +198,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, seq, docs, lengths = (batch.column(i)[row].as_py() for i in range(4))
             segment = Segment(batch.column(4)[row].as_py())
             ends = np.cumsum(lengths)
-            sums = [zlib.crc32(segment.slice(e - n, e).astype("<u4").tobytes()) for n, e in zip(lengths, ends.tolist())]
+            ids = segment.slice(0, sum(lengths)).astype("<u4", copy=False)  # one look-up per level for all documents
+            sums = [zlib.crc32(ids[e - n:e]) for n, e in zip(lengths, ends.tolist())]
             yield pa.RecordBatch.from_arrays([
                 pa.array([part] * len(docs), pa.int32()), pa.array([seq] * len(docs), pa.int32()),
                 pa.array(docs, pa.int64()), pa.array(ends - lengths, pa.int64()), pa.array(lengths, pa.int64()),
