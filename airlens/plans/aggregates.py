@@ -9,7 +9,7 @@ from airlens.session import work_folder
 from airlens.sources.aggregates import read_aggregate_records
 from airlens.sources.tables import read_table
 from airlens.streaming.aggregates import read_aggregate_stream, read_served, start_serving
-from airlens.streaming.replay import stage_in_order
+from airlens.streaming.replay import land_in_order
 from airlens.streaming.state import cluster_parallelism
 
 
@@ -44,11 +44,10 @@ def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str |
     """
     root = work_folder(spark, "serving", folder)
     landing = f"{root}/landing"
-    stage_in_order(read_table(spark, tables_dir, "aggregate_batches"), landing, ("batch_id",), num_slices)
-    query = start_serving(read_aggregate_stream(spark, f"{landing}/slice-*"),
-                          f"{root}/store", f"{root}/outcomes", f"{root}/checkpoint",
-                          state_partition_count=cluster_parallelism(spark))
-    query.awaitTermination()
+    for _ in land_in_order(read_table(spark, tables_dir, "aggregate_batches"), landing, ("batch_id",), num_slices):
+        start_serving(read_aggregate_stream(spark, f"{landing}/slice-*"),
+                      f"{root}/store", f"{root}/outcomes", f"{root}/checkpoint",
+                      state_partition_count=cluster_parallelism(spark)).awaitTermination()
     return read_served(spark, f"{root}/store")
 
 

@@ -1,7 +1,7 @@
 """Stream jobs back-tested on stored history.
 
-Each job replays a stored table into a landing folder in its delivery order
-and runs the live job over it with ``availableNow``, then returns what the
+Each job lands a stored table slice by slice in its delivery order and runs
+the live job with ``availableNow`` after each slice, then returns what the
 job's sinks hold.  Running the same job again with the same folder resumes
 from its checkpoint.
 """
@@ -16,7 +16,7 @@ from airlens.session import work_folder
 from airlens.sources.tables import read_table
 from airlens.streaming import notifications as notification_stream
 from airlens.streaming import readings as reading_stream
-from airlens.streaming.replay import stage_in_order
+from airlens.streaming.replay import land_in_order
 from airlens.streaming.state import cluster_parallelism
 
 READING_ORDER = ("arrival_time_utc", "message_id")
@@ -28,10 +28,10 @@ def dedupe_reading_stream(spark: SparkSession, tables_dir: str, folder: str | No
     """Readings without redeliveries, remembered for three hours of arrival time."""
     root = work_folder(spark, "dedupe-stream", folder)
     landing, output = f"{root}/landing", f"{root}/emitted"
-    stage_in_order(read_table(spark, tables_dir, "readings"), landing, READING_ORDER, num_slices)
-    query = reading_stream.write_deduplicated(
-        reading_stream.read_reading_stream(spark, f"{landing}/slice-*"), output, f"{root}/checkpoint")
-    query.awaitTermination()
+    for _ in land_in_order(read_table(spark, tables_dir, "readings"), landing, READING_ORDER, num_slices):
+        reading_stream.write_deduplicated(
+            reading_stream.read_reading_stream(spark, f"{landing}/slice-*"), output, f"{root}/checkpoint",
+        ).awaitTermination()
     return reading_stream.read_published(spark, output, READING_STREAM, "parquet")
 
 
@@ -40,12 +40,11 @@ def ingest_notification_stream(spark: SparkSession, tables_dir: str, folder: str
     """Ingest the stored queue batches as a stream and return the reading table."""
     root = work_folder(spark, "ingest-stream", folder)
     landing = f"{root}/landing"
-    stage_in_order(read_table(spark, tables_dir, "notifications"), landing, BATCH_ORDER, num_slices)
     dest = destinations_under(root)
-    query = notification_stream.start_ingestion(
-        notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint",
-        state_partition_count=cluster_parallelism(spark))
-    query.awaitTermination()
+    for _ in land_in_order(read_table(spark, tables_dir, "notifications"), landing, BATCH_ORDER, num_slices):
+        notification_stream.start_ingestion(
+            notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint",
+            state_partition_count=cluster_parallelism(spark)).awaitTermination()
     return read_ingested(spark, dest)
 
 

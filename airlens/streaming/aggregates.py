@@ -60,12 +60,13 @@ def served_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
     return spark.createDataFrame([], OUTCOMES)
 
 
-def read_aggregate_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of aggregate batches with the declared schema, oldest files first."""
+def read_aggregate_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """A file stream of aggregate batches with the declared schema, oldest files first.
+
+    ``options`` go to the source, such as ``maxFilesPerTrigger`` to bound a micro-batch.
+    """
     ensure_utc(spark)
-    return (spark.readStream.schema(AGGREGATE_BATCH)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    return spark.readStream.schema(AGGREGATE_BATCH).format(fmt).options(**options).load(path)
 
 
 def start_serving(stream: DataFrame, store: str, outcomes: str, checkpoint: str, available_now: bool = True,

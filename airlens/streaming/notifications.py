@@ -17,12 +17,13 @@ from airlens.streaming.state import state_partitions
 from airlens.session import ensure_utc
 
 
-def read_notification_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of queue batches with the declared schema, oldest files first."""
+def read_notification_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """A file stream of queue batches with the declared schema, oldest files first.
+
+    ``options`` go to the source, such as ``maxFilesPerTrigger`` to bound a micro-batch.
+    """
     ensure_utc(spark)
-    return (spark.readStream.schema(NOTIFICATION_BATCH)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    return spark.readStream.schema(NOTIFICATION_BATCH).format(fmt).options(**options).load(path)
 
 
 def start_ingestion(stream: DataFrame, dest: Destinations, checkpoint: str, available_now: bool = True,

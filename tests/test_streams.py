@@ -12,7 +12,7 @@ from airlens.plans import ingestion, streams
 from airlens.schemas import READING_STREAM
 from airlens.sources.tables import read_readings, read_table
 from airlens.streaming import readings as reading_stream
-from airlens.streaming.replay import stage_in_order
+from airlens.streaming.replay import land_in_order
 from tests.rows import reading
 
 
@@ -25,11 +25,11 @@ def _heartbeat(spark, after: dt.datetime, landing: str) -> None:
 def test_sliding_stream_equals_batch_across_restart(spark, small_dir, scratch_dir):
     readings = read_readings(spark, small_dir)
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    stage_in_order(readings, landing, ("arrival_time_utc", "message_id"), 3)
     source = f"{landing}/slice-*"
-    # First run: only the first micro-batch, then stop; the second run resumes from the checkpoint.
-    reading_stream.publish_sliding_air_quality(
-        reading_stream.read_reading_stream(spark, source), out, ckpt).awaitTermination()
+    # Each slice is one run that stops at its end; the next one resumes from the checkpoint.
+    for _ in land_in_order(readings, landing, ("arrival_time_utc", "message_id"), 3):
+        reading_stream.publish_sliding_air_quality(
+            reading_stream.read_reading_stream(spark, source), out, ckpt).awaitTermination()
     last = readings.agg(F.max("arrival_time_utc")).first()[0]
     _heartbeat(spark, last, landing)
     reading_stream.publish_sliding_air_quality(
@@ -58,9 +58,9 @@ def test_dedupe_stream_matches_brute_force(spark, scratch_dir):
     rows += [reading("n", "2024-01-01 11:00:00", "2024-01-01 10:59:00", "Aa", "ug", "50.0", 2.0)] * 2
     df = spark.createDataFrame(rows, READING_STREAM)
     landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
-    stage_in_order(df, landing, ("arrival_time_utc", "message_id"), 3)
-    reading_stream.write_deduplicated(reading_stream.read_reading_stream(spark, f"{landing}/slice-*"),
-                                      out, f"{scratch_dir}/ckpt").awaitTermination()
+    for _ in land_in_order(df, landing, ("arrival_time_utc", "message_id"), 3):
+        reading_stream.write_deduplicated(reading_stream.read_reading_stream(spark, f"{landing}/slice-*"),
+                                          out, f"{scratch_dir}/ckpt").awaitTermination()
     got = sorted((r.message_id, r.arrival_time_utc)
                  for r in reading_stream.read_published(spark, out, READING_STREAM, "parquet").collect())
     want = sorted([("m", dt.datetime(2024, 1, 1, 10)), ("m", dt.datetime(2024, 1, 1, 13, 30)),
@@ -89,7 +89,7 @@ def test_serving_store_holds_newest_per_key(spark, small_dir):
 def _stage_then_split(df, scratch_dir, order_by, slices, early):
     """Stage ``df`` as ordered slices and split the slice folders into an early and a late group."""
     staged = f"{scratch_dir}/staged"
-    paths = stage_in_order(df, staged, order_by, slices)
+    paths = list(land_in_order(df, staged, order_by, slices))
     return paths[:early], paths[early:]
 
 
