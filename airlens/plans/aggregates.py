@@ -34,7 +34,7 @@ def aggregate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serve_latest_aggregates(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                            num_slices: int = 4) -> DataFrame:
+                            num_slices: int = 2) -> DataFrame:
     """Maintain the serving store from the stored stream batches, in batch order, as a stream.
 
     The stored batches are replayed into a landing folder in ``batch_id``

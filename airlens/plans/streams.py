@@ -24,7 +24,7 @@ BATCH_ORDER = ("batch_id",)
 
 
 def dedupe_reading_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                          num_slices: int = 4) -> DataFrame:
+                          num_slices: int = 2) -> DataFrame:
     """Readings without redeliveries, remembered for three hours of arrival time."""
     root = work_folder(spark, "dedupe-stream", folder)
     landing, output = f"{root}/landing", f"{root}/emitted"
@@ -36,7 +36,7 @@ def dedupe_reading_stream(spark: SparkSession, tables_dir: str, folder: str | No
 
 
 def ingest_notification_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                               num_slices: int = 4) -> DataFrame:
+                               num_slices: int = 2) -> DataFrame:
     """Ingest the stored queue batches as a stream and return the reading table."""
     root = work_folder(spark, "ingest-stream", folder)
     landing = f"{root}/landing"
