@@ -78,16 +78,20 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def _set_id(found: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(found.tobytes())
+
+
 def _sketches(late):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = late.value
         for batch in batches:
             sizes, sets, bitmaps, prefixes = [], [], [], []
-            for text in batch.column(1):
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
                 found = shingles(text.as_py())
                 n = len(found)
                 sizes.append(n)
-                sets.append(xxhash.xxh3_128_digest(found.tobytes()))
+                sets.append(_set_id(found) if n else str(doc_id).encode())  # blank texts are no copies of each other
                 bitmaps.append(_bitmap(found) if n else b"")
                 if len(last):
                     wait = last[np.searchsorted(last, found).clip(max=len(last) - 1)] == found
@@ -106,6 +110,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
+def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of the rows (rep, set_id, text) whose text has that set; rows that share an id may have others."""
+    for batch in batches:
+        reps, sets = [], []
+        for rep, set_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            found = shingles(text)
+            if _set_id(found) == set_id:
+                reps.append(rep)
+                sets.append(found.view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(reps, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["rep", "shingles"])
+
+
 def frequent_shingles(documents: DataFrame) -> np.ndarray:
     """Shingles that many sampled documents share, at most ``ORDER_SHINGLES``."""
     every = documents.count() // ORDER_SAMPLE + 1
@@ -220,19 +236,22 @@ def _signatures_allow(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series
 
 
 def _linked(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    side = sketches.select("rep", "n", "bits")
-    left, right = side.toDF("a", "n_a", "bits_a"), side.toDF("b", "n_b", "bits_b")
+    """The pairs (a, b) whose whole shingle sets are similar enough, with their documents."""
+    side = sketches.select("rep", "n", "bits", F.struct("rep", "doc_id", "set_id").alias("of"))
+    left, right = side.toDF("a", "n_a", "bits_a", "of_a"), side.toDF("b", "n_b", "bits_b", "of_b")
     near = stored(pairs.where("a < b").distinct().join(left, "a").join(right, "b")
                   .where((100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
                          & _signatures_allow("bits_a", "bits_b", "n_a", "n_b"))
-                  .select("a", "b", "n_a", "n_b"), "near-pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id long, shingles array<long>"), "near-sets")
+                  .select("a", "b", "of_a", "of_b"), "near-pairs")
+    wanted = near.select(F.explode(F.array("of_a", "of_b")).alias("of")).select("of.*").distinct()
+    sets = stored(documents.join(wanted, "doc_id").select("rep", "set_id", "text").mapInArrow(
+        _wanted_sets, "rep long, shingles array<long>"), "near-sets")
+    if sets.groupBy("rep").count().where("count > 1").head(1):  # only repeated rows need the wide shuffle
+        sets = stored(sets.dropDuplicates(["rep"]), "near-sets")
     both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("set_a") + F.size("set_b"))).select("a", "b")
+    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("set_a") + F.size("set_b"))).select(
+        "a", "b", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b"))
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -245,8 +264,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     Repeated rows are returned again; rows that share an id count as one
     document.  Other columns are ignored.
 
-    Equal sets are joined first and represented by one document, so copies
-    never meet as pairs.  In each group, members are then compared with its
+    Equal sets are joined first and represented by one row, so copies never
+    meet as pairs and no group holds a member twice.  In each group, members are then compared with its
     least member.  Only groups that still hold several components go through a
     signature tree, in cells of similar size.
     """
@@ -254,11 +273,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     late = spark.sparkContext.broadcast(frequent_shingles(documents))
     all_rows = stored(documents.mapInArrow(
-        _sketches(late), "doc_id long, n long, set_id binary, bits binary, prefix array<long>"), "sketches")
-    classes = all_rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
-    classes = stored(classes, "equal-sets")
-    others = all_rows.join(classes.where("copies > 1"), "set_id").where("doc_id != rep").select("doc_id")
-    sketches = all_rows.where("n > 0").join(others, "doc_id", "left_anti").withColumnRenamed("doc_id", "rep")
+        _sketches(late), "doc_id long, n long, set_id binary, bits binary, prefix array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    classes = stored(all_rows.groupBy("set_id").agg(
+        F.min("doc_id").alias("least_id"), F.min_by("row", "doc_id").alias("rep"), F.count("*").alias("copies")), "equal-sets")
+    others = all_rows.join(classes.where("copies > 1"), "set_id").where("row != rep").select("row")
+    sketches = all_rows.where("n > 0").join(others, "row", "left_anti").withColumnRenamed("row", "rep")
 
     prefixes = sketches.select("rep", F.explode("prefix").alias("shingle"))
     groups = prefixes.groupBy("shingle").agg(
@@ -294,10 +314,15 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     cells = cells.select(*CELL, "rep", "component").join(signatures, "rep").select(
         *CELL, "rep", "n", "component", "bits", "least")
     pairs = cells.repartition(*CELL).sortWithinPartitions(*CELL, "least").mapInArrow(_candidates, "a long, b long")
-    links = links.union(_linked(pairs, sketches, documents))
-    found = connected_components(links)
-
-    return (all_rows.select("doc_id", "n", "set_id").join(classes.select("set_id", "rep"), "set_id", "left")
-            .join(found, F.col("rep") == F.col("node"), "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "rep", "doc_id").alias("component_id")))
+    links = links.union(_linked(pairs, sketches, documents)).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    # Rows that share an id but not their text tie their sets together.
+    text_key = F.xxhash64("set_id")
+    shared_ids = (all_rows.groupBy("doc_id").agg(F.min(text_key).alias("x"), F.max(text_key).alias("y"))
+                  .where("x < y").select("doc_id"))
+    ties = (all_rows.select("doc_id", "set_id").join(shared_ids, "doc_id", "left_semi")
+            .join(classes, "set_id").select(F.col("doc_id").alias("a"), F.col("least_id").alias("b")))
+    found = connected_components(links.union(ties))
+
+    return (all_rows.select("doc_id", "n", "set_id").join(classes.select("set_id", "least_id"), "set_id")
+            .join(found, F.col("least_id") == F.col("node"), "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "least_id").alias("component_id")))

@@ -75,6 +75,22 @@ def test_near_duplicates(rows, documents, nothing):
     assert near_duplicates.near_duplicate_components(nothing).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    # Made-up words, chosen so that the first and last shingle of the middle text hash lowest.
+    for k in range(10_000):
+        words = [f"w{k}x{i}" for i in range(9)]
+        hashes = [int(near_duplicates.shingles(" ".join(words[i:i + 5]))[0]) for i in range(4)]
+        if max(hashes[0], hashes[3]) < min(hashes[1:3]):
+            break
+    texts = [(1, words[:8]), (2, words[:7]), (3, words[1:8]), (9, words)]
+    rows = [(i, " ".join(t)) for i, t in texts] * 2
+    # One id with two texts and a blank one joins what is like either of them.
+    rows += [(20, "one text"), (21, "one text"), (21, "another text"), (22, "another text"), (22, ""), (23, "")]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted(
+        [(i, 1) for i, _ in texts] * 2 + [(20, 20), (21, 20), (21, 20), (22, 20), (22, 20), (23, 23)])
+
+
 def test_word_hashes_follow_words_only():
     same = [near_duplicates.word_hashes(t).tolist() for t in ("the Cat sat É", "  THE\tcat\n\x0bsat   É ")]
     assert same[0] == same[1] and len(set(same[0])) == 4
