@@ -23,8 +23,10 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr thead tbody tfoot caption figcaption blockquote pre "
                   "address hr summary".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not markup.
-RAW = re.compile(r"script|style|textarea|title|noscript|template|iframe|svg", re.A)
+# Elements whose content is not markup; without an end tag they run to the page's end.
+RAW = set("script style textarea title iframe".split())
+# Elements whose content is not shown as text.
+UNSHOWN = set("svg template noscript".split())
 # Elements and class, id or role words that mark what surrounds an article.
 AROUND = set("nav footer aside form dialog menu select button head".split())
 AROUND_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -48,6 +50,17 @@ class Node:
     digest: int = 0
 
 
+def _end_of_unshown(page: str, tag: str, start: int) -> int:
+    """Where the element opened before ``start`` ends; ``start`` itself if it is never closed."""
+    depth = 1
+    for found in re.compile(rf"<(/?){tag}\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I).finditer(page, start):
+        if not found[0].endswith("/>"):
+            depth += -1 if found[1] else 1
+        if not depth:
+            return found.end()
+    return start
+
+
 def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's containers as a tree, and its blocks of text in page order with their containers."""
     page = page or ""
@@ -74,7 +87,11 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
             continue
         names = " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m))).lower() if rest else ""
         marked = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
-        if RAW.fullmatch(tag) and not close:
+        if tag in UNSHOWN:
+            if not close and not rest.endswith("/"):
+                place = _end_of_unshown(page, tag, place)
+            continue
+        if tag in RAW and not close:
             if ended := re.compile(rf"</{tag}\s*>", re.I).search(page, place):
                 place = ended.end()
             else:

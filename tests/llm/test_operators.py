@@ -118,6 +118,12 @@ def test_page_text_without_article_uses_the_host_template(spark):
         "http://h/1": "One & only line\nTwo", "http://h/2": "Three", "http://h/3": "T\nBody", None: "", "": ""}
 
 
+def test_page_goes_on_after_an_svg():
+    for icon in ("<svg class='i'/>", "<svg>", "<svg><svg/><svg><text>x</text></svg></svg>"):
+        assert [t for _, t in page_text.parse(f"<p>One {icon}two</p><p>Three")[1]] == ["One two", "Three"]
+    assert [t for _, t in page_text.parse("<p>One<script/>two</p>")[1]] == ["One"]
+
+
 def test_token_segment_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 20, 5000).astype(np.uint32)
     ids[::3] &= 255
