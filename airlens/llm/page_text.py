@@ -12,7 +12,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from airlens.llm.text import stored
 
@@ -43,11 +43,14 @@ class Node:
     """A container of the page; siblings with one label are instances of one repeated node."""
     label: str
     tag: str
-    around: bool
+    around: bool  # an element for what surrounds an article
+    named: bool  # called by one of the words, as in class="sidebar"
+    described: bool  # has one in a longer name, as in class="with-sidebar"
     article: bool
     parent: "Node | None" = None
     children: dict[str, "Node"] = field(default_factory=dict)
     digest: int = 0
+    size: int = 0
 
 
 def _end_of_unshown(page: str, tag: str, start: int) -> int:
@@ -64,7 +67,7 @@ def _end_of_unshown(page: str, tag: str, start: int) -> int:
 def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's containers as a tree, and its blocks of text in page order with their containers."""
     page = page or ""
-    at = root = Node("", "", False, False)
+    at = root = Node("", "", False, False, False, False)
     opened: list[tuple[str, Node]] = []
     blocks: list[tuple[Node, str]] = []
     pieces: list[str] = []
@@ -75,6 +78,7 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         if text:
             blocks.append((at, text))
             at.digest = xxhash.xxh3_64_intdigest(text.encode(), at.digest)
+            at.size += len(text)
 
     place = 0
     while found := _TAG.search(page, place):
@@ -86,7 +90,8 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         if not tag or tag == "br":
             continue
         names = " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m))).lower() if rest else ""
-        marked = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        named, described = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names)), False
+        marked = named or described
         if tag in UNSHOWN:
             if not close and not rest.endswith("/"):
                 place = _end_of_unshown(page, tag, place)
@@ -112,8 +117,9 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         opened.append((tag, at))
         label = re.sub(r"\d+", "#", f"{tag} {names}".strip())
         if label not in at.children:
-            around = at.around or marked or tag in AROUND or (tag == "header" and not at.article)
-            at.children[label] = Node(label, tag, around, at.article or tag in ARTICLE, at)
+            around = at.around or tag in AROUND or (tag == "header" and not at.article)
+            at.children[label] = Node(label, tag, around, at.named or named, at.described or described,
+                                      at.article or tag in ARTICLE, at)
         at = at.children[label]
     tail = page[place:]
     pieces.append(re.sub(r"<[/!a-zA-Z][^>]*\Z", "", tail))  # a tag that the page's end cuts off
@@ -122,7 +128,9 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
 
 
 def _skeleton(node: Node) -> list:
-    return [node.label, node.digest, [_skeleton(c) for c in node.children.values()]]
+    """[label, digest of the text, children, size of the text, named]; what surrounds an article has no text here."""
+    digest, size = (0, 0) if node.around else (node.digest, node.size)
+    return [node.label, digest, [_skeleton(c) for c in node.children.values()], size, node.named]
 
 
 def match(page: list, seed: list) -> list[tuple[list, list]]:
@@ -148,35 +156,59 @@ def _skeletons(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"skeleton": [json.dumps(t) for t in trees], "nodes": np.array([len(_nodes(t)) for t in trees], "i4")})
 
 
-@F.pandas_udf(ArrayType(StructType([StructField("node", IntegerType()), StructField("digest", StringType())])))
+@F.pandas_udf(ArrayType(StructType([
+    StructField("node", IntegerType()), StructField("digest", StringType()), StructField("size", IntegerType()),
+    StructField("named", BooleanType())])))
 def _aligned(skeletons: pd.Series, seeds: pd.Series) -> pd.Series:
     out = []
     for page, seed in zip(skeletons, seeds):
         seed = json.loads(seed)
         number = {id(n): k for k, n in enumerate(_nodes(seed))}
-        out.append([{"node": number[id(s)], "digest": str(p[1])} for p, s in match(json.loads(page), seed) if p[1]])
+        out.append([{"node": number[id(s)], "digest": str(p[1]), "size": p[3], "named": p[4]}
+                    for p, s in match(json.loads(page), seed) if p[1]])
     return pd.Series(out)
 
 
-def article_text(page: str | None, seed: str | None, constant: list[int]) -> str:
+def article_text(page: str | None, seed: str | None, constant: list[int], varying: list[int]) -> str:
     """The blocks of a page that belong to its article, one per line.
 
-    Blocks in containers marked as navigation, footer, advert and the like
-    go.  Where the page marks its article, all other blocks in it stay.
-    Where it doesn't, the host's template decides: containers with the same
-    text on all pages go and varying ones stay.
+    Navigation, footers and the like go, and so do containers that the host's
+    template holds constant.  The rest is weighed by its length:
+
+    - A container described by a word like "sidebar" stays if its text varies
+      over the host's pages, or if it holds most of the page.
+    - Where a page marks its article, that is the text.
+    - Without such articles, a varying container named "sidebar" or the like
+      stays only if it holds most of the page.
     """
     root, blocks = parse(page)
-    blocks = [(n, t) for n, t in blocks if not n.around]
-    if any(n.article for n, _ in blocks):
-        return "\n".join(t for n, t in blocks if n.article)
-    fixed: set[int] = set()
-    if len(constant) and blocks:
+    fixed, varied = set(), set()
+    if blocks and seed and (constant or varying):
         seed_tree, tree = json.loads(seed), _skeleton(root)
         number = {id(n): k for k, n in enumerate(_nodes(seed_tree))}
-        place = {id(n): c for n, c in zip(_nodes(tree), _containers(root))}
-        fixed = {id(place[id(p)]) for p, s in match(tree, seed_tree) if number[id(s)] in set(constant)}
-    return "\n".join(t for n, t in blocks if id(n) not in fixed)
+        place = {id(n): id(c) for n, c in zip(_nodes(tree), _containers(root))}
+        constant, varying = set(constant), set(varying)
+        for p, s in match(tree, seed_tree):
+            if number[id(s)] in constant:
+                fixed.add(place[id(p)])
+            elif number[id(s)] in varying:
+                varied.add(place[id(p)])
+    nodes = {id(n): n for n, _ in blocks if not n.around and id(n) not in fixed}
+
+    def size(chosen: set[int]) -> int:
+        return sum(nodes[k].size for k in chosen)
+
+    named = {k for k, n in nodes.items() if n.named}
+    unsure = {k for k, n in nodes.items() if n.described and k not in varied} - named
+    kept = nodes.keys() - named - unsure
+    if size(unsure) > size(kept):
+        kept |= unsure
+    article = {k for k in kept if nodes[k].article}
+    if article:
+        kept = article
+    elif size(named & varied) > size(kept):
+        kept |= named & varied
+    return "\n".join(t for n, t in blocks if id(n) in kept)
 
 
 def _containers(node: Node) -> list[Node]:
@@ -184,9 +216,9 @@ def _containers(node: Node) -> list[Node]:
 
 
 @F.pandas_udf(StringType())
-def _article_texts(pages: pd.Series, seeds: pd.Series, constants: pd.Series) -> pd.Series:
-    return pd.Series([article_text(p, s, [] if c is None else list(c)) for p, s, c in zip(pages, seeds, constants)],
-                     dtype=object)
+def _article_texts(pages: pd.Series, seeds: pd.Series, constants: pd.Series, varying: pd.Series) -> pd.Series:
+    return pd.Series([article_text(p, s, *([] if x is None else list(x) for x in known))
+                      for p, s, *known in zip(pages, seeds, constants, varying)], dtype=object)
 
 
 def host_of(url: Column) -> Column:
@@ -194,21 +226,33 @@ def host_of(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, seed, constant): the page tree others are matched with, and its nodes whose text never varies.
+    """(host, seed, constant, varying): the page tree others are matched with, and its nodes by whether their text varies.
 
     The seed is the host's page with most containers.  Every page of the host
-    is aligned with it; a node is constant when at least two different pages
-    hold it with one and the same text.
+    is aligned with it.  A node is constant when all pages that hold it have
+    one text there, beside different texts that together are at least as long.
+    So copies of one article stay an article, whatever menus and adverts
+    surround them.
     """
     trees = stored(pages.select(host_of(F.col("url")).alias("host"), _skeletons("html").alias("t"))
                    .select("host", "t.*").groupBy("host", "skeleton", "nodes").count(), "page-trees")
     seeds = stored(trees.groupBy("host").agg(
         F.max_by("skeleton", F.struct("nodes", "skeleton")).alias("seed")), "host-seeds")
-    nodes = trees.join(seeds, "host").select("host", F.explode(_aligned("skeleton", "seed")).alias("at"))
-    fixed = (nodes.groupBy("host", "at.node").agg(F.count("*").alias("n"), F.min("at.digest").alias("low"),
-                                                   F.max("at.digest").alias("high"))
-             .where("n > 1 and low = high").groupBy("host").agg(F.collect_list("node").alias("constant")))
-    return seeds.join(fixed, "host", "left")
+    aligned = stored(trees.join(seeds, "host").select("host", _aligned("skeleton", "seed").alias("at")), "aligned-pages")
+    same = F.col("low") == F.col("high")
+    nodes = stored(aligned.select("host", F.explode("at").alias("at")).groupBy("host", "at.node").agg(
+        F.count("*").alias("n"), F.min("at.digest").alias("low"), F.max("at.digest").alias("high")).where("n > 1")
+        .groupBy("host").agg(F.collect_list(F.when(same, F.col("node"))).alias("same"),
+                             F.collect_list(F.when(~same, F.col("node"))).alias("varying")), "host-nodes")
+    beside = F.filter("at", lambda x: F.array_contains("varying", x["node"]) & ~x["named"])
+    fixed = (aligned.join(nodes, "host").select(
+        "host", F.xxhash64(F.transform(beside, lambda x: x["digest"])).alias("beside"),
+        F.aggregate(beside, F.lit(0).cast("long"), lambda total, x: total + x["size"]).alias("beside_size"),
+        F.explode(F.filter("at", lambda x: F.array_contains("same", x["node"]))).alias("at"))
+        .where("beside_size > 0").select("host", "at.node", "at.size", "beside", "beside_size").distinct()
+        .groupBy("host", "node").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.sum("beside_size").alias("others"))
+        .where("n > 1 and others >= size").groupBy("host").agg(F.collect_list("node").alias("constant")))
+    return seeds.join(fixed, "host", "left").join(nodes.select("host", "varying"), "host", "left")
 
 
 def extract_text(pages: DataFrame, result: str = "text") -> DataFrame:
@@ -220,7 +264,8 @@ def extract_text(pages: DataFrame, result: str = "text") -> DataFrame:
     once in a template.  Other columns pass unchanged; an existing column of
     that name is replaced.
     """
-    templates = stored(host_templates(pages), "host-templates").select(F.col("host").alias("_host"), "seed", "constant")
+    templates = stored(host_templates(pages), "host-templates").select(F.col("host").alias("_host"), "seed", "constant", "varying")
     joined = pages.drop(result).withColumn("_host", host_of(F.col("url"))).join(
-        templates.withColumnsRenamed({"seed": "_seed", "constant": "_constant"}), "_host", "left")
-    return joined.withColumn(result, _article_texts("html", "_seed", "_constant")).drop("_host", "_seed", "_constant")
+        templates.withColumnsRenamed({"seed": "_seed", "constant": "_constant", "varying": "_varying"}), "_host", "left")
+    return joined.withColumn(result, _article_texts("html", "_seed", "_constant", "_varying")).drop(
+        "_host", "_seed", "_constant", "_varying")

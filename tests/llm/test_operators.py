@@ -118,12 +118,25 @@ def test_page_text_without_article_uses_the_host_template(spark):
         "http://h/1": "One & only line\nTwo", "http://h/2": "Three", "http://h/3": "T\nBody", None: "", "": ""}
 
 
+def _texts(spark, *pages):
+    """The texts of made-up pages of one host."""
+    rows = [(f"http://h/{k}", p) for k, p in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["url"])]
+
+
 def test_page_goes_on_after_an_svg():
     for icon in ("<svg class='i'/>", "<svg>", "<svg><svg/><svg><text>x</text></svg></svg>"):
         assert [t for _, t in page_text.parse(f"<p>One {icon}two</p><p>Three")[1]] == ["One two", "Three"]
     assert [t for _, t in page_text.parse("<p>One<script/>two</p>")[1]] == ["One"]
 
 
+def test_copied_article_is_no_template(spark):
+    body = "The river rose over night and the old road was closed"
+    found = _texts(spark, *(f"<div id=top>{menu}</div><div id=story>{body}</div>" for menu in ("Home", "Start")))
+    assert found == [f"Home\n{body}", f"Start\n{body}"]
+
+
 def test_token_segment_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 20, 5000).astype(np.uint32)
     ids[::3] &= 255
