@@ -177,7 +177,8 @@ def article_text(page: str | None, seed: str | None, constant: list[int], varyin
 
     - A container described by a word like "sidebar" stays if its text varies
       over the host's pages, or if it holds most of the page.
-    - Where a page marks its article, that is the text.
+    - Where marked articles hold at least half of what stays, they are the
+      text.  Where they hold less, they are teasers beside it, and all stays.
     - Without such articles, a varying container named "sidebar" or the like
       stays only if it holds most of the page.
     """
@@ -204,7 +205,7 @@ def article_text(page: str | None, seed: str | None, constant: list[int], varyin
     if size(unsure) > size(kept):
         kept |= unsure
     article = {k for k in kept if nodes[k].article}
-    if article:
+    if article and 2 * size(article) >= size(kept):
         kept = article
     elif size(named & varied) > size(kept):
         kept |= named & varied

@@ -125,6 +125,13 @@ def _texts(spark, *pages):
     return [r["text"] for r in sorted(found, key=lambda r: r["url"])]
 
 
+def test_page_template_decides_beside_article_marks(spark):
+    body = ["The river rose over night and the old road was closed", "A new bridge opened after three years of work"]
+    assert _texts(spark, *(f"<div id=story>{b}</div><article>Read {k}</article>" for k, b in enumerate(body))) == [
+        f"{b}\nRead {k}" for k, b in enumerate(body)]
+    assert _texts(spark, *(f"<article><div class=x>Write to us</div><p>{b}</p></article>" for b in body)) == body
+
+
 def test_page_goes_on_after_an_svg():
     for icon in ("<svg class='i'/>", "<svg>", "<svg><svg/><svg><text>x</text></svg></svg>"):
         assert [t for _, t in page_text.parse(f"<p>One {icon}two</p><p>Three")[1]] == ["One two", "Three"]
