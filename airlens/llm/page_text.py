@@ -33,6 +33,8 @@ AROUND_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "footer menu modal nav navigation navbar newsletter notice notices popup promo related replies share "
                    "sidebar social sponsored subscribe widget".split())
 ARTICLE = {"article", "main"}
+# Elements that such words only describe.
+NEVER_AROUND = ARTICLE | set("html body h1 h2 h3 h4 h5 h6".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -90,7 +92,8 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         if not tag or tag == "br":
             continue
         names = " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m))).lower() if rest else ""
-        named, described = not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names)), False
+        named = tag not in NEVER_AROUND and not AROUND_WORDS.isdisjoint(names.split())
+        described = tag not in NEVER_AROUND and not named and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
         marked = named or described
         if tag in UNSHOWN:
             if not close and not rest.endswith("/"):

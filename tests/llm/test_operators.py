@@ -132,6 +132,15 @@ def test_page_template_decides_beside_article_marks(spark):
     assert _texts(spark, *(f"<article><div class=x>Write to us</div><p>{b}</p></article>" for b in body)) == body
 
 
+def test_page_words_only_describe_the_article(spark):
+    body = ["The river rose over night", "A new bridge opened"]
+    for page in ("<body class='right-sidebar'><div>{}</div></body>", "<div class='content with-sidebar'>{}</div>",
+                 "<article class='post category-social'>{}</article>", "<article><h2 id=related-work>{}</h2></article>"):
+        assert _texts(spark, *map(page.format, body)) == body
+        assert _texts(spark, page.format(body[0])) == body[:1]
+    assert _texts(spark, *(f"<div class=ad>Buy {b} now</div><article>{b}</article>" for b in body)) == body
+
+
 def test_page_goes_on_after_an_svg():
     for icon in ("<svg class='i'/>", "<svg>", "<svg><svg/><svg><text>x</text></svg></svg>"):
         assert [t for _, t in page_text.parse(f"<p>One {icon}two</p><p>Three")[1]] == ["One two", "Three"]
