@@ -12,17 +12,19 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 
 # Label, statement and the phrase that must stand in it word for word.
 TEMPLATES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    ("apache", "licensed under the apache license version", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "source and binary forms"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license"),
+    ("gpl", "licensed under the gnu general public license version", "gnu general public license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl", "subject to the terms of the mozilla public license v", "mozilla public license"),
 ]
+# Versions that are named in the label if they follow the phrase.
+VERSIONS = {"apache": ["1.0", "1.1", "2.0"], "gpl": ["1.0", "2.0", "3.0"], "mpl": ["1.0", "1.1", "2.0"]}
 # Highest-IDF words of a template that the index holds.
 RARE_WORDS = 4
 # Least share of a template's words at their places.
@@ -69,6 +71,16 @@ def _base_places(words: Column) -> Column:
     return F.filter(F.transform(words, label_at), lambda x: x["label"].isNotNull())
 
 
+def _with_version(label: Column, words: Column, at: Column) -> Column:
+    """The label with the version that the words from ``at`` on give, if it is a known one."""
+    known = F.array(*[F.lit(f"{name}-{v}") for name, versions in VERSIONS.items() for v in versions])
+    after = F.concat_ws(" ", *[F.get(words, at + k) for k in range(4)])
+    number = r"^(?:version |v )?v?(\d+)(?: (\d)\b)?(?![^ ])"
+    minor = F.regexp_extract(after, number, 2)
+    full = F.concat(label, F.lit("-"), F.regexp_extract(after, number, 1), F.lit("."), F.when(minor == "", "0").otherwise(minor))
+    return F.when(F.array_contains(known, full), full).otherwise(label)
+
+
 def _template_matches(words: Column, index: dict[str, list[tuple[int, int]]]) -> Column:
     """(label, start, coverage) of the templates that rare words agree on and whose key phrase stands in place."""
     rare = F.array(*map(F.lit, index))
@@ -86,7 +98,8 @@ def _template_matches(words: Column, index: dict[str, list[tuple[int, int]]]) ->
             def in_place(part, offset):
                 same = F.transform(part, lambda w, k: F.coalesce(F.get(words, x["start"] + offset + k) == w, F.lit(False)))
                 return F.size(F.filter(same, lambda s: s)) / F.size(part)
-            return F.struct(template["label"].alias("label"), x["start"].alias("start"),
+            end = x["start"] + template["at"] + F.size(template["phrase"])
+            return F.struct(_with_version(template["label"], words, end).alias("label"), x["start"].alias("start"),
                             in_place(template["words"], F.lit(0)).alias("coverage"),
                             in_place(template["phrase"], template["at"]).alias("phrase"))
         return F.get(F.transform(F.array(F.get(_literal_templates(), x["t"])), compare), F.lit(0))
@@ -102,7 +115,8 @@ def scan_licences(documents: DataFrame, text: str = "text", result: str = "licen
     base phrases; ``matches``, the templates found with start and coverage.
     Words are compared with A-Z lower-cased.  Null and empty texts hold
     nothing; other columns pass unchanged; an existing column of that name is
-    replaced.  The index holds each template's rarest words over all
+    replaced.  Labels of versioned licences name the version only where the
+    text does, right after the licence's name.  The index holds each template's rarest words over all
     documents; two of them must agree on where the statement starts.
     """
     index = _postings(licence_word_counts(documents, text))

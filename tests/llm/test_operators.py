@@ -118,6 +118,14 @@ def test_page_text_without_article_uses_the_host_template(spark):
         "http://h/1": "One & only line\nTwo", "http://h/2": "Three", "http://h/3": "T\nBody", None: "", "": ""}
 
 
+def test_licence_versions(spark):
+    gpl, apache = "Licensed under the GNU General Public License", "Licensed under the Apache License"
+    texts = {f"{gpl}, version 2": "gpl-2.0", f"{gpl} v3.0 or later": "gpl-3.0", f"{gpl}.": "gpl", f"{gpl}, version 31": "gpl",
+             f"{apache} 1.1": "apache-1.1", f"{apache}, Version 2.0 (the": "apache-2.0", f"{apache}": "apache"}
+    found = licenses.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: [m["label"] for m in r["licences"]["matches"]] for r in found} == {t: [x] for t, x in texts.items()}
+
+
 def _texts(spark, *pages):
     """The texts of made-up pages of one host."""
     rows = [(f"http://h/{k}", p) for k, p in enumerate(pages)]
