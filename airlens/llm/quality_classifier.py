@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 # Bounds of what training takes from the labelled rows.
 MAX_EXAMPLES = 8_000
-MAX_EXAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112_000
-# Characters of one example that go into a dictionary, so that many examples fit.
-EXCERPT_CHARS = 2_000
+# Pieces of one example that go into a dictionary, spread over its text, and their characters.
+PIECES = 4
+PIECE_CHARS = 500
 BLOCK_BYTES = 4_096
 LEVEL = 3
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    return b"\n".join(t[:EXCERPT_CHARS].encode() for t in texts)[:DICTIONARY_BYTES] or b"\n" * 8
+    return b"\n".join(t.encode() for t in texts)[:DICTIONARY_BYTES] or b"\n" * 8
 
 
 class CompressionModel:
@@ -51,9 +51,8 @@ class CompressionModel:
                      for c in self._open)
         return (bad - good) / (bad + good), bad / len(data), good / len(data)
 
-    def calibrate(self, texts: list[str], labels: np.ndarray) -> None:
-        """Fit a logistic curve by Newton's method with a small ridge."""
-        x = np.array([self.ratios(t) for t in texts])
+    def calibrate(self, x: np.ndarray, labels: np.ndarray) -> None:
+        """Fit a logistic curve to rows of ratios by Newton's method with a small ridge."""
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-9
         a = np.c_[(x - self.mean) / self.spread, np.ones(len(x))]
         w = np.zeros(4)
@@ -75,23 +74,43 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def excerpt(text: Column) -> Column:
+    """The text, or pieces of a long one from its start to its end."""
+    room = F.length(text) - PIECE_CHARS
+    pieces = [F.substr(text, F.floor(room * k / (PIECES - 1)).cast("int") + 1, F.lit(PIECE_CHARS)) for k in range(PIECES)]
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, text).otherwise(F.concat_ws("\n", *pieces))
+
+
 def train(documents: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fit on at most ``MAX_EXAMPLES`` labelled rows, drawn by a hash of their id.
 
-    Half of them fill the dictionaries, the other half set the calibration.
+    Half of them are for the dictionaries, which take excerpts until they are
+    full: about 56 long examples each, or more short ones.  The other half set
+    the calibration with their whole texts, compressed where they are stored.
     Rows with a null label or an empty text and held-out rows are not used.
     Without examples every text scores one half.
     """
+    spark = documents.sparkSession
     known = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
              .select("doc_id", "quality").dropDuplicates(["doc_id"])
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    rows = (documents.join(F.broadcast(known), "doc_id").where(F.length("text") > 0)
-            .select("doc_id", F.substring("text", 1, MAX_EXAMPLE_CHARS).alias("text"), "quality").collect())
+    chosen = [tuple(r) for r in known.collect()]
+
+    def examples(part: list[tuple]) -> DataFrame:
+        return documents.where(F.length("text") > 0).join(F.broadcast(spark.createDataFrame(part, known.schema)), "doc_id")
+
+    rows = examples(chosen[::2]).select("doc_id", excerpt(F.col("text")).alias("text"), "quality").collect()
     rows = sorted(rows, key=lambda r: (hash((r["doc_id"], 1)), r["text"]))
-    half = rows[::2]
-    model = CompressionModel(tuple(_dictionary([r["text"] for r in half if r["quality"] == q]) for q in (0, 1)))
-    if rest := rows[1::2]:
-        model.calibrate([r["text"] for r in rest], np.array([float(r["quality"] == 1) for r in rest]))
+    model = CompressionModel(tuple(_dictionary([r["text"] for r in rows if r["quality"] == q]) for q in (0, 1)))
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def ratios(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list(shared.value.ratios(t)))
+
+    if rest := examples(chosen[1::2]).select("doc_id", ratios("text").alias("x"), "quality").collect():
+        rest.sort(key=lambda r: (r["doc_id"], r["x"]))
+        model.calibrate(np.array([r["x"] for r in rest]), np.array([float(r["quality"] == 1) for r in rest]))
     return model
 
 

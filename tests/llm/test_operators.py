@@ -189,6 +189,18 @@ def test_quality_classifier_on_held_out_rows(spark, mid_dir):
     assert sum((r["score"] >= 0.5) == (r["quality"] == 1) for r in held) > 0.95 * len(held)
 
 
+def test_quality_classifier_learns_from_whole_texts(spark):
+    # Made-up texts that are all alike for 30,000 characters and differ only later.
+    rng = random.Random(3)
+    same = "the old road by the river " * 1_200
+    ends = [" ".join(rng.choices(["buy", "cheap", "pills", "now"] if k % 2 else ["stone", "wind", "sea", "night"], k=6_000))
+            for k in range(60)]
+    documents = spark.createDataFrame([(k, same + t) for k, t in enumerate(ends)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(60)], "doc_id long, quality int")
+    scored = quality_classifier.score_quality(documents, quality_classifier.train(documents, labels)).collect()
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in scored)
+
+
 def test_mixture_meets_targets(spark, documents, nothing):
     weights = mixing.cycling_weights(documents)
     mixed = mixing.mix_sources(documents, weights, mixing.word_count(documents["text"])).collect()
