@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import (decontamination, host_quality, licenses, mixing, near_duplicates, page_text,
-                         quality_classifier, sharding, token_files)
+from airlens.llm import (collocations, decontamination, host_quality, licenses, mixing, near_duplicates, page_text,
+                         quality_classifier, resampling, sharding, token_files)
 from airlens.session import work_folder
 
 N_SHARDS = 8
@@ -95,3 +95,15 @@ def mixture_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(documents, mixing.cycling_weights(documents), mixing.word_count(F.col("text")))
     return mixed.select("doc_id", F.col("mix_size").alias("size"), "source_size", "target",
                         (F.col("copies") * F.col("mix_size")).alias("taken"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the tenth of all documents drawn by that."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    weighted = resampling.importance_weights(documents, table(spark, tables_dir, "benchmark"))
+    return resampling.draw_by_importance(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return collocations.mine_collocations(table(spark, tables_dir, "documents").select("lang", "text"))
