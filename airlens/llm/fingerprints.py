@@ -12,7 +12,7 @@ phrases; sketches of two texts agree in as many places as the texts share names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -132,10 +132,10 @@ def likeness_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b) & (a > 0)).sum(axis=-1) / used.clip(min=1)
 
 
-def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in runs of about ``BATCH_BYTES``; a longer text stands alone."""
+def _groups(texts: Iterable[str]) -> Iterator[list[bytes]]:
+    """The texts as UTF-8 in runs of about ``BATCH_BYTES``; a longer text stands alone."""
     group, size = [], 0
-    for text in texts:
+    for text in map(str.encode, texts):
         if group and size + len(text) > BATCH_BYTES:
             yield group
             group, size = [], 0
@@ -152,14 +152,11 @@ def fingerprint(text: pd.Series) -> pd.Series:
     Equal texts have equal fingerprints.  Null and empty texts have one of
     zeros only.
     """
-    texts = [t.encode() if t else b"" for t in text]
-    out = np.full(len(texts), "0" * (16 + 2 * PLACES), object)
-    (filled,) = np.nonzero(np.fromiter(map(len, texts), np.int64, len(texts)))
-    digits = []
-    for group in _groups([texts[i] for i in filled]):
-        digits += [f"{name:016x}{places.tobytes().hex()}" for name, places in zip(*sketch(group))]
-    out[filled] = digits
-    return pd.Series(out)
+    out = pd.Series("0" * (16 + 2 * PLACES), text.index, dtype=object)
+    filled = text.fillna("") != ""
+    out[filled] = [f"{name:016x}{places.tobytes().hex()}"
+                   for group in _groups(text[filled]) for name, places in zip(*sketch(group))]
+    return out
 
 
 @F.pandas_udf(DoubleType())
