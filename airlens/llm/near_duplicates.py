@@ -3,12 +3,14 @@
 Two sets with a Jaccard similarity of at least 0.75 share one of the first
 quarter of their shingles in any common order (the prefix).  Documents that
 share a prefix shingle form a group; inside it a signature tree finds the
-pairs whose bitmaps and sizes allow a link, and whole sets decide.
+members whose bitmaps and sizes allow a link.  Documents tied like this form
+clusters, in which another tree leads to the pairs that whole sets decide.
+Only as many ties and links are written as there are members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from airlens.functions.graph import connected_components
+from airlens.functions.joins import broadcast_if_small
 from airlens.llm.text import stored
 
 WIDTH = 5
@@ -30,6 +33,7 @@ ORDER_SAMPLE = 5_000
 ORDER_SHINGLES = 100_000
 # Members of a group compared in one task.
 CELL_ROWS = 4_096
+CELL_SHINGLES = 8_000_000
 FAN_OUT = 8
 CELL = ["shingle", "size_class", "i", "j"]
 
@@ -70,9 +74,13 @@ def shingles(text: str | None) -> np.ndarray:
     return out[np.append(True, out[1:] != out[:-1])]
 
 
-def _bitmap(found: np.ndarray) -> bytes:
-    """One bit per shingle in a power of two of at least twice as many bits."""
-    width = max(64, 1 << (2 * len(found) - 1).bit_length())
+def _width(n: int) -> int:
+    """Bits for ``n`` shingles: a power of two of at least twice as many."""
+    return max(64, 1 << (2 * n - 1).bit_length())
+
+
+def _bitmap(found: np.ndarray, width: int) -> bytes:
+    """One bit per shingle."""
     bits = np.zeros(width, bool)
     bits[found & np.uint64(width - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -92,7 +100,7 @@ def _sketches(late):
                 n = len(found)
                 sizes.append(n)
                 sets.append(_set_id(found) if n else str(doc_id).encode())  # blank texts are no copies of each other
-                bitmaps.append(_bitmap(found) if n else b"")
+                bitmaps.append(_bitmap(found, _width(n)) if n else b"")
                 if len(last):
                     wait = last[np.searchsorted(last, found).clip(max=len(last) - 1)] == found
                     found = np.concatenate((found[~wait], found[wait]))
@@ -110,18 +118,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the rows (rep, set_id, text) whose text has that set; rows that share an id may have others."""
-    for batch in batches:
-        reps, sets = [], []
-        for rep, set_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            found = shingles(text)
-            if _set_id(found) == set_id:
-                reps.append(rep)
-                sets.append(found.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(reps, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["rep", "shingles"])
-
-
 def frequent_shingles(documents: DataFrame) -> np.ndarray:
     """Shingles that many sampled documents share, at most ``ORDER_SHINGLES``."""
     every = documents.count() // ORDER_SAMPLE + 1
@@ -187,43 +183,88 @@ class SignatureTree:
             todo.append((level - 1, x[inside], y[inside]))
 
 
-def _cell_pairs(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one cell's members that may be linked and are due in this group.
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least number reachable from each of ``n`` numbers over the links (a, b)."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], least)
+        np.minimum.at(new, root[b], least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def _by_cell(compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], keys: list[str]):
+    """Apply ``compare`` to each cell of rows sorted by ``keys``; a cell may run on into the next batch."""
+    def links(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        found = [compare(t) for t in tables if t.num_rows > 1]
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([f[k] for f in found]).astype(np.int64)) for k in (0, 1)], ["a", "b"])
 
-    A pair that shares several prefix shingles is due in the group of the
-    least one.  Where the members' least few shingles overlap, that one is known.
-    """
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            at = np.stack([rows[k].to_numpy() for k in keys])
+            starts = [0, *(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+            cells = [rows.slice(i, j - i) for i, j in zip(starts, starts[1:])]
+            if last == at[:, 0].tolist():
+                held.append(cells.pop(0))
+            if cells:
+                yield from links([pa.concat_tables(held).combine_chunks()] if held else [])
+                yield from links(cells[:-1])
+                held, last = cells[-1:], at[:, -1].tolist()
+        if held:
+            yield from links([pa.concat_tables(held).combine_chunks()])
+    return walk
+
+
+def _candidates(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ties each member of a cell to the least one it may be linked with over others: one row a member at most."""
     held = [np.frombuffer(b, np.uint64) for b in cell["bits"].to_pylist()]
     width = min(map(len, held))
     bits = np.stack([b if len(b) == width else _fold(b, width) for b in held])
-    rep, shingle = cell["rep"].to_numpy(), cell["shingle"][0].as_py()
-    pairs = list(SignatureTree(bits, cell["n"].to_numpy(), cell["component"].to_numpy()).pairs())
-    a, b = (np.concatenate([p[k] for p in pairs]) if pairs else np.empty(0, int) for k in (0, 1))
-    if len(a):
-        least = [set(x) for x in cell["least"].to_pylist()]
-        due = [min(least[i] & least[j], default=shingle) == shingle for i, j in zip(a.tolist(), b.tolist())]
-        a, b = a[due], b[due]
-    return np.minimum(rep[a], rep[b]), np.maximum(rep[a], rep[b])
-
-
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk over rows sorted by cell; a cell may run on into the next batch."""
-    rest = None
-
-    def compare(rows: pa.Table, starts: list[int]) -> Iterator[pa.RecordBatch]:
-        found = [_cell_pairs(rows.slice(i, j - i)) for i, j in zip(starts, starts[1:]) if j - i > 1]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["a", "b"])
-
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([rest, rows]).combine_chunks() if rest is not None else rows
-        keys = np.stack([rows[k].to_numpy() for k in CELL])
-        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
-        yield from compare(rows, starts)
-        rest = rows.slice(starts[-1])
-    if rest is not None:
-        yield from compare(rest, [0, rest.num_rows])
+    root = np.arange(len(bits))
+    for a, b in SignatureTree(bits, cell["n"].to_numpy(), cell["component"].to_numpy()).pairs():
+        root = _roots(len(root), np.concatenate((root, a)), np.concatenate((np.arange(len(root)), b)))
+    rep, tied = cell["rep"].to_numpy(), root != np.arange(len(root))
+    return rep[root[tied]], rep[tied]
+
+
+def _exact_links(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the documents of a cell, by whole shingle sets; only those that join two groups are given."""
+    texts = {}
+    for rep, doc_id, set_id, text in zip(*(cell[k].to_pylist() for k in ("rep", "doc_id", "set_id", "text"))):
+        if rep not in texts and _set_id(found := shingles(text)) == set_id:  # rows that share an id may have other texts
+            texts[rep] = doc_id, found
+    if len(texts) < 2:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    doc_ids, sets = np.array([d for d, _ in texts.values()]), [s for _, s in texts.values()]
+    sizes = np.array(list(map(len, sets)))
+    width = _width(int(np.median(sizes)))
+    bits = np.stack([np.frombuffer(_bitmap(s, width), np.uint64) for s in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    mark = np.zeros(max(int(c.max()) for c in codes) + 1, bool)
+    group, links = np.arange(len(sets)), []
+    for a, b in SignatureTree(bits, sizes, group).pairs():
+        for x in np.unique(a[group[a] != group[b]]).tolist():
+            others = b[a == x]
+            others = others[group[others] != group[x]].tolist()
+            mark[codes[x]] = True
+            shared = [np.count_nonzero(mark[codes[y]]) for y in others]
+            mark[codes[x]] = False
+            for y, n in zip(others, shared):
+                if group[x] != group[y] and (100 + SIMILARITY) * n >= SIMILARITY * (sizes[x] + sizes[y]):
+                    group[group == group[y]] = group[x]
+                    links.append((x, y))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return doc_ids[a], doc_ids[b]
 
 
 @F.pandas_udf(BooleanType())
@@ -235,23 +276,30 @@ def _signatures_allow(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series
     return pd.Series(out, dtype=bool)
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough, with their documents."""
-    side = sketches.select("rep", "n", "bits", F.struct("rep", "doc_id", "set_id").alias("of"))
-    left, right = side.toDF("a", "n_a", "bits_a", "of_a"), side.toDF("b", "n_b", "bits_b", "of_b")
-    near = stored(pairs.where("a < b").distinct().join(left, "a").join(right, "b")
-                  .where((100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-                         & _signatures_allow("bits_a", "bits_b", "n_a", "n_b"))
-                  .select("a", "b", "of_a", "of_b"), "near-pairs")
-    wanted = near.select(F.explode(F.array("of_a", "of_b")).alias("of")).select("of.*").distinct()
-    sets = stored(documents.join(wanted, "doc_id").select("rep", "set_id", "text").mapInArrow(
-        _wanted_sets, "rep long, shingles array<long>"), "near-sets")
-    if sets.groupBy("rep").count().where("count > 1").head(1):  # only repeated rows need the wide shuffle
-        sets = stored(sets.dropDuplicates(["rep"]), "near-sets")
-    both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where((100 + SIMILARITY) * shared >= SIMILARITY * (F.size("set_a") + F.size("set_b"))).select(
-        "a", "b", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b"))
+def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and signatures allow a link."""
+    side = sketches.select("rep", "n", "bits")
+    both = pairs.where("a < b").distinct().join(side.toDF("a", "n_a", "bits_a"), "a").join(side.toDF("b", "n_b", "bits_b"), "b")
+    return both.where((100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
+                      & _signatures_allow("bits_a", "bits_b", "n_a", "n_b")).select("a", "b")
+
+
+def _verified(clusters: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) by ``doc_id`` inside clusters (node, component) of documents that may be linked.
+
+    The text of each member moves to its cluster once; a large cluster is cut
+    into parts, and each two parts meet in one task.
+    """
+    members = stored(clusters.join(sketches.select("rep", "n", "doc_id", "set_id"), F.col("node") == F.col("rep"))
+                     .select("component", "rep", "n", "doc_id", "set_id"), "cluster-members")
+    parts = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n") / CELL_SHINGLES)).alias("parts"))
+    members = members.join(parts, "component").withColumn("mine", F.pmod(F.xxhash64("rep"), F.col("parts")))
+    texts = documents.join(broadcast_if_small(members.drop("n")), "doc_id")
+    cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "rep", "doc_id", "set_id", "text")
+    keys = ["component", "i", "j"]
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_by_cell(_exact_links, keys), "a long, b long")
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -290,8 +338,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     members = stored(prefixes.join(wide.select("shingle", "low"), "shingle"), "group-members")
     first = groups.where("size = 2").select(F.col("low").alias("a"), F.col("high").alias("b")).union(
         members.select("low", "rep"))
-    links = stored(_linked(first, sketches, documents), "links")
-    found = stored(connected_components(links), "first-components")
+    near = stored(_alike(first, sketches), "near-pairs")
+    found = connected_components(near)
 
     placed = members.join(found, members["rep"] == found["node"], "left").select(
         "shingle", "rep", F.coalesce("component", "rep").alias("component"))
@@ -310,11 +358,9 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)))
              .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}))
     # Bitmaps are wide: they join last and move once.
-    signatures = sketches.select("rep", "n", "bits", F.slice(F.sort_array("prefix"), 1, 8).alias("least"))
-    cells = cells.select(*CELL, "rep", "component").join(signatures, "rep").select(
-        *CELL, "rep", "n", "component", "bits", "least")
-    pairs = cells.repartition(*CELL).sortWithinPartitions(*CELL, "least").mapInArrow(_candidates, "a long, b long")
-    links = links.union(_linked(pairs, sketches, documents)).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    cells = cells.select(*CELL, "rep", "component").join(sketches.select("rep", "n", "bits"), "rep")
+    more = cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_by_cell(_candidates, CELL), "a long, b long")
+    links = _verified(connected_components(near.union(more)), sketches, documents)
     # Rows that share an id but not their text tie their sets together.
     text_key = F.xxhash64("set_id")
     shared_ids = (all_rows.groupBy("doc_id").agg(F.min(text_key).alias("x"), F.max(text_key).alias("y"))
