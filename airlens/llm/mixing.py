@@ -38,8 +38,8 @@ def water_fill(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epochs: int = MAX_EPOCHS,
-                seed: int = 7, source: str = "source", doc_id: str = "doc_id") -> DataFrame:
-    """Add ``mix_size``, ``source_size``, ``target`` and ``copies`` to each document.
+                seed: int = 7, source: str = "source", doc_id: str = "doc_id", result: str = "mixture") -> DataFrame:
+    """Add a struct ``result`` of ``size``, ``source_size``, ``target`` and ``copies`` to each document.
 
     ``weights`` holds ``key`` (see ``source_key``) and ``weight`` per source;
     a source without a weight gets no copies.  Each document is repeated as
@@ -48,13 +48,14 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
     where the source's total comes nearest to its target.  The same input and
     seed give the same copies.  Rows without a source form one source; null
     and empty texts have size 0; repeated rows share their place in the order
-    and so their copies; an empty table stays empty.
+    and so their copies; an empty table stays empty.  A column named like
+    ``result`` is replaced; all others pass unchanged.
     """
     # The upper 63 bits of the seeded hash order the documents of a source.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 1)
-    sized = documents.withColumns({
-        "mix_key": source_key(F.col(source)), "mix_size": size, "mix_place": place})
-    rows = stored(sized.select("mix_key", "mix_size", "mix_place"), "mix-sizes")
+    sized = documents.withColumn("_mix", F.struct(
+        source_key(F.col(source)).alias("mix_key"), size.alias("mix_size"), place.alias("mix_place")))
+    rows = stored(sized.select("_mix.*"), "mix-sizes")
     totals = rows.groupBy(F.col("mix_key").alias("key")).agg(F.sum("mix_size").alias("source_size"))
     shares = stored(water_fill(stored(totals.join(weights, "key"), "mix-totals"), max_epochs), "mix-targets")
 
@@ -74,12 +75,12 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
            .groupBy("key", "part").agg(
                F.max(F.when(F.col("upto") - F.col("mix_size") / 2 <= F.col("left"), F.col("mix_place"))).alias("last")))
     cut = cut.select("key", F.coalesce("last", F.col("part") * F.lit(2**63 // SLICES) - 1).alias("last"))
-    plan = stored(shares.join(cut, "key", "left").select(
-        F.col("key").alias("mix_key"), "source_size", "target", "whole",
-        F.coalesce("last", F.lit(-1)).alias("last")), "mix-plan")
-    joined = sized.join(plan, "mix_key", "left")
-    copies = F.coalesce(F.col("whole") + (F.col("mix_place") <= F.col("last")).cast("int"), F.lit(0))
-    return joined.withColumn("copies", copies.cast("int")).drop("mix_key", "mix_place", "whole", "last")
+    plan = stored(shares.join(cut, "key", "left").select(F.col("key").alias("_key"), F.struct(
+        "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last")).alias("_plan")), "mix-plan")
+    copies = F.col("_plan.whole") + (F.col("_mix.mix_place") <= F.col("_plan.last")).cast("int")
+    return sized.join(plan, F.col("_mix.mix_key") == F.col("_key"), "left").withColumn(result, F.struct(
+        F.col("_mix.mix_size").alias("size"), "_plan.source_size", "_plan.target",
+        F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))).drop("_mix", "_key", "_plan")
 
 
 def cycling_weights(documents: DataFrame, cycle: int = 3, source: str = "source") -> DataFrame:

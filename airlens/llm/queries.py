@@ -93,8 +93,8 @@ def mixture_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mixture of sources takes."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(documents, mixing.cycling_weights(documents), mixing.word_count(F.col("text")))
-    return mixed.select("doc_id", F.col("mix_size").alias("size"), "source_size", "target",
-                        (F.col("copies") * F.col("mix_size")).alias("taken"))
+    taken = F.col("mixture.copies") * F.col("mixture.size")
+    return mixed.select("doc_id", "mixture.size", "mixture.source_size", "mixture.target", taken.alias("taken"))
 
 
 def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

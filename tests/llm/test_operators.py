@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airlens.llm import (chat, decontamination, host_quality, licenses, mixing, near_duplicates, page_text,
                          quality_classifier, sharding, token_files)
@@ -69,6 +70,23 @@ def test_shards_match_the_mixture(documents, nothing):
     assert sharding.interleave_shards(nothing, 4).count() == 0
 
 
+def test_repeated_rows_are_spread_over_the_shards(spark):
+    rows = spark.range(400).select((F.col("id") % 200).alias("doc_id"), F.lit("a").alias("source"), F.lit(1).alias("_n"))
+    placed = sharding.interleave_shards(rows, 1).collect()
+    slots = {}
+    for r in placed:
+        slots.setdefault(r["doc_id"], []).append(r["slot"])
+    assert sorted(r["slot"] for r in placed) == list(range(400))
+    assert np.median([abs(a - b) for a, b in slots.values()]) > 60
+
+
+def test_columns_with_clashing_names_pass(documents):
+    clashing = documents.selectExpr("*", "'x' AS target", "'y' AS copies", "'z' AS source_size", "'s' AS size")
+    mixed = mixing.mix_sources(clashing, mixing.cycling_weights(clashing), mixing.word_count(clashing["text"]))
+    placed = sharding.interleave_shards(mixed, 3)
+    assert placed.where("target = 'x' AND copies = 'y' AND source_size = 'z' AND size = 's' AND mixture.copies >= 0").count() == 50
+
+
 def test_near_duplicates(rows, documents, nothing):
     found = near_duplicates.near_duplicate_components(documents).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain.components([r[:2] for r in rows])
@@ -206,9 +224,9 @@ def test_mixture_meets_targets(spark, documents, nothing):
     mixed = mixing.mix_sources(documents, weights, mixing.word_count(documents["text"])).collect()
     for source in ("a", "b", None):
         mine = [r for r in mixed if r["source"] == source]
-        taken = sum(r["copies"] * r["mix_size"] for r in mine)
-        assert abs(taken - mine[0]["target"]) <= max(r["mix_size"] for r in mine)
-        assert max(r["copies"] for r in mine) <= 3
+        mix = [r["mixture"] for r in mine]
+        assert abs(sum(m["copies"] * m["size"] for m in mix) - mix[0]["target"]) <= max(m["size"] for m in mix)
+        assert max(m["copies"] for m in mix) <= 3
     assert mixing.mix_sources(nothing, mixing.cycling_weights(nothing), mixing.word_count(nothing["text"])).count() == 0
 
 
