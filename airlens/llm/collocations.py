@@ -15,132 +15,159 @@ phrase through, which the exact counts then drop, but never stops a frequent one
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.text import stored
 
 MAX_WORDS = 4
-# Words counted together in one task.
-CHUNK_WORDS = 1_000_000
-TILE = 512
-# Share of a tile's cells that makes a dense count pay.
-DENSE = 8
+# Characters of text counted together in one task.
+CHUNK_CHARS = 3_000_000
+# The most frequent numbers make up a square of tiles, which are counted densely if one cell in so many is hit.
+TILE, SIDE, DENSE = 512, 8, 8
 # Bits of the table of possibly frequent phrases (8 MB), whatever the input.
 TABLE_BITS = 1 << 26
 
-COUNTS = "lang string, phrase string, n long"
-
 # Bytes of words stay (A-Z lower-cased); marks that end a piece become full stops, tabs become spaces.
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else 46 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 
 
-class Chunk:
-    """Words of many texts in a row, numbered from 1; number 0 marks the end of a piece."""
+@dataclass
+class Words:
+    """The words of many texts in a row: numbers from 1 into ``names``; 0 marks the end of a piece."""
+
+    numbers: np.ndarray
+    names: pa.Array
+    langs: pa.Array
+    hashes: np.ndarray
+
+
+def _word_hashes(lang: str, words: Iterable[str]) -> np.ndarray:
+    start = zlib.crc32(lang.encode() + b"\t")
+    return np.array([zlib.crc32(w.encode(), start) for w in words], np.uint64)
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The hash of a phrase from those of its first words and its last one."""
+    out = (left * np.uint64(0x9E3779B97F4A7C15)) ^ right
+    return (out ^ (out >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
-    def __init__(self):
-        self.numbers: dict[str, dict[bytes, int]] = {}
-        self.names: list[tuple[str, bytes]] = []
-        self.texts: list[np.ndarray] = []
-        self.size = 0
 
-    def add(self, lang: str, text: str) -> None:
-        known = self.numbers.setdefault(lang, {b".": 0})
-        words = (text.encode().translate(_BYTES).replace(b".", b" . ") + b" .").split()
-        for word in set(words).difference(known):
-            self.names.append((lang, word))
-            known[word] = len(self.names)
-        self.texts.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-        self.size += len(words)
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes ^ (hashes >> np.uint64(32))) % np.uint64(TABLE_BITS)).astype(np.int64)
+
+
+def number_words(texts: dict[str, list[str]]) -> Words:
+    """Number the words of each language's texts."""
+    numbers, names, langs, hashes, n = [], [], [], [], 0
+    for lang, some in texts.items():
+        text = "\n".join([*some, ""]).encode().translate(_BYTES).replace(b".", b" . ")
+        words = pc.ascii_split_whitespace(pa.array([text], pa.large_string())).flatten().dictionary_encode()
+        known = words.dictionary.to_pylist()
+        number = np.arange(n + 1, n + len(known) + 1)
+        number[[k for k, w in enumerate(known) if w in ("", ".")]] = 0
+        numbers.append(number[words.indices.to_numpy()])
+        names.append(words.dictionary)
+        langs.append(pa.repeat(pa.scalar(lang, pa.string()), len(known)))
+        hashes.append(_word_hashes(lang, known))
+        n += len(known)
+    return Words(np.concatenate(numbers), pa.concat_arrays(names), pa.concat_arrays(langs), np.concatenate(hashes))
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs, sorted, as left << 32 | right, with their counts; frequent numbers are expected to be small."""
-    side = int(max(left.max(initial=0), right.max(initial=0))) // TILE + 1
-    tile = left // TILE * side + right // TILE
-    order = np.argsort(tile, kind="stable")
-    edges = np.flatnonzero(np.diff(tile[order], prepend=-1, append=-1))
-    keys, counts, rest = [], [], []
-    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if (end - start) * DENSE < TILE * TILE:
-            rest.append(order[start:end])
-            continue
-        a, b = left[order[start:end]], right[order[start:end]]
-        found = np.bincount(a % TILE * TILE + b % TILE, minlength=TILE * TILE)
+    a, b = left // TILE, right // TILE
+    tile = np.where((a < SIDE) & (b < SIDE), a * SIDE + b, SIDE * SIDE)
+    dense = np.bincount(tile, minlength=SIDE * SIDE + 1) * DENSE >= TILE * TILE
+    dense[-1] = False
+    keys, counts = [], []
+    for k in np.flatnonzero(dense):
+        here = np.flatnonzero(tile == k)
+        found = np.bincount(left[here] % TILE * TILE + right[here] % TILE, minlength=TILE * TILE)
         (cells,) = np.nonzero(found)
-        keys.append((a[0] // TILE * TILE + cells // TILE) << 32 | (b[0] // TILE * TILE + cells % TILE))
+        keys.append((k // SIDE * TILE + cells // TILE) << 32 | (k % SIDE * TILE + cells % TILE))
         counts.append(found[cells])
-    rare = np.concatenate(rest) if rest else order[:0]
+    rare = ~dense[tile]
     sparse = np.unique(left[rare] << 32 | right[rare], return_counts=True)
     keys, counts = np.concatenate([*keys, sparse[0]]), np.concatenate([*counts, sparse[1]])
     order = np.argsort(keys)
     return keys[order], counts[order]
 
 
-def _may_be_frequent(names: list[tuple[str, bytes]], table: np.ndarray) -> np.ndarray:
-    """Whether the table has the bit of each phrase."""
-    places = np.fromiter((zlib.crc32(lang.encode() + b"\t" + phrase) for lang, phrase in names), np.int64, len(names))
-    places %= TABLE_BITS
-    return (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
-
-
-def count_phrases(chunk: Chunk, length: int, tables: list[np.ndarray]) -> tuple[list[tuple[str, bytes]], np.ndarray]:
-    """The chunk's phrases of ``length`` words whose parts may all be frequent, with their counts.
+def count_phrases(words: Words, length: int, tables: list[np.ndarray]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Languages, phrases and counts of the phrases of ``length`` words whose parts may all be frequent.
 
     ``tables`` holds one bit table for each shorter length.
     """
-    words = np.concatenate(chunk.texts)
-    names, counts = chunk.names, np.bincount(words, minlength=len(chunk.names) + 1)[1:]
-    numbers = words  # of the phrase of k words that starts at each place
+    numbers, hashes = words.numbers, words.hashes  # of the phrases of k words, by the place where they start
+    counts = np.bincount(numbers, minlength=len(hashes) + 1)[1:]
+    parts = np.arange(len(hashes))[:, None]  # the words of each phrase
     for k, table in enumerate(tables[:length - 1], 1):
+        places = _places(hashes)
+        frequent = (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
         order = np.argsort(-counts, kind="stable")
-        order = order[_may_be_frequent(names, table)[order]]
-        rank = np.zeros(len(names) + 1, np.int64)
+        order = order[frequent[order]]
+        rank = np.zeros(len(hashes) + 1, np.int64)
         rank[order + 1] = np.arange(1, len(order) + 1)
-        names, numbers = [names[i] for i in order.tolist()], rank[numbers]
+        numbers, parts, hashes = rank[numbers], parts[order], hashes[order]
         if k == 1:
-            words, last_words = numbers, names
+            last, last_parts, last_hashes = numbers, parts, hashes
         starts = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        left, right = numbers[starts], words[starts + k]
+        left, right = numbers[starts], last[starts + k]
         pairs, counts = count_pairs(left, right)
-        names = [(names[a - 1][0], names[a - 1][1] + b" " + last_words[b - 1][1])
-                 for a, b in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())]
+        a, b = (pairs >> 32) - 1, (pairs & 0xFFFFFFFF) - 1
+        parts, hashes = np.concatenate((parts[a], last_parts[b]), axis=1), _joined(hashes[a], last_hashes[b])
         if k < length - 1:
-            numbers = np.zeros(len(words), np.int64)
+            numbers = np.zeros(len(last), np.int64)
             numbers[starts] = np.searchsorted(pairs, left << 32 | right) + 1
-    return names, counts
+    used = np.flatnonzero(counts)
+    parts = parts[used]
+    phrases = pc.binary_join_element_wise(*(words.names.take(pa.array(p)) for p in parts.T), pa.scalar(" ", words.names.type))
+    return words.langs.take(pa.array(parts[:, 0])), phrases, counts[used]
 
 
 def _partial_counts(length: int, tables):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = Chunk()
+        texts, size = defaultdict(list), 0
 
         def result():
-            names, counts = count_phrases(chunk, length, tables.value)
-            return pa.RecordBatch.from_arrays([
-                pa.array([x[0] for x in names], pa.string()), pa.array([x[1] for x in names], pa.string()),
-                pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+            langs, phrases, counts = count_phrases(number_words(texts), length, tables.value)
+            return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                chunk.add(lang, text.as_py())
-                if chunk.size >= CHUNK_WORDS:
+                texts[lang].append(text.as_py())
+                size += len(texts[lang][-1])
+                if size >= CHUNK_CHARS:
                     yield result()
-                    chunk = Chunk()
-        if chunk.size:
+                    texts, size = defaultdict(list), 0
+        if texts:
             yield result()
     return count
 
 
+def _table_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of each phrase (lang, phrase) in the bit table, from 1 on."""
+    for batch in batches:
+        if batch.num_rows:
+            langs, phrases = (column.to_pylist() for column in batch.columns)
+            first, *others = (np.concatenate([_word_hashes(lang, [w]) for lang, w in zip(langs, words)])
+                              for words in zip(*(p.split(" ") for p in phrases)))
+            yield pa.RecordBatch.from_arrays([pa.array(_places(reduce(_joined, others, first)) + 1)], ["place"])
+
+
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """One bit for each hash value of the phrases."""
-    place = F.crc32(F.concat("lang", F.lit("\t"), "phrase")) % TABLE_BITS + 1  # bitmaps count from 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    """One bit for each hash value of the phrases (lang, phrase), all of equal length."""
+    places = phrases.select("lang", "phrase").mapInArrow(_table_places, "place long")
+    parts = places.groupBy(F.bitmap_bucket_number("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")))
     table = np.zeros(TABLE_BITS // 8, np.uint8)
     for part, bits in parts.collect():
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
@@ -148,11 +175,11 @@ def _bit_table(phrases: DataFrame) -> np.ndarray:
 
 
 def phrase_counts(documents: DataFrame, least: int = 30) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, n) of all phrases of one to four words found ``least`` times, and (lang, n) of all words."""
+    """(lang, phrase, n, length) of all phrases of one to four words found ``least`` times, and (lang, n) of all words."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sc, tables, found = documents.sparkSession.sparkContext, [], []
     for length in range(1, MAX_WORDS + 1):
-        counts = texts.mapInArrow(_partial_counts(length, sc.broadcast(tables)), COUNTS)
+        counts = texts.mapInArrow(_partial_counts(length, sc.broadcast(tables)), "lang string, phrase string, n long")
         counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         if length == 1:
             counts = stored(counts, "word-counts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -43,24 +44,15 @@ def test_collocations(rows, documents, nothing, least, top):
     assert collocations.mine_collocations(nothing, least, top).count() == 0
 
 
-def test_collocations_in_small_chunks_and_tiles(rows, monkeypatch):
-    whole, chunks = collocations.Chunk(), []
-    for r in rows:
-        whole.add("en", r[1] or "")
-        chunks.append(collocations.Chunk())
-        chunks[-1].add("en", r[1] or "")
-    every = np.full(collocations.TABLE_BITS // 8, 255, np.uint8)
+def test_phrases_in_small_chunks(rows):
+    def counted(texts, length):
+        every = np.full(collocations.TABLE_BITS // 8, 255, np.uint8)
+        langs, phrases, counts = collocations.count_phrases(collocations.number_words(texts), length, [every] * 3)
+        return Counter(dict(zip(zip(langs.to_pylist(), phrases.to_pylist()), counts.tolist())))
+    texts = [(r[2] or "und", r[1] or "") for r in rows]
+    by_lang = {lang: [t for x, t in texts if x == lang] for lang in ("en", "fr", "und")}
     for length in range(1, 5):
-        names, counts = collocations.count_phrases(whole, length, [every] * 3)
-        expected = dict(zip(names, counts.tolist()))
-        assert len(expected) == len(names)
-        monkeypatch.setattr(collocations, "TILE", 4)
-        summed = {}
-        for chunk in chunks:
-            for name, n in zip(*collocations.count_phrases(chunk, length, [every] * 3)):
-                summed[name] = summed.get(name, 0) + n
-        monkeypatch.undo()
-        assert summed == expected
+        assert counted(by_lang, length) == sum((counted({lang: [t]}, length) for lang, t in texts), Counter())
 
 
 def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch):
