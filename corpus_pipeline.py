@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.functions.joins import broadcast_if_small
 from airlens.llm import decontamination, mixing, near_duplicates, quality_classifier, sharding
 from airlens.llm.queries import N_SHARDS, table
 from airlens.llm.text import stored
@@ -21,10 +22,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    others = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the least id; of rows that share that id, one."""
+    groups = stored(near_duplicates.near_duplicate_components(docs), "near-duplicates")
+    others = broadcast_if_small(stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "duplicates"))
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    twice = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not twice.head(1):
+        return kept
+    return kept.join(twice, "doc_id", "left_anti").union(
+        kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +41,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources match their weights."""
-    mixed = mixing.mix_sources(docs, mixing.cycling_weights(docs), mixing.word_count(F.col("text")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").withColumn("copies", copies).select(docs.columns)
+    mixed = mixing.mix_sources(docs, mixing.cycling_weights(docs), mixing.word_count(F.col("text")), result="_mix")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))
+    return mixed.where("_mix.copies > 0").withColumn("_copy", copies).select(docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
