@@ -134,6 +134,6 @@ def first_accepted(accepted_rows: DataFrame) -> DataFrame:
 
 
 def number_readings(rows: DataFrame, start: int = 0) -> DataFrame:
-    """Give readings row numbers after ``start`` in arrival order; drop the ordering columns."""
+    """Give readings row numbers after ``start`` in arrival order; of the ordering columns, ``received_at`` stays."""
     numbered = assign_row_ids(rows, order_by=ARRIVAL_ORDER, start=start)
-    return numbered.select("row", *READING_COLUMNS)
+    return numbered.select("row", *READING_COLUMNS, "received_at")

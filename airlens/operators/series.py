@@ -8,7 +8,7 @@ catalog (hundreds of series), far smaller than the samples.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.columns import nan_to_null, to_coordinate
@@ -159,6 +159,26 @@ def classify_bands(enriched: DataFrame, keep_unmatched: bool = False) -> DataFra
     return matched.unionByName(unmatched)
 
 
+def status_changes(classified: DataFrame) -> DataFrame:
+    """Runs in which a series stands in a band of another colour than in its last run before.
+
+    ``classified`` holds the rows of ``classify_bands``; each response is a run,
+    in order of fetch time, then id.  Where overlapping bands hold a mean, the
+    highest one stands.  Runs without a row of the series are skipped, and its
+    first run is no change.
+    """
+    band = F.struct("reference_value_lower", "reference_value_upper", "reference_color")
+    runs = classified.groupBy("series_id", "response_id", "fetched_at").agg(F.max_by(
+        F.struct("location_name", "parameter_name", "parameter_value", "reference_color"), band).alias("_s"))
+    runs = runs.select("series_id", "response_id", "fetched_at", "_s.*")
+    before = Window.partitionBy("series_id").orderBy("fetched_at", "response_id")
+    last = F.lag(F.struct("fetched_at", "reference_color")).over(before)
+    changed = runs.withColumn("_last", last).where(
+        F.col("_last").isNotNull() & ~F.col("reference_color").eqNullSafe(F.col("_last.reference_color")))
+    return changed.select(*runs.columns, F.col("_last.fetched_at").alias("previous_fetched_at"),
+                          F.col("_last.reference_color").alias("previous_color"))
+
+
 def unmatched_series_means(means: DataFrame, metadata: DataFrame) -> DataFrame:
     """Means of known series that no band of theirs holds."""
     known = means.join(distinct_series(metadata), "series_id", "left_semi").select(*means.columns)

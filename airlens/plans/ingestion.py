@@ -33,6 +33,9 @@ QUARANTINE = T.StructType([
 ])
 RECORD = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
+# New readings on their way to the table and the record stream.
+JOURNAL = T.StructType(STORED_READING.fields + [T.StructField("received_at", T.TimestampType())])
+
 # The reading table is partitioned by measurement day.
 PARTITION_COLUMN = "measurement_date"
 STORED_READING_TABLE = T.StructType(STORED_READING.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
@@ -80,11 +83,11 @@ def _deliver(rows: DataFrame, dest: Destinations, resumed: bool = False) -> None
         published = _read_records(spark, dest).select(F.get_json_object("value", "$.message_id").alias("message_id"))
         to_store, to_publish = (rows.join(x, "message_id", "left_anti").select(*rows.columns) for x in (stored, published))
     if dest.write_table:
-        dated = to_store.withColumn(PARTITION_COLUMN, F.to_date("measurement_time_utc"))
+        dated = to_store.select(*STORED_READING.fieldNames()).withColumn(PARTITION_COLUMN, F.to_date("measurement_time_utc"))
         sinks.append_rows(dated, dest.reading_table, partition_by=[PARTITION_COLUMN])
     if dest.publish:
-        sinks.publish_records(sinks.reading_records(to_publish), dest.records)
-    sinks.replace_snapshot(spark.createDataFrame([], STORED_READING), dest.journal)
+        sinks.publish_records(sinks.reading_records(to_publish, arrival="received_at"), dest.records)
+    sinks.replace_snapshot(spark.createDataFrame([], JOURNAL), dest.journal)
 
 
 def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
@@ -93,9 +96,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     Records are parsed and validated in one pass.  Of accepted records
     sharing a message id, the first by (received_at, batch_id, position) is
     kept; ids already ingested are skipped; the new readings are numbered
-    after the table's last row.  The returned frame is cached (recomputing
-    it after the append would find its ids already stored); call
-    ``unpersist()`` on it when done.
+    after the table's last row.
 
     New readings are noted in a journal before they are written anywhere.  A
     call that finds readings there first completes the one that broke off, so
@@ -104,7 +105,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     if not (dest.write_table or dest.publish):
         raise ValueError("ingestion needs at least one destination: the table or the record stream")
     spark = batches.sparkSession
-    pending = sinks.read_snapshot(spark, dest.journal, STORED_READING)
+    pending = sinks.read_snapshot(spark, dest.journal, JOURNAL)
     if not pending.isEmpty():
         _deliver(pending, dest, resumed=True)
     judged = ingest.judge_notifications(read_notifications(batches))
@@ -125,15 +126,17 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     if dest.write_table:
         last = read_reading_table(spark, dest.reading_table).agg(F.max("row")).first()[0]
         start = int(last or 0)
-    new_rows = ingest.number_readings(fresh, start).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read back from the journal: appending to the table would make Spark compute these rows anew,
+    # and then find their ids already stored.
+    journal = sinks.replace_snapshot(ingest.number_readings(fresh, start), dest.journal)
+    new_rows = spark.read.schema(JOURNAL).parquet(journal)
 
     if not new_rejects.isEmpty():
         sinks.append_rows(new_rejects, dest.quarantine)
     if not new_rows.isEmpty():
-        sinks.replace_snapshot(new_rows, dest.journal)
         _deliver(new_rows, dest)
     judged.unpersist()
-    return new_rows
+    return new_rows.select(*STORED_READING.fieldNames())
 
 
 def ingest_path(spark: SparkSession, path: str, dest: Destinations, fmt: str = "parquet") -> DataFrame:
@@ -193,7 +196,7 @@ def quarantined_notifications(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_notifications(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest every stored queue batch into a fresh reading table and return the table."""
     dest = destinations_under(work_folder(spark, "ingest", folder))
-    ingest_batches(read_batches(spark, tables_dir), dest).unpersist()
+    ingest_batches(read_batches(spark, tables_dir), dest)
     return read_ingested(spark, dest)
 
 
@@ -202,7 +205,7 @@ def notification_city_snapshot(spark: SparkSession, tables_dir: str, as_of=None,
     """Ingest the stored notifications, then refresh the three-hour city snapshot from them."""
     root = work_folder(spark, "notification-snapshot", folder)
     dest = destinations_under(root)
-    ingest_batches(read_batches(spark, tables_dir), dest).unpersist()
+    ingest_batches(read_batches(spark, tables_dir), dest)
     table = read_reading_table(spark, dest.reading_table)
     as_of = as_of or reading_ops.latest_time_text(table, "measurement_time_utc")
     if as_of is None:

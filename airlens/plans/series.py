@@ -142,6 +142,11 @@ def classify_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.classify_bands(ops.enrich_series(_all_series_means(spark, tables_dir), metadata(spark, tables_dir)))
 
 
+def series_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a series moved to a reference band of another colour."""
+    return ops.status_changes(classify_bands(spark, tables_dir))
+
+
 def unmatched_series_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Means of known series that fall in no band."""
     meta = metadata(spark, tables_dir)
@@ -393,6 +398,22 @@ ENRICH_SERIES_SQL = _enriched_sql(_means_sql(False))
 
 CLASSIFY_BANDS_SQL = f"SELECT * FROM ({ENRICH_SERIES_SQL}) WHERE coalesce({_HOLDS_SQL}, FALSE)"
 
+SERIES_STATUS_CHANGES_SQL = f"""
+WITH runs AS (
+    SELECT * FROM ({CLASSIFY_BANDS_SQL})
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, response_id
+        ORDER BY reference_value_lower DESC NULLS LAST, reference_value_upper DESC NULLS LAST,
+                 reference_color DESC NULLS LAST) = 1),
+pairs AS (
+    SELECT *, lag(response_id) OVER w IS NOT NULL AS has_previous, lag(fetched_at) OVER w AS previous_fetched_at,
+           lag(reference_color) OVER w AS previous_color
+    FROM runs WINDOW w AS (PARTITION BY series_id ORDER BY fetched_at, response_id))
+SELECT series_id, response_id, fetched_at, location_name, parameter_name, parameter_value, reference_color,
+       previous_fetched_at, previous_color
+FROM pairs WHERE has_previous AND reference_color IS DISTINCT FROM previous_color
+"""
+
 UNMATCHED_SERIES_MEANS_SQL = f"""
 SELECT * FROM ({SERIES_MEANS_SQL}) m
 WHERE NOT EXISTS (

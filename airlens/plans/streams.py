@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.plans.ingestion import destinations_under, read_ingested
+from airlens.plans.ingestion import JUDGED_NOTIFICATIONS_SQL, RECORD, destinations_under, read_ingested
+from airlens.plans.readings import SLIDING_AIR_QUALITY_SQL
 from airlens.schemas import READING_STREAM
 from airlens.session import work_folder
+from airlens.sinks import files
 from airlens.sources.tables import read_table
 from airlens.streaming import notifications as notification_stream
 from airlens.streaming import readings as reading_stream
@@ -21,6 +23,7 @@ from airlens.streaming.state import cluster_parallelism
 
 READING_ORDER = ("arrival_time_utc", "message_id")
 BATCH_ORDER = ("batch_id",)
+ARRIVAL_ORDER = ("received_at", "batch_id")
 
 
 def dedupe_reading_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -48,6 +51,39 @@ def ingest_notification_stream(spark: SparkSession, tables_dir: str, folder: str
     return read_ingested(spark, dest)
 
 
+def live_air_quality_from_notifications(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                        num_slices: int = 2) -> DataFrame:
+    """Three-hour city means from raw notifications, through all stages of the live feed.
+
+    Queue batches are ingested as a stream, which publishes accepted readings
+    and quarantines the rest.  The published readings are read back as a
+    stream, recorded with their arrival times, and summed up in sliding
+    windows, which are published as they close.  Each stage has a checkpoint of
+    its own.  The clock starts after the last batch and closes the last windows.
+    """
+    root = work_folder(spark, "live-air-quality", folder)
+    landing, arrivals, output = f"{root}/landing", f"{root}/arrivals", f"{root}/published"
+    dest = destinations_under(root)
+    count = cluster_parallelism(spark)
+
+    def publish_windows(clock: bool) -> None:
+        if files.exists(spark, arrivals):
+            stream = reading_stream.with_clock(reading_stream.read_reading_stream(spark, arrivals), clock)
+            reading_stream.publish_sliding_air_quality(
+                stream, output, f"{root}/checkpoint-windows", state_partition_count=count).awaitTermination()
+
+    for _ in land_in_order(read_table(spark, tables_dir, "notifications"), landing, ARRIVAL_ORDER, num_slices):
+        notification_stream.start_ingestion(
+            notification_stream.read_notification_stream(spark, f"{landing}/slice-*"), dest, f"{root}/checkpoint-ingest",
+            state_partition_count=count).awaitTermination()
+        if files.exists(spark, dest.records):
+            reading_stream.store_arrivals(reading_stream.read_published_readings(spark, dest.records), arrivals,
+                                          f"{root}/checkpoint-arrivals").awaitTermination()
+        publish_windows(clock=False)
+    publish_windows(clock=True)
+    return reading_stream.parse_aggregate_records(reading_stream.read_published(spark, output, RECORD, "json"))
+
+
 # --------------------------------------------------------------------------- SQL statements of results
 
 # A copy is emitted when no emitted copy of its message arrived at most three
@@ -66,3 +102,11 @@ WITH RECURSIVE emitted(message_id, t) AS (
 SELECT r.* FROM readings r JOIN emitted e ON r.message_id = e.message_id AND r.arrival_time_utc = e.t
 QUALIFY row_number() OVER (PARTITION BY r.message_id, r.arrival_time_utc) = 1
 """
+
+# The sliding windows over the accepted notifications, each message once, arriving with their batch.
+LIVE_AIR_QUALITY_FROM_NOTIFICATIONS_SQL = f"""
+WITH readings AS (
+    SELECT * RENAME (received_at AS arrival_time_utc) FROM ({JUDGED_NOTIFICATIONS_SQL}) WHERE reject_reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, batch_id, record_index) = 1)
+SELECT * FROM ({SLIDING_AIR_QUALITY_SQL})
+"""

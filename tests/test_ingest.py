@@ -83,6 +83,8 @@ def test_ingest_dedupes_numbers_and_replays_idempotently(spark, scratch_dir):
     ingest_batches(later, dest)
     table = sorted((r.row, r.message_id) for r in read_ingested(spark, dest).collect())
     assert table[-1] == (4, "d") and len(table) == 4
+    records = spark.read.json(dest.records)
+    assert records.count() == 4 and records.where("timestamp IS NULL").count() == 0
 
 
 def test_destinations_switch_independently(spark, scratch_dir):
@@ -143,7 +145,7 @@ def test_call_that_broke_off_is_completed_once(spark, scratch_dir, monkeypatch,
         with pytest.raises(OSError):
             ingest_batches(df, dest)
     for _ in range(2):
-        ingest_batches(df, dest).unpersist()
+        ingest_batches(df, dest)
     assert sorted((r.row, r.message_id) for r in read_ingested(spark, dest).collect()) == [(1, "a"), (2, "b")]
     assert spark.read.json(dest.records).count() == 2
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from airlens.operators import readings as ops
 from airlens.plans import ingestion, streams
 from airlens.schemas import READING_STREAM
+from airlens.sinks import tables as sinks
 from airlens.sources.tables import read_readings, read_table
 from airlens.streaming import readings as reading_stream
 from airlens.streaming.replay import land_in_order
@@ -124,3 +125,36 @@ def test_ingestion_stream_resumes_without_loss_or_repeats(spark, small_dir, scra
     resumed = read_ingested(spark, dest)
     oneshot = ingestion.ingest_notifications(spark, small_dir, folder=f"{scratch_dir}/oneshot")
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, oneshot.collect()))
+
+
+def test_arrival_stamps_are_given_once_and_kept(spark, scratch_dir):
+    """Made-up records: one with its arrival time, two without, one that is no reading."""
+    records, arrivals, ckpt = (f"{scratch_dir}/{x}" for x in ("records", "arrivals", "ckpt"))
+    rows = [reading(m, "2024-01-01 10:00:00", "2024-01-01 09:59:00", "Aa", "ug", "50.0", 1.5) for m in "abc"]
+    df = spark.createDataFrame(rows, READING_STREAM)
+
+    def run():
+        reading_stream.store_arrivals(reading_stream.read_published_readings(spark, records), arrivals, ckpt).awaitTermination()
+        return {r["message_id"]: r for r in spark.read.schema(READING_STREAM).parquet(arrivals).collect()}
+    sinks.publish_records(sinks.reading_records(df.where("message_id = 'a'"), arrival="arrival_time_utc"), records)
+    sinks.publish_records(sinks.reading_records(df.where("message_id = 'b'")), records)
+    spark.createDataFrame([("k", "{broken"), ("k", None)], "key string, value string").write.mode("append").json(records)
+    before = dt.datetime.now() - dt.timedelta(minutes=1)
+    first = run()
+    assert set(first) == {"a", "b"}
+    assert tuple(first["a"]) == tuple(df.where("message_id = 'a'").first())
+    assert first["b"]["arrival_time_utc"] > before
+    sinks.publish_records(sinks.reading_records(df.where("message_id = 'c'")), records)
+    second = run()
+    assert set(second) == {"a", "b", "c"} and all(second[m] == first[m] for m in first)
+    assert second["c"]["arrival_time_utc"] > first["b"]["arrival_time_utc"]
+
+
+def test_clock_closes_windows_of_an_idle_source(spark, scratch_dir):
+    landing, out, ckpt = (f"{scratch_dir}/{x}" for x in ("landing", "out", "ckpt"))
+    rows = [reading("a", "2024-01-01 10:00:00", "2024-01-01 09:59:00", "Aa", "ug", "50.0", 1.5)]
+    spark.createDataFrame(rows, READING_STREAM).write.parquet(landing)
+    for clock, closed in ((False, 0), (True, 36)):
+        stream = reading_stream.with_clock(reading_stream.read_reading_stream(spark, landing), clock)
+        reading_stream.publish_sliding_air_quality(stream, out, ckpt, state_partition_count=2).awaitTermination()
+        assert reading_stream.read_published(spark, out, _record_schema(), "json").count() == closed
