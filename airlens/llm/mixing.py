@@ -53,9 +53,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
     """
     # The upper 63 bits of the seeded hash order the documents of a source.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 1)
-    sized = documents.withColumn("_mix", F.struct(
+    sized = documents.withColumn("_sized", F.struct(
         source_key(F.col(source)).alias("mix_key"), size.alias("mix_size"), place.alias("mix_place")))
-    rows = stored(sized.select("_mix.*"), "mix-sizes")
+    rows = stored(sized.select("_sized.*"), "mix-sizes")
     totals = rows.groupBy(F.col("mix_key").alias("key")).agg(F.sum("mix_size").alias("source_size"))
     shares = stored(water_fill(stored(totals.join(weights, "key"), "mix-totals"), max_epochs), "mix-targets")
 
@@ -77,10 +77,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
     cut = cut.select("key", F.coalesce("last", F.col("part") * F.lit(2**63 // SLICES) - 1).alias("last"))
     plan = stored(shares.join(cut, "key", "left").select(F.col("key").alias("_key"), F.struct(
         "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last")).alias("_plan")), "mix-plan")
-    copies = F.col("_plan.whole") + (F.col("_mix.mix_place") <= F.col("_plan.last")).cast("int")
-    return sized.join(plan, F.col("_mix.mix_key") == F.col("_key"), "left").withColumn(result, F.struct(
-        F.col("_mix.mix_size").alias("size"), "_plan.source_size", "_plan.target",
-        F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))).drop("_mix", "_key", "_plan")
+    copies = F.col("_plan.whole") + (F.col("_sized.mix_place") <= F.col("_plan.last")).cast("int")
+    return sized.join(plan, F.col("_sized.mix_key") == F.col("_key"), "left").withColumn(result, F.struct(
+        F.col("_sized.mix_size").alias("size"), "_plan.source_size", "_plan.target",
+        F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))).drop("_sized", "_key", "_plan")
 
 
 def cycling_weights(documents: DataFrame, cycle: int = 3, source: str = "source") -> DataFrame:
