@@ -13,7 +13,6 @@ import os
 import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,7 +29,8 @@ CACHE_PIECES = 1_200_000
 TEXTS_AT_ONCE = 128
 _STRIDE = 512
 _SPACES = re.compile(r"\s\s")
-_MARKS = re.compile(r"(?:^|[\W_])[.,]\s")
+# A stop or comma before white space that does not follow a letter or digit.
+_MARKS = re.compile(r"[.,]\s(?<![^\W_]..)", re.S)
 
 SEGMENT = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 
@@ -132,18 +132,38 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break = self._ids("\n")
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces, encoded together as lines of one text."""
+        lines = [p for p in pieces if p.strip() and not p[-1].isspace() and p.lstrip(" ")[0] == p.lstrip()[0]]
+        ids = self._ids("\n".join(lines))
+        breaks = np.flatnonzero(ids == self.line_break).tolist()
+        if len(self.line_break) == 1 and len(breaks) == len(lines) - 1:
+            packed = ids.tobytes()
+            self.known.update(zip(lines, (packed[4 * a:4 * b] for a, b in zip(
+                [0, *(x + 1 for x in breaks)], [*breaks, len(ids)]))))
+        for piece in pieces.difference(self.known):
+            self.known[piece] = self._ids(piece).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 32-bit little-endian numbers."""
-        cut = list(map(pieces_of, texts))
+        """Each text's ids as 32-bit little-endian numbers, the same as the tokenizer gives for the whole text."""
+        whole = {k: self._ids(t).tobytes() for k, t in enumerate(texts) if any(m in t for m in self.marks)}
+        cut = [[] if k in whole else pieces_of(t) for k, t in enumerate(texts)]
+        for k, pieces in enumerate(cut):
+            if len(pieces) == 1:
+                whole[k] = self._ids(pieces.pop()).tobytes()
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        if new := set().union(*cut).difference(self.known):
+            self._learn(new)
+        return [whole[k] if k in whole else b"".join(map(self.known.__getitem__, pieces)) for k, pieces in enumerate(cut)]
 
 
 @cache
