@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.llm.text import stored
+
 WINDOW = 13
 # Characters of benchmark text searched for in one pass; more text takes more passes.
 BLOCK_CHARS = 4_000_000
@@ -110,19 +113,33 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     column already named ``result`` is replaced.
 
     The benchmark is cut into blocks of bounded size by a hash of its rows.
-    Each block is copied to the tasks and searched for in one pass.
+    Each block is searched for in a pass of its own, so a worker holds one
+    block at a time.  All passes but the last write only what they find, by a
+    digest of the text; the last one joins it.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
-    names = [f"{result}__{b}" for b in range(blocks)]
-    out = documents
-    for b, name in enumerate(names):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).collect()
-        tables = spark.sparkContext.broadcast(pattern_tables([tuple(r) for r in rows], window))
-        out = out.withColumn(name, _finder(tables)(F.col(text)))
-    spans = F.array_sort(F.flatten(F.array(*[F.col(f"{n}.spans") for n in names])))
+
+    def finder(block: int):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        return _finder(spark.sparkContext.broadcast(pattern_tables([tuple(r) for r in rows], window)))
+
+    digest, last, earlier = F.sha2(F.col(text), 256), f"{result}__last", f"{result}__earlier"
+    out = documents.withColumn(last, finder(blocks - 1)(F.col(text)))
+    spans, names = F.col(f"{last}.spans"), F.col(f"{last}.items")
+    if blocks > 1:
+        found = reduce(DataFrame.union, [stored(
+            documents.select(digest.alias("digest"), finder(b)(F.col(text)).alias("f"))
+            .where(F.size("f.items") > 0).select("digest", "f.spans", "f.items").distinct(), "benchmark-block")
+            for b in range(blocks - 1)])
+        found = found.groupBy("digest").agg(F.struct(
+            F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")).alias(earlier))
+        out = out.join(found.withColumnRenamed("digest", f"{result}__digest"), digest == F.col(f"{result}__digest"), "left")
+        spans = F.concat(spans, F.coalesce(F.col(f"{earlier}.spans"), F.array()))
+        names = F.concat(names, F.coalesce(F.col(f"{earlier}.items"), F.array()))
+    spans = F.array_sort(spans)
     covered = F.aggregate(
         spans, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("until")),
         lambda acc, s: F.struct(
@@ -130,9 +147,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
             F.greatest(acc["until"], s["end"]).alias("until")),
         lambda acc: acc["n"])
     return out.withColumn(result, F.struct(
-        F.col(f"{names[0]}.n_words").alias("n_words"), covered.alias("n_hit"), spans.alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{n}.items") for n in names])))).alias("items"),
-    )).drop(*names)
+        F.col(f"{last}.n_words").alias("n_words"), covered.alias("n_hit"), spans.alias("spans"),
+        F.array_sort(F.array_distinct(names)).alias("items"),
+    )).drop(last, earlier, f"{result}__digest")
 
 
 def is_contaminated(overlap: str = "overlap"):
