@@ -14,6 +14,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A host is rejected when more than this share of its documents is expected to fail.
 MAX_HOST_FAILURES = 0.5
+# Documents from which on a host tells more than half of what a very large one does about how hosts differ.
+TELLING_SIZE = 20
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -71,14 +73,21 @@ def host_rates(failures: DataFrame) -> DataFrame:
     """Per host (``key``) its documents, failures and failure rate shrunk towards all hosts.
 
     ``failures`` holds ``key`` and ``failed``.  The beta prior is fitted to
-    the hosts' raw rates by their mean and variance, so a host with few
-    documents stays near the usual rate and one with many keeps its own.
+    the hosts' raw rates by their mean and variance, less the variance that
+    chance alone gives hosts of their sizes.  A host counts for the variance
+    by how much its size tells (``n - 1`` over ``n + TELLING_SIZE``), against
+    one more host that shows no difference.  So a host with few documents
+    stays near the usual rate and one with many keeps its own.
     """
     hosts = failures.groupBy("key").agg(F.count("*").alias("n"), F.count_if("failed").alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    strength = min(max(mean * (1 - mean) / max(spread or 0.0, 1e-12) - 1, 1.0), 1e6)
+    n, rate = F.col("n"), F.col("n_failed") / F.col("n")
+    mean = min(max(hosts.agg(F.avg(rate)).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    weight = (n - 1) / (n + TELLING_SIZE)
+    excess = (rate - mean) * (rate - mean) / (mean * (1 - mean)) - 1 / n
+    differing, telling = hosts.agg(F.sum(weight * excess), F.sum(weight * (1 - 1 / n))).first()
+    # The share of the greatest possible variance by which hosts truly differ is 1 / (strength + 1).
+    share = max((differing or 0.0) / ((telling or 0.0) + 1), 1e-6)
+    strength = max(1 / share - 1, 1.0)
     return hosts.withColumn("rate", (F.col("n_failed") + mean * strength) / (F.col("n") + strength))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -46,6 +47,17 @@ def test_benchmark_passages(spark, rows, documents, nothing):
     assert decontamination.find_benchmark_passages(nothing, benchmark).count() == 0
 
 
+def test_benchmark_in_blocks(spark, rows, documents, monkeypatch):
+    items = [(k, rows[k][1]) for k in range(0, 40, 3)] + [(90, "Sea wind"), (91, "the of"), (92, None)]
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    found = decontamination.find_benchmark_passages(
+        documents.withColumn("digest", F.lit("x")), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.columns == [*documents.columns, "digest", "overlap"]
+    found = {r["doc_id"]: r["overlap"] for r in found.collect()}
+    for doc, text, *_ in rows:
+        assert (found[doc]["n_words"], found[doc]["n_hit"], found[doc]["items"]) == plain.contamination(text, items)
+
+
 def test_quality_measures(rows, documents, nothing):
     found = {r["doc_id"]: r for r in host_quality.apply_quality_rules(documents).collect()}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -60,6 +72,17 @@ def test_host_rate_is_shrunk(spark):
     assert rate["good"] < 0.1 < rate["big"] < rate["small"] < 1
 
 
+def test_good_documents_of_small_hosts_are_kept(spark):
+    good = "Ten plain words that stand here once and nothing more today"
+    rows = [(k, "short" if k % 10 == 0 else good, f"h{k}") for k in range(1000)]
+    small = [(1000, "short", "x"), (1001, "short", "x"), (1002, good, "x")]
+    bad = [(2000 + k, "short" if k % 10 else good, "bad") for k in range(200)]
+    for more in (small, bad):
+        documents = spark.createDataFrame(rows + more, "doc_id long, text string, source string")
+        kept = {r["doc_id"] for r in host_quality.apply_quality_rules(documents).where("kept").collect()}
+        assert kept == {k for k, t, s in rows + more if t == good and s != "bad"}
+
+
 def test_shards_match_the_mixture(documents, nothing):
     placed = sharding.interleave_shards(documents.union(documents), 4).collect()
     slots = [[r["slot"] for r in placed if r["shard"] == s] for s in range(4)]
@@ -189,6 +212,18 @@ def test_token_segment_round_trip():
         assert (segment.slice(start, end) == ids[start:end]).all()
 
 
+def test_token_ids_are_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer, rng = token_files.PieceEncoder(path), Tokenizer.from_file(path), random.Random(4)
+    parts = ["a", "Bc", " ", " ", "\n", ".", ",", "'s", "é", "1", "\r", "\t", "_", "中", "!", "\x85", "\0", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    texts += [" ".join(rng.choices(["river", "old,", "road.", "don't", "x\ny"], k=30)) for _ in range(200)]
+    found = [x for k in range(0, len(texts), 100) for x in encoder.encode(texts[k:k + 100])]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_chat_windows_hold_every_turn_once(spark):
     rng = random.Random(2)
     turns = [(1, k, rng.choice(["user", "assistant"]), "w " * rng.randint(0, 40) + "\\</turn>\n<turn x>\n")
