@@ -49,7 +49,8 @@ class Node:
     named: bool  # called by one of the words, as in class="sidebar"
     described: bool  # has one in a longer name, as in class="with-sidebar"
     article: bool
-    parent: "Node | None" = None
+    parent: int = -1  # its parent's place in the page's list of containers
+    place: int = 0
     children: dict[str, "Node"] = field(default_factory=dict)
     digest: int = 0
     size: int = 0
@@ -66,10 +67,11 @@ def _end_of_unshown(page: str, tag: str, start: int) -> int:
     return start
 
 
-def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
-    """The page's containers as a tree, and its blocks of text in page order with their containers."""
+def parse(page: str | None) -> tuple[list[Node], list[tuple[Node, str]]]:
+    """The page's containers, parents first, and its blocks of text in page order with their containers."""
     page = page or ""
-    at = root = Node("", "", False, False, False, False)
+    at = Node("", "", False, False, False, False)
+    nodes = [at]
     opened: list[tuple[str, Node]] = []
     blocks: list[tuple[Node, str]] = []
     pieces: list[str] = []
@@ -122,41 +124,77 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         if label not in at.children:
             around = at.around or tag in AROUND or (tag == "header" and not at.article)
             at.children[label] = Node(label, tag, around, at.named or named, at.described or described,
-                                      at.article or tag in ARTICLE, at)
+                                      at.article or tag in ARTICLE, at.place, len(nodes))
+            nodes.append(at.children[label])
         at = at.children[label]
     tail = page[place:]
     pieces.append(re.sub(r"<[/!a-zA-Z][^>]*\Z", "", tail))  # a tag that the page's end cuts off
     end_block()
-    return root, blocks
-
-
-def _skeleton(node: Node) -> list:
-    """[label, digest of the text, children, size of the text, named]; what surrounds an article has no text here."""
-    digest, size = (0, 0) if node.around else (node.digest, node.size)
-    return [node.label, digest, [_skeleton(c) for c in node.children.values()], size, node.named]
-
-
-def match(page: list, seed: list) -> list[tuple[list, list]]:
-    """Pairs of nodes matched by simple tree matching: equal labels, in order, as many as possible."""
-    if page[0] != seed[0]:
-        return []
-    a, b = page[2], seed[2]
-    best = [[[] for _ in range(len(b) + 1)] for _ in range(len(a) + 1)]
-    for i, x in enumerate(a, 1):
-        for j, y in enumerate(b, 1):
-            with_both = best[i - 1][j - 1] + match(x, y) if x[0] == y[0] else []
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], with_both, key=len)
-    return [(page, seed), *best[-1][-1]]
-
-
-def _nodes(tree: list) -> list[list]:
-    return [tree, *(n for c in tree[2] for n in _nodes(c))]
+    return nodes, blocks
+
+
+def _skeleton(nodes: list[Node]) -> list[list]:
+    """[parent's place, label, digest of the text, its size, whether it is marked as standing around an article]."""
+    return [[n.parent, n.label, n.digest, n.size, n.named or n.around] for n in nodes]
+
+
+def _best_chain(pairs: list[tuple[int, int, int]]) -> list[int]:
+    """Places of the heaviest pairs (a, b, weight) that rise in both a and b; ``pairs`` rise in a."""
+    if all(x[1] < y[1] for x, y in zip(pairs, pairs[1:])):
+        return list(range(len(pairs)))
+    rank = {b: k for k, b in enumerate(sorted(b for _, b, _ in pairs), 1)}
+    best = [(0, -1)] * (len(pairs) + 1)  # binary indexed: the heaviest chain that ends at or before a rank
+    before = []
+    for k, (_, b, weight) in enumerate(pairs):
+        top, at = (0, -1), rank[b] - 1
+        while at:
+            top = max(top, best[at])
+            at &= at - 1
+        before.append(top[1])
+        at = rank[b]
+        while at < len(best):
+            best[at] = max(best[at], (top[0] + weight, k))
+            at += at & -at
+    top, at = (0, -1), len(pairs)
+    while at:
+        top = max(top, best[at])
+        at &= at - 1
+    chain, k = [], top[1]
+    while k >= 0:
+        chain.append(k)
+        k = before[k]
+    return chain[::-1]
+
+
+def match(page: list[list], seed: list[list]) -> list[tuple[int, int]]:
+    """Places of nodes matched by simple tree matching: equal labels, in order, as many as possible."""
+    def children(tree):
+        found: list[dict[str, int]] = [{} for _ in tree]
+        for place, (parent, label, *_) in enumerate(tree[1:], 1):
+            found[parent][label] = place
+        return found
+    ours, theirs = children(page), children(seed)
+    # Siblings differ in their labels, so each node has one partner at most under a given pair of parents.
+    pairs, below = [(0, 0)], []
+    for a, b in pairs:
+        both = [(x, theirs[b][label]) for label, x in ours[a].items() if label in theirs[b]]
+        below.append(range(len(pairs), len(pairs) + len(both)))
+        pairs += both
+    weight, chosen = [1] * len(pairs), [()] * len(pairs)
+    for k in range(len(pairs) - 1, -1, -1):
+        chain = _best_chain([(*pairs[c], weight[c]) for c in below[k]])
+        chosen[k] = [below[k][c] for c in chain]
+        weight[k] += sum(weight[c] for c in chosen[k])
+    matched = [0]
+    for k in matched:
+        matched += chosen[k]
+    return [pairs[k] for k in matched]
 
 
 @F.pandas_udf(StructType([StructField("skeleton", StringType()), StructField("nodes", IntegerType())]))
 def _skeletons(pages: pd.Series) -> pd.DataFrame:
     trees = [_skeleton(parse(p)[0]) for p in pages]
-    return pd.DataFrame({"skeleton": [json.dumps(t) for t in trees], "nodes": np.array([len(_nodes(t)) for t in trees], "i4")})
+    return pd.DataFrame({"skeleton": [json.dumps(t) for t in trees], "nodes": np.array([len(t) for t in trees], "i4")})
 
 
 @F.pandas_udf(ArrayType(StructType([
@@ -164,19 +202,18 @@ def _skeletons(pages: pd.Series) -> pd.DataFrame:
     StructField("named", BooleanType())])))
 def _aligned(skeletons: pd.Series, seeds: pd.Series) -> pd.Series:
     out = []
-    for page, seed in zip(skeletons, seeds):
-        seed = json.loads(seed)
-        number = {id(n): k for k, n in enumerate(_nodes(seed))}
-        out.append([{"node": number[id(s)], "digest": str(p[1]), "size": p[3], "named": p[4]}
-                    for p, s in match(json.loads(page), seed) if p[1]])
+    for page, seed in zip(map(json.loads, skeletons), map(json.loads, seeds)):
+        out.append([{"node": b, "digest": str(page[a][2]), "size": page[a][3], "named": page[a][4]}
+                    for a, b in match(page, seed) if page[a][2]])
     return pd.Series(out)
 
 
 def article_text(page: str | None, seed: str | None, constant: list[int], varying: list[int]) -> str:
     """The blocks of a page that belong to its article, one per line.
 
-    Navigation, footers and the like go, and so do containers that the host's
-    template holds constant.  The rest is weighed by its length:
+    Containers that the host's template holds constant go.  So do navigation,
+    footers and the like whose text varies, or whose host has too few pages to
+    tell.  The rest is weighed by its length:
 
     - A container described by a word like "sidebar" stays if its text varies
       over the host's pages, or if it holds most of the page.
@@ -185,19 +222,16 @@ def article_text(page: str | None, seed: str | None, constant: list[int], varyin
     - Without such articles, a varying container named "sidebar" or the like
       stays only if it holds most of the page.
     """
-    root, blocks = parse(page)
+    containers, blocks = parse(page)
     fixed, varied = set(), set()
     if blocks and seed and (constant or varying):
-        seed_tree, tree = json.loads(seed), _skeleton(root)
-        number = {id(n): k for k, n in enumerate(_nodes(seed_tree))}
-        place = {id(n): id(c) for n, c in zip(_nodes(tree), _containers(root))}
         constant, varying = set(constant), set(varying)
-        for p, s in match(tree, seed_tree):
-            if number[id(s)] in constant:
-                fixed.add(place[id(p)])
-            elif number[id(s)] in varying:
-                varied.add(place[id(p)])
-    nodes = {id(n): n for n, _ in blocks if not n.around and id(n) not in fixed}
+        for ours, theirs in match(_skeleton(containers), json.loads(seed)):
+            if theirs in constant:
+                fixed.add(ours)
+            elif theirs in varying:
+                varied.add(ours)
+    nodes = {n.place: n for n, _ in blocks if not n.around and n.place not in fixed}
 
     def size(chosen: set[int]) -> int:
         return sum(nodes[k].size for k in chosen)
@@ -212,11 +246,7 @@ def article_text(page: str | None, seed: str | None, constant: list[int], varyin
         kept = article
     elif size(named & varied) > size(kept):
         kept |= named & varied
-    return "\n".join(t for n, t in blocks if id(n) in kept)
-
-
-def _containers(node: Node) -> list[Node]:
-    return [node, *(n for c in node.children.values() for n in _containers(c))]
+    return "\n".join(t for n, t in blocks if n.place in kept)
 
 
 @F.pandas_udf(StringType())

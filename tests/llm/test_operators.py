@@ -196,6 +196,28 @@ def test_page_goes_on_after_an_svg():
     assert [t for _, t in page_text.parse("<p>One<script/>two</p>")[1]] == ["One"]
 
 
+def test_page_template_holds_unmarked_menus(spark):
+    body = ["The river rose over night and the old road was closed", "A new bridge opened after three years of work"]
+    page = "<div class=x1><p>Home<p>News</div><section><h1>{0}</h1><p>{0}</section><div class=x2>All rights reserved</div>"
+    assert _texts(spark, *map(page.format, body)) == [f"{b}\n{b}" for b in body]
+
+
+def test_deep_pages(spark):
+    deep = "<div>" * 5000 + "<p>{}</p>" + "</div>" * 5000
+    body = ["The river rose over night", "A new bridge opened"]
+    assert _texts(spark, *map(deep.format, body), "<b>Short</b>") == [*body, "Short"]
+
+
+def test_tree_matching():
+    def tree(*nodes):
+        return [[-1, ""], *map(list, nodes)]
+    page = tree((0, "a"), (0, "b"), (0, "c"), (2, "x"), (2, "y"))
+    assert page_text.match(page, page) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    # The heavier of two crossing pairs counts.
+    turned = tree((0, "b"), (0, "a"), (1, "y"), (1, "x"))
+    assert sorted(page_text.match(page, turned)) in ([(0, 0), (2, 1), (4, 4)], [(0, 0), (2, 1), (5, 3)])
+
+
 def test_copied_article_is_no_template(spark):
     body = "The river rose over night and the old road was closed"
     found = _texts(spark, *(f"<div id=top>{menu}</div><div id=story>{body}</div>" for menu in ("Home", "Start")))
