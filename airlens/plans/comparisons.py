@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import comparisons as ops
 from airlens.plans import api, series
-from airlens.plans.readings import FIRST_PER_MESSAGE_SQL
+from airlens.plans.readings import BACKFILL_CITY_SNAPSHOTS_SQL, FIRST_PER_MESSAGE_SQL, SLIDING_AIR_QUALITY_SQL
 from airlens.sources.tables import read_readings
 
 
@@ -20,6 +20,21 @@ def exceedance_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.exceedance_hours(read_readings(spark, tables_dir), series.metadata(spark, tables_dir))
 
 
+def snapshot_stream_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the periodic snapshots and the sliding windows report the same air quality for the same times."""
+    return ops.snapshot_stream_agreement(read_readings(spark, tables_dir))
+
+
+def snapshot_hindsight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete and how right each city's live snapshots were, judged by readings that came in later."""
+    return ops.snapshot_hindsight(read_readings(spark, tables_dir))
+
+
+def network_bias_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly calibration lines of each community network, to see its sensors drift."""
+    return ops.network_bias_trend(read_readings(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- SQL statements of results
 
 FEED_API_COVERAGE_SQL = f"""
@@ -62,3 +77,61 @@ hours AS (
 SELECT hours.*, reference_value_upper FROM hours JOIN limits USING (parameter_name)
 WHERE round(parameter_value, 6) > reference_value_upper
 """
+
+_REFRESH_TIMES_SQL = """
+    SELECT unnest(generate_series(
+        to_timestamp(ceil(epoch(min(message_send_time_utc)) / 300) * 300),
+        to_timestamp(ceil(epoch(max(message_send_time_utc)) / 300) * 300), INTERVAL 5 MINUTE)) AS t FROM readings
+"""
+
+SNAPSHOT_STREAM_AGREEMENT_SQL = f"""
+WITH batch AS ({BACKFILL_CITY_SNAPSHOTS_SQL}),
+stream AS (SELECT * FROM ({SLIDING_AIR_QUALITY_SQL}) WHERE evaluation_time_utc IN ({_REFRESH_TIMES_SQL}))
+SELECT coalesce(b.parameter_name, s.parameter_name) AS parameter_name, coalesce(b.city, s.city) AS city,
+       coalesce(b.parameter_unit, s.parameter_unit) AS parameter_unit,
+       count(b.num_measurements + s.num_measurements) AS num_both,
+       count(*) FILTER (s.num_measurements IS NULL) AS num_batch_only,
+       count(*) FILTER (b.num_measurements IS NULL) AS num_stream_only,
+       round(avg(abs(b.parameter_value - s.parameter_value)), 6) AS mean_absolute_difference
+FROM batch b FULL JOIN stream s
+  ON b.evaluation_time_utc = s.evaluation_time_utc AND b.parameter_name IS NOT DISTINCT FROM s.parameter_name
+ AND b.city IS NOT DISTINCT FROM s.city AND b.parameter_unit IS NOT DISTINCT FROM s.parameter_unit
+GROUP BY ALL
+"""
+
+SNAPSHOT_HINDSIGHT_SQL = f"""
+WITH counted AS (
+    SELECT * REPLACE (CASE WHEN isnan(parameter_value) THEN NULL ELSE parameter_value END AS parameter_value)
+    FROM ({FIRST_PER_MESSAGE_SQL})),
+times AS ({_REFRESH_TIMES_SQL}),
+snapshots AS (
+    SELECT t, parameter_name, city, parameter_unit, count(*) AS n, avg(parameter_value) AS full_mean,
+           count(*) FILTER (message_send_time_utc <= t) AS live_n,
+           avg(parameter_value) FILTER (message_send_time_utc <= t) AS live_mean
+    FROM times JOIN counted ON measurement_time_utc > t - INTERVAL 3 HOURS AND measurement_time_utc <= t GROUP BY ALL)
+SELECT parameter_name, city, parameter_unit, count(*) AS num_snapshots, count(*) FILTER (live_n = 0) AS num_missed,
+       avg(live_n / n) AS mean_completeness, round(avg(abs(live_mean - full_mean)), 6) AS mean_absolute_difference
+FROM snapshots GROUP BY ALL
+"""
+
+NETWORK_BIAS_TREND_SQL = f"""
+WITH usable AS (
+    SELECT *, date_trunc('hour', measurement_time_utc) AS hour,
+           CAST(floor(latitude * 20) AS BIGINT) AS lat, CAST(floor(longitude * 20) AS BIGINT) AS lon
+    FROM ({FIRST_PER_MESSAGE_SQL})
+    WHERE parameter_name IN ('pm25', 'pm10') AND parameter_unit IN ('µg/m³', 'ug/m3') AND location IS NOT NULL
+      AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(parameter_value) AND parameter_value <> -99.99),
+community AS (
+    SELECT source_name, parameter_name, hour, location, lat, lon, avg(parameter_value) AS x
+    FROM usable WHERE source_type = 'Community' AND source_name IS NOT NULL GROUP BY ALL),
+government AS (
+    SELECT parameter_name, hour, location, lat, lon, avg(parameter_value) AS mean
+    FROM usable WHERE source_type = 'Government' GROUP BY ALL),
+pairs AS (
+    SELECT c.source_name, c.parameter_name, c.hour, c.location, c.lat, c.lon, x, avg(mean) AS y
+    FROM community c JOIN government g ON c.parameter_name = g.parameter_name AND c.hour = g.hour
+     AND abs(c.lat - g.lat) <= 1 AND abs(c.lon - g.lon) <= 1 GROUP BY ALL)
+SELECT source_name, parameter_name, CAST(date_trunc('week', hour) AS DATE) AS week_start,
+       regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*) AS num_pairs
+FROM pairs GROUP BY ALL HAVING min(x) < max(x)
+"""

@@ -12,6 +12,9 @@ from tests.compare import assert_same_rows
 CASES = [
     (comparisons.feed_api_coverage, comparisons.FEED_API_COVERAGE_SQL),
     (comparisons.exceedance_hours, comparisons.EXCEEDANCE_HOURS_SQL),
+    (comparisons.snapshot_stream_agreement, comparisons.SNAPSHOT_STREAM_AGREEMENT_SQL),
+    (comparisons.snapshot_hindsight, comparisons.SNAPSHOT_HINDSIGHT_SQL),
+    (comparisons.network_bias_trend, comparisons.NETWORK_BIAS_TREND_SQL),
     (series.series_status_changes, series.SERIES_STATUS_CHANGES_SQL),
 ]
 
