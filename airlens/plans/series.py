@@ -162,6 +162,8 @@ def append_series_history(status_rows: DataFrame, history: str) -> None:
     History is partitioned by fetch day and response and written with dynamic
     partition overwrite, so storing a response again replaces its rows instead
     of adding copies, and responses fetched in the same second stay apart.
+    Each task writes a file per response it holds rows of, so a response's
+    rows should be in one task.
     """
     dated = status_rows.withColumn("fetch_date", F.to_date("measurement_fetch_time_utc"))
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -195,12 +197,15 @@ def refresh_series_status_all(spark: SparkSession, tables_dir: str, folder: str)
     """Run the refresh for every stored fetch: history gets all runs, current the latest run.
 
     All fetches are classified in one distributed pass; the result equals
-    calling the per-fetch refresh in fetch order.
+    calling the per-fetch refresh in fetch order.  Whole responses are spread
+    over the tasks before they are parsed.  Their means need no other shuffle,
+    and the history gets one file per response.
     """
     meta_table, _ = write_metadata_table(spark, tables_dir, folder)
     meta = spark.read.schema(SERIES_METADATA).parquet(meta_table)
     responses = read_table(spark, tables_dir, "series_values")
-    status = ops.series_status(read_series_samples(responses), meta, more=("response_id",))
+    spread = responses.repartition("response_id")
+    status = ops.series_status(read_series_samples(spread), meta, more=("response_id",))
     history, current = f"{folder}/series_history", f"{folder}/series_current"
     append_series_history(status, history)
     latest = latest_response(responses).select("response_id")

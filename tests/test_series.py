@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlens.operators import series as ops
@@ -144,3 +145,33 @@ def test_metadata_csv_uses_the_catalog_header(spark, small_dir, scratch_dir):
                 "series-id,location-id,location-name,longitude,latitude,phenomenon,"
                 "reference-value-lower,reference-value-upper,reference-value-color")
     assert sorted(map(tuple, read_metadata_csv(spark, path).collect())) == sorted(map(tuple, meta.collect()))
+
+
+def _stored_fetches(spark, folder):
+    """Made-up tables: four series, and three fetches an hour apart that hold a sample of each."""
+    fetched = [FETCHED + dt.timedelta(hours=h) for h in range(3)]
+    ids = [str(i) for i in range(1, 5)]
+    bodies = [json.dumps({i: {"values": [{"timestamp": int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
+                                          "value": 1.5}]} for i in ids}) for at in fetched]
+    tables = {
+        "series_listing": spark.createDataFrame([(i, "x") for i in ids], SERIES_LISTING),
+        "series_details": spark.createDataFrame([(i, FETCHED, doc(i)) for i in ids], SERIES_DETAILS),
+        "series_values": spark.createDataFrame([(n, at, "PT3H/x", b) for n, (at, b) in enumerate(zip(fetched, bodies))],
+                                               SERIES_VALUES),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_history_holds_one_file_per_fetch(spark, scratch_dir):
+    from airlens.plans import series
+    tables = _stored_fetches(spark, f"{scratch_dir}/tables")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history, _ = series.refresh_series_status_all(spark, tables, f"{scratch_dir}/status")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(history)
+    assert stored.count() == 12
+    assert stored.select(F.input_file_name()).distinct().count() == 3
