@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +156,9 @@ def unmatched_series_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- status tables
 
+STORED_STATUS = T.StructType([*SERIES_STATUS.fields, T.StructField("response_id", T.LongType())])
+
+
 def append_series_history(status_rows: DataFrame, history: str) -> None:
     """Append status rows, which also carry their ``response_id``, to the history table.
 
@@ -208,14 +211,17 @@ def refresh_series_status_all(spark: SparkSession, tables_dir: str, folder: str)
     status = ops.series_status(read_series_samples(spread), meta, more=("response_id",))
     history, current = f"{folder}/series_history", f"{folder}/series_current"
     append_series_history(status, history)
-    latest = latest_response(responses).select("response_id")
-    latest_rows = ops.series_status(read_series_samples(latest_only(responses, latest)), meta)
+    latest = latest_response(responses.select("response_id", "fetched_at")).first()
+    latest_rows = read_history(spark, history, F.col("response_id") == F.lit(latest and latest.response_id))
     sinks.replace_snapshot(latest_rows, current)
     return history, current
 
 
-def read_history(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.schema(SERIES_STATUS).parquet(history).select(*SERIES_STATUS.fieldNames())
+def read_history(spark: SparkSession, history: str, where: Column | None = None) -> DataFrame:
+    """The stored status rows; ``where`` may also test their ``response_id`` and reads only the folders it needs."""
+    stored = spark.read.schema(STORED_STATUS).parquet(history)
+    kept = stored if where is None else stored.where(where)
+    return kept.select(*SERIES_STATUS.fieldNames())
 
 
 def refresh_series_status(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

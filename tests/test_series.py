@@ -175,3 +175,19 @@ def test_history_holds_one_file_per_fetch(spark, scratch_dir):
     stored = spark.read.parquet(history)
     assert stored.count() == 12
     assert stored.select(F.input_file_name()).distinct().count() == 3
+
+
+def test_current_status_is_taken_from_the_history(spark, scratch_dir, monkeypatch):
+    from airlens.plans import series
+    parsed = []
+
+    def read(responses):
+        parsed.append(responses)
+        return read_series_samples(responses)
+
+    monkeypatch.setattr(series, "read_series_samples", read)
+    tables = _stored_fetches(spark, f"{scratch_dir}/tables")
+    current = series.current_series_status(spark, tables, f"{scratch_dir}/status").collect()
+    assert len(parsed) == 1
+    assert sorted(r.series_id for r in current) == [1, 2, 3, 4]
+    assert {r.measurement_fetch_time_utc for r in current} == {FETCHED + dt.timedelta(hours=2)}
