@@ -69,6 +69,18 @@ def test_dedupe_stream_matches_brute_force(spark, scratch_dir):
     assert got == want
 
 
+def test_dedupe_takes_one_round_without_late_copies(spark):
+    # Made-up messages; m0 comes a second time within the memory of three hours.
+    rows = [reading(f"m{i % 4}", f"2024-01-01 1{i % 2}:00:0{i}", "2024-01-01 09:59:00", "Aa", "ug", "50.0", 1.0)
+            for i in range(5)]
+    remembered = spark.createDataFrame([("m3", 0)], "message_id string, last_us long")
+    cached = []
+    out, _ = reading_stream.deduplicate_batch(
+        spark.createDataFrame(rows, READING_STREAM), remembered, 3 * 3600 * 1_000_000, cached)
+    assert sorted(r.message_id for r in out.collect()) == ["m0", "m1", "m2", "m3"]
+    assert len(cached) == 1
+
+
 def test_notification_stream_equals_batch_ingestion(spark, small_dir, scratch_dir):
     streamed = streams.ingest_notification_stream(spark, small_dir, folder=f"{scratch_dir}/stream", num_slices=3)
     batch = ingestion.ingest_notifications(spark, small_dir, folder=f"{scratch_dir}/batch")
