@@ -122,6 +122,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     # are scanned but never shuffled; only the few hits meet the candidates.
     already = _known_message_ids(spark, dest).join(candidates.select("message_id"), "message_id", "left_semi")
     fresh = candidates.join(already, "message_id", "left_anti").select(*candidates.columns)
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)  # numbering goes over these rows several times
     start = 0
     if dest.write_table:
         last = read_reading_table(spark, dest.reading_table).agg(F.max("row")).first()[0]
@@ -130,6 +131,7 @@ def ingest_batches(batches: DataFrame, dest: Destinations) -> DataFrame:
     # and then find their ids already stored.
     journal = sinks.replace_snapshot(ingest.number_readings(fresh, start), dest.journal)
     new_rows = spark.read.schema(JOURNAL).parquet(journal)
+    fresh.unpersist()
 
     if not new_rejects.isEmpty():
         sinks.append_rows(new_rejects, dest.quarantine)

@@ -155,3 +155,16 @@ def test_only_single_json_objects_are_parsed(spark):
     texts = [good, good + " trailing", good + "," + good, good.replace('"', "'"), "[]", "5", "", None]
     rows = read_notifications(batches(spark, texts)).orderBy("record_index").collect()
     assert [r.parse_ok for r in rows] == [True] + [False] * 7
+
+
+def test_new_readings_are_kept_while_they_are_numbered(spark, scratch_dir, monkeypatch):
+    kept = []
+    number = ingest.number_readings
+
+    def spy(rows, start=0):
+        kept.append(rows.storageLevel.useDisk)
+        return number(rows, start)
+
+    monkeypatch.setattr(ingest, "number_readings", spy)
+    ingest_batches(batches(spark, [body("m1"), body("m2")]), destinations_under(scratch_dir))
+    assert kept == [True]
